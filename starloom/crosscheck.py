@@ -12,6 +12,10 @@ from importlib.resources import files
 
 def duckdb_statement(package: str, name: str) -> str:
     """The self-contained statement for ``sql/<name>.sql`` of a package."""
+    return with_common_terms((files(package) / "sql" / f"{name}.sql").read_text("utf-8"))
+
+
+def with_common_terms(query: str) -> str:
+    """Let a query use the common terms, such as ``sales`` and ``all_customers``."""
     terms = (files("starloom.model") / "sql" / "common_terms.sql").read_text("utf-8")
-    query = (files(package) / "sql" / f"{name}.sql").read_text("utf-8")
-    return f"{terms}SELECT * FROM (\n{query})"
+    return f"{terms}SELECT * FROM (\n{query}\n)"

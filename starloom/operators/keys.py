@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,15 +62,15 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     ``key_value`` joins the key's columns with ``|``. ``distinct_rows`` is 1 where the offending
     rows are exact copies, which can simply be dropped.
     """
-    is_whole = F.array_size(F.array_compact(F.array(*(F.col(c).cast("string") for c in key))))
-    value = F.when(is_whole == len(key), F.concat_ws("|", *key))
+    is_whole = reduce(and_, (F.col(name).isNotNull() for name in key))
+    values = [F.when(is_whole, F.col(name)).alias(name) for name in key]
     variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    counted = variants.groupBy(value.alias("key_value")).agg(
+    counted = variants.groupBy(values).agg(
         F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )
-    return counted.where("key_value IS NULL OR row_count > 1").selectExpr(
-        "key_value",
-        "if(key_value IS NULL, 'null', 'duplicate') AS violation",
+    return counted.where(~is_whole | (F.col("row_count") > 1)).select(
+        F.when(is_whole, F.concat_ws("|", *key)).alias("key_value"),
+        F.when(is_whole, "duplicate").otherwise("null").alias("violation"),
         "row_count",
         "distinct_rows",
     )

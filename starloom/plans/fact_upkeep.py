@@ -40,6 +40,8 @@ def append_batches(
     numbered = with_surrogate_key(pending, key, order_by=["batch"], start=done["next_key"])
 
     batches = sorted(batch for (batch,) in numbered.select("batch").distinct().collect())
+    if not batches and table not in warehouse.release().tables:
+        warehouse.replace(table, numbered)
     for batch in batches:
         with warehouse.draft() as draft:
             if draft.progress.get(table, nothing_done) != done:

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from starloom.functions.money import PRICE
 from starloom.model import views
 from starloom.model.calendar import dim_date
-from starloom.model.facts import with_measures
 from starloom.model.shops import GOODS, MUSIC, SOURCE, Shop, ShopTables
-from starloom.operators.schemas import TableSpec, conform, enforce_schema, fitted_columns, violations
+from starloom.model.steps import conformed_customers, paired_lines, product_catalogue
+from starloom.operators.schemas import (
+    TableSpec,
+    conform,
+    enforce_schema,
+    fitted_columns,
+    violations,
+)
 from starloom.session import map_concurrently
 from starloom.sources.warehouse import Release, Warehouse
 
@@ -46,7 +52,7 @@ SALES_WIDE_QUERY = """
     SELECT sale.sourcesystemkey, calendar.date, customer.customer_id, customer.country,
            product.product_id, product.product_group, sale.salesquantity, sale.totalamount
     FROM {sales} AS sale
-    LEFT JOIN {calendar} AS calendar ON calendar.date = sale.date
+    LEFT JOIN {calendar} AS calendar ON calendar.datekey = sale.datekey
     LEFT JOIN {customers} AS customer ON customer.customer_id = sale.customer_id
     LEFT JOIN {products} AS product ON product.product_id = sale.product_id
 """
@@ -101,26 +107,15 @@ def quarantine_verdicts(release: Release, spec: TableSpec) -> DataFrame:
 
 def sales_wide(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recreate the one wide table of sales for dashboard tools that cannot join."""
-    tables, warehouse = ShopTables.open(spark, data_dir), Warehouse.at(spark, target)
-
-    def sales(shop: Shop) -> DataFrame:
-        rows = with_measures(views.sales(tables, shop))
-        return rows.select(
-            "date",
-            views.natural_id(shop, rows, "customerid").alias("customer_id"),
-            views.natural_id(shop, rows, "productid").alias("product_id"),
-            "salesquantity",
-            "totalamount",
-        )
-
+    warehouse = Warehouse.at(spark, target)
     create_table_as(
         warehouse,
         "sales_wide",
         SALES_WIDE_QUERY,
-        sales=views.both_shops(sales),
+        sales=paired_lines(spark, data_dir),
         calendar=dim_date(spark),
-        customers=views.both_shops(lambda shop: views.customers(tables, shop).drop("customerid")),
-        products=views.both_shops(lambda shop: views.grouped_products(tables, shop)),
+        customers=conformed_customers(spark, data_dir),
+        products=product_catalogue(spark, data_dir),
     )
     return warehouse.read("sales_wide")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import FLOATING_TYPES, INTEGER_TYPES
-from starloom.model.shops import EXTRACT_SCHEMAS, ShopTables
+from starloom.model.shops import EXTRACT_SCHEMAS, ShopTables, raw_table_name
 from starloom.operators.schemas import union_all
 from starloom.sources.warehouse import Release
 
@@ -87,6 +87,15 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns({name: tables[name] for name in EXTRACT_SCHEMAS})
 
 
+def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each source table: the control totals that a raw load has to report."""
+    tables = ShopTables.open(spark, data_dir)
+    return union_all(
+        tables[name].selectExpr(f"'{raw_table_name(name)}' AS table_name", "count(*) AS row_count")
+        for name in EXTRACT_SCHEMAS
+    )
+
+
 def _by_position(rows: DataFrame) -> DataFrame:
     """Rename the columns c0, c1, ..., so that any name is safe in generated SQL."""
     return rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))

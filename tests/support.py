@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starloom.crosscheck import duckdb_statement
+from starloom.crosscheck import duckdb_statement, with_common_terms
 from starloom.model.shops import EXTRACT_SCHEMAS
 
 ARROW_TYPES = {
@@ -42,6 +42,11 @@ def duck(data_dir, statement):
         return database.sql(statement).to_arrow_table()
 
 
+def ask(data_dir, query):
+    """The sorted rows of a DuckDB query that may use the common terms."""
+    return rows_of(duck(data_dir, with_common_terms(query)))
+
+
 def statement_of(job):
     """The cross-check statement that lies beside a job, under the job's name."""
     return duckdb_statement(job.__module__.rpartition(".")[0], job.__name__)
@@ -60,14 +65,17 @@ def _sort_key(value):
     return (2, 0) if isinstance(value, float) and math.isnan(value) else (1, value)
 
 
-def assert_same(result, expected):
+def assert_same(result, expected, tolerance=1e-12):
     """Equal column names, types and rows in any order; doubles may differ in the last digits."""
+
+    def nearly(value):
+        return pytest.approx(value, tolerance, nan_ok=True) if isinstance(value, float) else value
+
     actual = result if isinstance(result, pa.Table) else result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         if got != wanted:
-            close = [pytest.approx(v, rel=1e-12, nan_ok=True) if isinstance(v, float) else v for v in wanted]
-            assert list(got) == close
+            assert got == tuple(map(nearly, wanted))
     assert actual.num_rows == expected.num_rows
 
 

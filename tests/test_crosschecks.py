@@ -3,7 +3,7 @@
 import pytest
 
 from starloom.identity import matching
-from starloom.model import facts
+from starloom.model import facts, steps
 from starloom.plans import dimension_upkeep, fact_upkeep, ingest, star, tables, transforms
 from starloom.quality import dates, keys, profile, reconciliation
 from starloom.reports import baskets, customers, employees, orders, products, revenue
@@ -22,6 +22,12 @@ FIXED_RESULTS = [
     facts.fact_invoice_lines,
     facts.fact_order_lines,
     facts.numbered_order_lines,
+    steps.paired_lines,
+    steps.conformed_customers,
+    steps.product_catalogue,
+    steps.credited_invoices,
+    steps.document_dates,
+    steps.covering_calendar,
     dimension_upkeep.customer_address_history,
     fact_upkeep.fact_incremental_load,
     fact_upkeep.fact_period_backfill,
@@ -30,6 +36,7 @@ FIXED_RESULTS = [
     dates.date_parse_rejects,
     dates.late_entries,
     profile.raw_column_profile,
+    profile.source_row_counts,
     reconciliation.sales_reconciliation,
     reconciliation.calendar_coverage,
     reconciliation.invoice_total_check,
