@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.names import ColumnOrName
+from starloom.functions.names import ColumnOrName, as_column
 
 # Valid date text. Group 1 is the local day and time; a zone may only follow a time.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 _DATE_TEXT = rf"\A *({_DAY}(?:{_TIME}|(?= *\z))){_ZONE}? *\z"
+# The usual two forms, which need no trimming and whose ranges Spark's cast checks itself.
+_PLAIN_TEXT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?: \d\d:\d\d:\d\d)?+\z"
 
 # Other ways of writing a day, which callers can ask for by name.
 DAY_LAYOUTS = {
@@ -31,12 +33,15 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     Valid is ``YYYY-MM-DD``, alone or followed by a space or ``T`` and ``HH:MM[:SS[.fraction]]``,
     with any spaces around it. A zone after the time is dropped without shifting.
     """
-    return _well_formed(text).try_cast("timestamp_ntz")
+    # Spark's cast alone would also accept '2021', '2021-1-2' and named zones.
+    text = as_column(text)
+    local_part = F.nullif(F.regexp_extract(text, _DATE_TEXT, 1), F.lit(""))
+    return F.when(text.rlike(_PLAIN_TEXT), text).otherwise(local_part).try_cast("timestamp_ntz")
 
 
 def parse_day(text: ColumnOrName) -> Column:
     """The day of the text that `parse_timestamp` accepts, or null."""
-    return _well_formed(text).try_cast("date")
+    return parse_timestamp(text).cast("date")
 
 
 def parse_day_layouts(text: ColumnOrName, layouts: Sequence[str]) -> Column:
@@ -49,11 +54,6 @@ def parse_day_layouts(text: ColumnOrName, layouts: Sequence[str]) -> Column:
     return F.coalesce(*days)
 
 
-def _well_formed(text: ColumnOrName) -> Column:
-    # Spark's cast alone would also accept '2021', '2021-1-2' and named zones.
-    return F.nullif(F.regexp_extract(text, _DATE_TEXT, 1), F.lit(""))
-
-
 def date_key(day: ColumnOrName) -> Column:
     """The day as the integer yyyymmdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -7,8 +7,6 @@ ten-thousandths, and only results become decimals. The outcome is the same to th
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,33 +16,30 @@ PRICE = "decimal(18,4)"
 AMOUNT = "decimal(29,4)"
 TOTAL = "decimal(38,4)"
 
-TICKS_PER_UNIT = 10_000
-_TICK = Decimal("0.0001")
-
 
-def to_ticks(number: ColumnOrName) -> Column:
+def to_ticks(column: str) -> Column:
     """A double's shortest decimal form, rounded half away from zero, as a count of ticks.
 
     NaN gives null. Infinity, or a number too large for a price, fails the job.
     """
-    number = as_column(number).cast("double")
-    scaled = number * TICKS_PER_UNIT
-    nearest = F.rint(scaled)
-    # Below a billion, binary error stays under 0.01 ticks, so only near-ties need a decimal.
-    is_clear = (F.abs(scaled - nearest) < 0.49) & (F.abs(number) < 1e9)
-    too_large = F.raise_error(F.format_string(f"the price %s does not fit {PRICE}", number))
-    by_decimal = F.coalesce((number.try_cast(PRICE) * TICKS_PER_UNIT).cast("bigint"), too_large)
-    is_number = number.isNotNull() & ~F.isnan(number)
-    return F.when(is_clear, nearest.cast("bigint")).when(is_number, by_decimal)
+    return F.expr(_ticks_sql(column))
 
 
-def from_ticks(ticks: ColumnOrName) -> Column:
-    return as_column(ticks).cast("decimal(19,0)") * F.lit(_TICK)
+def to_price(column: str) -> Column:
+    """A double as ``decimal(18,4)``, rounded as `to_ticks` describes."""
+    return F.expr(f"CAST({_ticks_sql(column)} * 0.0001 AS {PRICE})")
 
 
-def to_price(number: ColumnOrName) -> Column:
-    """A double as ``decimal(18,4)``, rounded as `to_ticks` describes."""
-    return from_ticks(to_ticks(number)).cast(PRICE)
+def _ticks_sql(column: str) -> str:
+    # Below a billion, binary error stays under 0.01 ticks, so only near-ties need a decimal.
+    number, scaled = f"double({column})", f"(double({column}) * 10000)"
+    return f"""CASE
+        WHEN abs({scaled} - rint({scaled})) < 0.49D AND abs({number}) < 1e9
+            THEN bigint(rint({scaled}))
+        WHEN {number} IS NOT NULL AND NOT isnan({number})
+            THEN coalesce(bigint(try_cast({number} AS {PRICE}) * 10000),
+                          raise_error('the number ' || {number} || ' does not fit {PRICE}'))
+    END"""
 
 
 def line_amount(quantity: ColumnOrName, price: ColumnOrName) -> Column:
@@ -52,16 +47,15 @@ def line_amount(quantity: ColumnOrName, price: ColumnOrName) -> Column:
     return (as_column(quantity).cast("decimal(19,0)") * as_column(price)).cast(AMOUNT)
 
 
-def sum_line_amounts(quantity: ColumnOrName, price_ticks: ColumnOrName) -> Column:
+def sum_line_amounts(quantity: str, price_ticks: str) -> Column:
     """Aggregate: the exact sum of quantity times price, skipping nulls; 0 if nothing is left.
 
     Whole units and leftover ticks are summed apart, which gives a group room for 9 * 10^18 in
     money and 9 * 10^14 in quantity. Beyond that the job fails with an overflow.
     """
-    quantity, ticks = as_column(quantity), as_column(price_ticks)
-    units = F.sum(quantity * F.call_function("div", ticks, F.lit(TICKS_PER_UNIT)))
-    leftover = F.sum(quantity * (ticks % TICKS_PER_UNIT))
-    return zero_if_null(units.cast("decimal(19,0)") + from_ticks(leftover))
+    units = f"sum({quantity} * ({price_ticks} div 10000))"
+    leftover = f"sum({quantity} * ({price_ticks} % 10000))"
+    return F.expr(f"CAST(coalesce({units} + {leftover} * 0.0001, 0) AS {TOTAL})")
 
 
 def sum_money(amount: ColumnOrName) -> Column:

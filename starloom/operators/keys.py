@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import accumulate
 from operator import and_
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import INTEGER_TYPES
 from starloom.functions.names import ColumnOrName
 from starloom.operators.schemas import union_all
-from starloom.operators.slices import SLOT, place_in_slice, slice_number, store_slices
+from starloom.operators.slices import SLOT, slice_number, store_sections, store_slices
 from starloom.session import map_concurrently
 
 
@@ -38,17 +39,46 @@ def stack_with_surrogate_key(
 ) -> DataFrame:
     """Stack feeds under one key sequence, each feed numbered after the one before."""
 
-    def store(feed: DataFrame) -> tuple[DataFrame, list[int]]:
+    def store(feed: DataFrame) -> tuple[DataFrame, list[Row]]:
         stored = store_slices(feed, order_by)
-        sizes = dict(stored.groupBy(slice_number()).count().collect())
-        return stored, [sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]
+        return stored, _measure_slices(stored)
 
+    return union_all(_number(map_concurrently(feeds[0].sparkSession, store, feeds), name, start))
+
+
+def split_with_surrogate_key(
+    rows: DataFrame, name: str, section: str, start: int = 1
+) -> dict[Any, DataFrame]:
+    """Split rows by a non-null column with few values, under one key sequence in its order.
+
+    The rows are computed once and not shuffled, so each section stays spread over all tasks.
+    """
+    stored = store_sections(rows, section)
+    pieces = defaultdict(list)
+    for piece in _measure_slices(stored, section):
+        pieces[piece[section]].append(piece)
+    values = sorted(pieces)
+    sections = [(stored.where(F.col(section) == value), pieces[value]) for value in values]
+    return dict(zip(values, _number(sections, name, start)))
+
+
+def _measure_slices(stored: DataFrame, *by: str) -> list[Row]:
+    """One row per slice, which is one per task that wrote the rows."""
+    pieces = stored.groupBy(slice_number().alias("slice"), *by)
+    return sorted(pieces.agg(F.min(SLOT).alias("first_slot"), F.count("*").alias("size")).collect())
+
+
+def _number(parts: Iterable[tuple[DataFrame, list[Row]]], name: str, start: int) -> list[DataFrame]:
+    """Turn slots into keys by adding one number per slice."""
     numbered = []
-    for stored, slice_sizes in map_concurrently(feeds[0].sparkSession, store, feeds):
-        *first_keys, start = accumulate(slice_sizes, initial=start)
-        first_key = F.from_json(F.lit(json.dumps(first_keys)), "array<bigint>")[slice_number()]
-        numbered.append(stored.select((first_key + place_in_slice()).alias(name), "*").drop(SLOT))
-    return union_all(numbered)
+    for stored, pieces in parts:
+        shifts = [0] * (pieces[-1].slice + 1 if pieces else 0)
+        for piece in pieces:
+            shifts[piece.slice] = start - piece.first_slot
+            start += piece.size
+        shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[slice_number()]
+        numbered.append(stored.select((shift + F.col(SLOT)).alias(name), "*").drop(SLOT))
+    return numbered
 
 
 def next_key(table: DataFrame, key: str) -> int:

@@ -34,10 +34,14 @@ def store_slices(rows: DataFrame, order_by: Sequence[ColumnOrName] = ()) -> Data
     return materialize(rows.withColumn(SLOT, F.monotonically_increasing_id()))
 
 
-def slice_number() -> Column:
-    return F.shiftright(SLOT, _PLACE_BITS).cast("int")
+def store_sections(rows: DataFrame, section: str) -> DataFrame:
+    """Like `store_slices` without an order, but with each ``section`` value stored apart.
+
+    A section's slots are consecutive within every slice.
+    """
+    slotted = rows.sortWithinPartitions(section).withColumn(SLOT, F.monotonically_increasing_id())
+    return materialize(slotted, partition_by=section)
 
 
-def place_in_slice() -> Column:
-    """A row's position within its slice, from 0."""
-    return F.col(SLOT).bitwiseAND((1 << _PLACE_BITS) - 1)
+def slice_number() -> Column:
+    return F.shiftright(SLOT, _PLACE_BITS).cast("int")

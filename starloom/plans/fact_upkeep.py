@@ -13,8 +13,8 @@ from starloom.functions.names import ColumnOrName
 from starloom.model import views
 from starloom.model.shops import GOODS, SOURCE, Shop, ShopTables
 from starloom.operators.joins import join_header
-from starloom.operators.keys import with_surrogate_key
-from starloom.sources.warehouse import Draft, Warehouse
+from starloom.operators.keys import split_with_surrogate_key, with_surrogate_key
+from starloom.sources.warehouse import ConcurrentChangeError, Draft, Warehouse
 
 FACT_BY_ENTRY = "factsales_by_entry"
 FACT_BY_YEAR = "factsales_by_year"
@@ -37,21 +37,19 @@ def append_batches(
     nothing_done = {"batches": [], "next_key": 1}
     done = warehouse.release().progress.get(table, nothing_done)
     pending = rows.where(~F.col("batch").isin(done["batches"]))
-    numbered = with_surrogate_key(pending, key, order_by=["batch"], start=done["next_key"])
-
-    batches = sorted(batch for (batch,) in numbered.select("batch").distinct().collect())
+    batches = split_with_surrogate_key(pending, key, "batch", start=done["next_key"])
     if not batches and table not in warehouse.release().tables:
-        warehouse.replace(table, numbered)
-    for batch in batches:
+        warehouse.replace(table, with_surrogate_key(pending, key))
+    for batch, numbered in batches.items():
         with warehouse.draft() as draft:
             if draft.progress.get(table, nothing_done) != done:
-                raise RuntimeError(f"another job is appending to {table}")
-            written = draft.append(table, numbered.where(F.col("batch") == batch))
+                raise ConcurrentChangeError(f"another job is appending to {table}")
+            written = draft.append(table, numbered)
             done = {"batches": [*done["batches"], batch], "next_key": done["next_key"] + written}
             if audit:
                 audit(draft, batch)
             draft.progress[table] = done
-    return batches
+    return list(batches)
 
 
 def sales_by_entry(tables: ShopTables) -> DataFrame:

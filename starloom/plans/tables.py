@@ -8,16 +8,17 @@ from string import Formatter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.money import PRICE
+from starloom.functions.money import PRICE, to_price
 from starloom.model import views
 from starloom.model.calendar import dim_date
-from starloom.model.shops import GOODS, MUSIC, SOURCE, Shop, ShopTables
-from starloom.model.steps import conformed_customers, paired_lines, product_catalogue
+from starloom.model.dimensions import customer_members
+from starloom.model.shops import GOODS, MUSIC, SHOPS, SOURCE, Shop, ShopTables
 from starloom.operators.schemas import (
     TableSpec,
     conform,
     enforce_schema,
     fitted_columns,
+    union_all,
     violations,
 )
 from starloom.session import map_concurrently
@@ -49,12 +50,18 @@ SHIP_TO = TableSpec(
 )
 
 SALES_WIDE_QUERY = """
-    SELECT sale.sourcesystemkey, calendar.date, customer.customer_id, customer.country,
-           product.product_id, product.product_group, sale.salesquantity, sale.totalamount
-    FROM {sales} AS sale
-    LEFT JOIN {calendar} AS calendar ON calendar.datekey = sale.datekey
-    LEFT JOIN {customers} AS customer ON customer.customer_id = sale.customer_id
-    LEFT JOIN {products} AS product ON product.product_id = sale.product_id
+    WITH documents AS (
+        SELECT document_id, header.sourcesystemkey, calendar.date, customer.customer_id, country
+        FROM {headers} AS header
+        LEFT JOIN {calendar} AS calendar ON calendar.date = header.date
+        LEFT JOIN {customers} AS customer ON customer.customer_id = header.customer_id
+    )
+    SELECT sourcesystemkey, date, customer_id, country, product_id, product_group,
+           CAST(quantity AS INT) AS salesquantity,
+           salesquantity * unitprice AS totalamount
+    FROM {lines}
+    JOIN documents USING (document_id, sourcesystemkey)
+    LEFT JOIN {products} USING (productid, sourcesystemkey)
 """
 
 
@@ -107,15 +114,17 @@ def quarantine_verdicts(release: Release, spec: TableSpec) -> DataFrame:
 
 def sales_wide(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recreate the one wide table of sales for dashboard tools that cannot join."""
-    warehouse = Warehouse.at(spark, target)
+    tables, warehouse = ShopTables.open(spark, data_dir), Warehouse.at(spark, target)
+    columns = ["document_id", "productid", "quantity", to_price("unitprice").alias("unitprice")]
     create_table_as(
         warehouse,
         "sales_wide",
         SALES_WIDE_QUERY,
-        sales=paired_lines(spark, data_dir),
+        lines=views.both_shops(lambda shop: views.lines(tables, shop).select(columns)),
+        headers=union_all(_documents(tables, shop) for shop in SHOPS),
         calendar=dim_date(spark),
-        customers=conformed_customers(spark, data_dir),
-        products=product_catalogue(spark, data_dir),
+        customers=customer_members(tables),
+        products=views.both_shops(lambda shop: views.grouped_products(tables, shop)),
     )
     return warehouse.read("sales_wide")
 
@@ -123,14 +132,8 @@ def sales_wide(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def sales_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Collect both shops' header rows in one typed table; each fills only its own money column."""
     tables, warehouse = ShopTables.open(spark, data_dir), Warehouse.at(spark, target)
-
-    def feed(shop: Shop, money: str) -> DataFrame:
-        rows = views.headers(tables, shop)
-        customer_id = views.natural_id(shop, rows, "customerid").alias("customer_id")
-        source = F.lit(shop.code).alias(SOURCE)
-        return rows.select(source, "document_id", "date", customer_id, money)
-
-    create_and_insert(warehouse, SALES_DOCUMENTS, [feed(MUSIC, "total"), feed(GOODS, "freight")])
+    feeds = [_documents(tables, MUSIC, "total"), _documents(tables, GOODS, "freight")]
+    create_and_insert(warehouse, SALES_DOCUMENTS, feeds)
     return warehouse.read(SALES_DOCUMENTS.name)
 
 
@@ -147,3 +150,9 @@ def ship_to_check(spark: SparkSession, data_dir: str, target: str | None = None)
     addresses = conform(ShopTables.open(spark, data_dir)[GOODS.headers], SHIP_TO, mapping)
     load_with_quarantine(warehouse, SHIP_TO, addresses)
     return quarantine_verdicts(warehouse.release(), SHIP_TO)
+
+
+def _documents(tables: ShopTables, shop: Shop, *extra: str) -> DataFrame:
+    rows = views.headers(tables, shop)
+    customer_id = views.natural_id(shop, rows, "customerid").alias("customer_id")
+    return rows.select(F.lit(shop.code).alias(SOURCE), "document_id", "date", customer_id, *extra)

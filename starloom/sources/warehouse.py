@@ -72,6 +72,12 @@ class Release:
         restated = (reader.parquet(str(data / folder)) for folder in table.restated.values())
         return reduce(DataFrame.unionByName, restated, untouched)
 
+    def last_appended(self, name: str) -> DataFrame:
+        """The rows that the most recent write added to a table."""
+        table = self._table(name)
+        reader = self.warehouse.spark.read.schema(StructType.fromJson(table.schema))
+        return reader.parquet(str(self.warehouse.root / "data" / table.folders[-1]))
+
     def _table(self, name: str) -> StoredTable:
         if name not in self.tables:
             raise LookupError(f"no table {name!r} in {self.warehouse.root}")

@@ -6,22 +6,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starloom.session import child_session
 from starloom.sources.warehouse import Draft, Warehouse
 
-# These jobs drop nothing for lateness, so their state only grows and has to live on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -42,30 +31,11 @@ class Inbox:
         return reader.parquet(self.folder)
 
 
-def stateful_session(spark: SparkSession) -> SparkSession:
-    """A session for one stateful stream, which leaves the caller's settings as they are."""
-    return child_session(spark, STATE_SETTINGS)
-
-
-def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch in which it first arrives. Needs update mode.
-
-    Unlike ``dropDuplicates``, an aggregate folds the copies of a much re-sent row before the
-    shuffle, and it treats all NaNs, and both zeros, as equal.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(stream.columns).agg(
-        F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
-    )
-    return seen.where("_is_new").drop("_is_new")
-
-
 def publish_batches(
     stream: DataFrame,
     warehouse: Warehouse,
     table: str,
     apply: Callable[[Draft, DataFrame], object] | None = None,
-    output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a query that turns each micro-batch into one release of the warehouse.
@@ -80,8 +50,6 @@ def publish_batches(
     def publish(batch: DataFrame, number: int) -> None:
         with warehouse.draft() as draft:
             if number <= draft.progress.get(bookmark, -1):
-                # Spark commits a stream's state only once the batch has been computed.
-                batch.write.format("noop").mode("append").save()
                 return
             if apply:
                 apply(draft, batch)
@@ -92,7 +60,6 @@ def publish_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(publish)
-        .outputMode(output_mode)
         .option("checkpointLocation", str(warehouse.root / "streams" / table))
         .trigger(**trigger)
         .start()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom.operators.cleaning import Cleaning
-from starloom.sources.warehouse import Warehouse
-from starloom.streaming.feeds import Inbox, first_occurrences, publish_batches, stateful_session
+from starloom.sources.warehouse import Draft, Warehouse
+from starloom.streaming.feeds import Inbox, publish_batches
+from starloom.streaming.history import stored_near, unseen_rows
 
 
 def land_stream(
@@ -28,8 +30,16 @@ def land_distinct_stream(
     table: str,
     inbox: Inbox,
     schema: StructType | str,
+    id_column: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append arriving rows unless an equal row came before, however long ago."""
-    rows = first_occurrences(inbox.stream(stateful_session(warehouse.spark), schema))
-    return publish_batches(rows, warehouse, table, output_mode="update", every=every)
+    """Append arriving rows unless an equal row came before, however long ago.
+
+    ``id_column`` only narrows the search for earlier rows; it is best if it rises with time.
+    """
+
+    def append_unseen(draft: Draft, batch: DataFrame) -> None:
+        draft.append(table, unseen_rows(batch, stored_near(draft, table, batch, id_column)))
+
+    stream = inbox.stream(warehouse.spark, schema)
+    return publish_batches(stream, warehouse, table, append_unseen, every)

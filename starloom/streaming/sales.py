@@ -14,14 +14,17 @@ from starloom.model.shops import EXTRACT_SCHEMAS, GOODS, MUSIC, ShopTables
 from starloom.operators.joins import enrich, join_header
 from starloom.operators.keys import with_surrogate_key
 from starloom.sources.warehouse import Draft, Warehouse
-from starloom.streaming.feeds import Inbox, first_occurrences, publish_batches, stateful_session
+from starloom.streaming.feeds import Inbox, publish_batches
+from starloom.streaming.history import near, stored_near, unseen_rows
 
 MUSIC_FACT = "music_factsales"
 PAIRED_ORDER_LINES = "paired_order_lines"
 DAILY_REVENUE = "daily_category_revenue"
 CUSTOMER_LATEST = "customer_latest"
 
-ORDER_SHARDS = 4
+# What two of the jobs remember.
+HELD_FOR_PAIRING = "paired_order_lines_held"
+COUNTED_ORDERS = "customer_latest_orders"
 
 
 def append_music_facts(
@@ -44,33 +47,41 @@ def append_music_facts(
         draft.progress[next_key] = start + written
 
     stream = lines.stream(warehouse.spark, EXTRACT_SCHEMAS[MUSIC.lines])
-    return publish_batches(stream, warehouse, MUSIC_FACT, append, every=every)
+    return publish_batches(stream, warehouse, MUSIC_FACT, append, every)
 
 
 def pair_orders_with_lines(
-    warehouse: Warehouse,
-    orders: Inbox,
-    lines: Inbox,
-    shards: int = ORDER_SHARDS,
-    every: str | None = None,
+    warehouse: Warehouse, orders: Inbox, lines: Inbox, every: str | None = None
 ) -> StreamingQuery:
     """Append each pair of an order row and a line row once both have arrived, in either order.
 
-    Adaptive execution cannot split a stream's state, so each order's lines are spread over
-    ``shards`` keys, each with a copy of the order. That number must not change between restarts.
+    Matched rows are held as well as unmatched ones, since a repeat of their partner pairs again.
     """
-    spark = stateful_session(warehouse.spark)
-    headers = orders.stream(spark, EXTRACT_SCHEMAS[GOODS.headers]).select(
+
+    def pairs(with_lines: DataFrame, with_orders: DataFrame) -> DataFrame:
+        details = with_lines.where("NOT is_order").drop("customerid", "datekey")
+        headers = with_orders.where("is_order").select("orderid", "customerid", "datekey")
+        return join_header(details, headers, "orderid")
+
+    def append_pairs(draft: Draft, batch: DataFrame) -> None:
+        earlier = draft.read(HELD_FOR_PAIRING) if HELD_FOR_PAIRING in draft.tables else None
+        draft.append(HELD_FOR_PAIRING, batch)
+        new = draft.last_appended(HELD_FOR_PAIRING)
+        found = pairs(new, near(draft.read(HELD_FOR_PAIRING), new.where("NOT is_order"), "orderid"))
+        if earlier is not None:
+            found = found.union(pairs(near(earlier, new.where("is_order"), "orderid"), new))
+        amount = line_amount("quantity", to_price("unitprice")).alias("totalamount")
+        columns = ["orderid", "productid", "customerid", "datekey", "quantity", amount]
+        draft.append(PAIRED_ORDER_LINES, found.select(columns))
+
+    headers = orders.stream(warehouse.spark, EXTRACT_SCHEMAS[GOODS.headers]).select(
         "orderid", "customerid", date_key(parse_day("orderdate")).alias("datekey")
     )
-    details = lines.stream(spark, EXTRACT_SCHEMAS[GOODS.lines]).drop("discount")
-    paired = details.withColumn("shard", F.expr(f"pmod(hash(productid), {shards})")).join(
-        headers.withColumn("shard", F.expr(f"explode(sequence(0, {shards - 1}))")),
-        ["orderid", "shard"],
+    details = lines.stream(warehouse.spark, EXTRACT_SCHEMAS[GOODS.lines]).drop("discount")
+    both = headers.withColumn("is_order", F.lit(True)).unionByName(
+        details.withColumn("is_order", F.lit(False)), allowMissingColumns=True
     )
-    amount = line_amount("quantity", to_price("unitprice")).alias("totalamount")
-    rows = paired.select("orderid", "productid", "customerid", "datekey", "quantity", amount)
-    return publish_batches(rows, warehouse, PAIRED_ORDER_LINES, every=every)
+    return publish_batches(both, warehouse, PAIRED_ORDER_LINES, append_pairs, every)
 
 
 def maintain_daily_revenue(
@@ -94,7 +105,7 @@ def maintain_daily_revenue(
         draft.replace(DAILY_REVENUE, totals)
 
     stream = lines.stream(warehouse.spark, EXTRACT_SCHEMAS[GOODS.lines])
-    return publish_batches(stream, warehouse, DAILY_REVENUE, add, every=every)
+    return publish_batches(stream, warehouse, DAILY_REVENUE, add, every)
 
 
 def maintain_customer_latest(
@@ -107,7 +118,11 @@ def maintain_customer_latest(
     latest = ["last_order_at", "last_orderid", "shipaddress", "shipcity", "shipcountry"]
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
-        rows = batch.selectExpr("*", "last_order_at AS first_order_at", "1L AS order_count")
+        counted = stored_near(draft, COUNTED_ORDERS, batch, "last_orderid")
+        draft.append(COUNTED_ORDERS, unseen_rows(batch, counted))
+        rows = draft.last_appended(COUNTED_ORDERS).selectExpr(
+            "*", "last_order_at AS first_order_at", "1L AS order_count"
+        )
         if CUSTOMER_LATEST in draft.tables:
             rows = draft.read(CUSTOMER_LATEST).unionByName(rows)
         merged = rows.groupBy("customerid").agg(
@@ -118,10 +133,10 @@ def maintain_customer_latest(
         current = merged.select("customerid", "first_order_at", "latest.*", "order_count")
         draft.replace(CUSTOMER_LATEST, current)
 
-    stream = orders.stream(stateful_session(warehouse.spark), EXTRACT_SCHEMAS[GOODS.headers])
+    stream = orders.stream(warehouse.spark, EXTRACT_SCHEMAS[GOODS.headers])
     timed = stream.withColumns(
         {"last_order_at": parse_timestamp("orderdate"), "last_orderid": F.col("orderid")}
     )
     usable = timed.where("customerid IS NOT NULL AND last_order_at IS NOT NULL")
-    new_orders = first_occurrences(usable.select("customerid", *latest))
-    return publish_batches(new_orders, warehouse, CUSTOMER_LATEST, upsert, "update", every)
+    arriving = usable.select("customerid", *latest)
+    return publish_batches(arriving, warehouse, CUSTOMER_LATEST, upsert, every)

@@ -54,6 +54,8 @@ INVALID_DATE_TEXT = [
     "2021-01-02  03:04",
     "2021-01-02t03:04",
     "2021-01-02 24:00",
+    "2021-01-02 24:00:00",
+    "2021-01-02 23:60:00",
     "2021-01-02 23:59:60",
     "2021-01-02 03:04.5",
     "2021-01-02 03:04:05.",
@@ -107,6 +109,10 @@ def test_calendar_year_goes_with_iso_week_and_weekday(spark):
     assert evaluate(spark, dates.date_key, [date(1, 2, 3), None], "date") == [10203, None]
 
 
+def as_prices(spark, numbers):
+    return evaluate(spark, lambda _: money.to_price("value"), numbers, "double")
+
+
 def exact_price(number):
     return Decimal(repr(number)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
 
@@ -122,21 +128,22 @@ def hard_prices():
 
 def test_prices_are_their_shortest_decimal_form_rounded_half_up(spark):
     prices = hard_prices()
-    assert evaluate(spark, money.to_price, prices, "double") == list(map(exact_price, prices))
-    assert evaluate(spark, money.to_price, [None, NAN], "double") == [None, None]
+    assert as_prices(spark, prices) == list(map(exact_price, prices))
+    assert as_prices(spark, [None, NAN]) == [None, None]
 
 
 @pytest.mark.parametrize("price", [1e14, -1e300, INF])
 def test_oversized_price_fails(spark, price):
     with pytest.raises(PySparkException, match="does not fit"):
-        evaluate(spark, money.to_price, [price], "double")
+        as_prices(spark, [price])
 
 
 def test_integer_sum_of_amounts_equals_the_decimal_sum(spark):
     draw = random.Random(2)
     lines = [(draw.randint(-50, 900), price) for price in hard_prices()]
     rows = spark.createDataFrame([*lines, (None, 1.0), (1, None)], "quantity long, price double")
-    total = money.sum_line_amounts("quantity", money.to_ticks("price"))
+    rows = rows.withColumn("ticks", money.to_ticks("price"))
+    total = money.sum_line_amounts("quantity", "ticks")
     expected = sum(quantity * exact_price(price) for quantity, price in lines)
     assert rows.select(total).first()[0] == expected
     assert rows.where("quantity IS NULL").select(total).first()[0] == 0

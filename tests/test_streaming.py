@@ -63,7 +63,8 @@ def test_landed_stream_equals_a_batch_load(warehouse, shops, replay):
 
 def test_resent_rows_are_dropped_across_restarts(warehouse, shops, replay, tmp_path):
     def start(inbox):
-        return landing.land_distinct_stream(warehouse, "lines", inbox, EXTRACT_SCHEMAS[LINES])
+        schema = EXTRACT_SCHEMAS[LINES]
+        return landing.land_distinct_stream(warehouse, "lines", inbox, schema, "orderid")
 
     distinct = shops[LINES].distinct().toArrow()
     assert_same(replay("lines", start, LINES), distinct)
