@@ -6,7 +6,7 @@ computed, not looked up, so it can lie outside the date dimension.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +62,12 @@ class Lookup:
         """
         own = self.members.where(F.col(self.natural_id).startswith(f"{shop.code}_"))
         source_id = unprefixed_id(shop.code, self.natural_id).try_cast(dict(rows.dtypes)[column])
-        return own.select(source_id.alias("source_id"), self.key)
+        return own.withColumn("source_id", source_id)
 
-    def add_key(self, shop: Shop, rows: DataFrame, column: str) -> DataFrame:
-        return lookup_key(rows, self.of_shop(shop, rows, column), column, "source_id", self.key)
+    def add_key(self, shop: Shop, rows: DataFrame, column: str, *also: str) -> DataFrame:
+        """Look up the member that ``column`` names, and add its key and any ``also`` columns."""
+        members = self.of_shop(shop, rows, column)
+        return lookup_key(rows, members, column, "source_id", self.key, *also)
 
 
 @dataclass(frozen=True)
@@ -105,15 +107,18 @@ def keyed_headers(tables: ShopTables, shop: Shop, dimensions: Dimensions) -> Dat
     past music sales move when a customer is reassigned.
     """
     customer, employee = dimensions.customer, dimensions.employee
-    rows = customer.add_key(shop, views.headers(tables, shop), "customerid")
+    headers = views.headers(tables, shop)
     if shop is MUSIC:
+        # Reps are attached to the customers, so the invoices meet their hottest key only once.
         accounts = tables[shop.customers]
+        accounts = accounts.withColumn("customer_id", views.natural_id(shop, accounts, "customerid"))
         reps = employee.of_shop(shop, accounts, "supportrepid")
-        rows = lookup_key_via(
-            rows, accounts, "customerid", reps, "supportrepid", "source_id", employee.key
+        served = lookup_key_via(
+            customer.members, accounts, "customer_id", reps, "supportrepid", "source_id", employee.key
         )
+        rows = replace(customer, members=served).add_key(shop, headers, "customerid", employee.key)
     else:
-        rows = employee.add_key(shop, rows, "employeeid")
+        rows = employee.add_key(shop, customer.add_key(shop, headers, "customerid"), "employeeid")
     return rows.select("document_id", date_key("date").alias("datekey"), customer.key, employee.key)
 
 

@@ -27,18 +27,14 @@ def enrich(rows: DataFrame, lookup: DataFrame, on: str, columns: Mapping[str, st
 
 
 def lookup_key(
-    rows: DataFrame,
-    dimension: DataFrame,
-    row_id: ColumnOrName,
-    member_id: ColumnOrName,
-    key: str,
+    rows: DataFrame, dimension: DataFrame, row_id: ColumnOrName, member_id: ColumnOrName, *keys: str
 ) -> DataFrame:
-    """Add the ``key`` of the member whose ``member_id`` equals the row's ``row_id``.
+    """Add the ``keys`` of the member whose ``member_id`` equals the row's ``row_id``.
 
-    A miss keeps the row with a null key. Nothing is deduplicated, so an id that the dimension
+    A miss keeps the row with null keys. Nothing is deduplicated, so an id that the dimension
     holds twice doubles its rows.
     """
-    members = dimension.select(as_column(member_id).alias("_member"), key)
+    members = dimension.select(as_column(member_id).alias("_member"), *keys)
     return rows.join(members, as_column(row_id) == F.col("_member"), "left").drop("_member")
 
 
@@ -60,6 +56,14 @@ def lookup_key_via(
     return rows.join(keys, on, "left")
 
 
+def distinct_after_join(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a join, shuffled by whole row.
+
+    A plain ``distinct`` would stay on the join's partitioning and so keep a hot key in one task.
+    """
+    return rows.select(F.struct("*").alias("_row")).distinct().select("_row.*")
+
+
 def with_group_values(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, but safe for huge groups.
 

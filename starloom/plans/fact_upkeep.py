@@ -12,7 +12,7 @@ from starloom.functions.money import line_amount, sum_money, to_price
 from starloom.functions.names import ColumnOrName
 from starloom.model import views
 from starloom.model.shops import GOODS, SOURCE, Shop, ShopTables
-from starloom.operators.joins import join_header
+from starloom.operators.joins import distinct_after_join, join_header
 from starloom.operators.keys import split_with_surrogate_key, with_surrogate_key
 from starloom.sources.warehouse import ConcurrentChangeError, Draft, Warehouse
 
@@ -99,11 +99,10 @@ def fact_period_backfill(
         return views.both_shops(lambda shop: _fact_columns(shop, sales(shop), *marks))
 
     def corrected_sales(shop: Shop) -> DataFrame:
-        # Copies of a header are equal, so one distinct after the join removes the repeats of both
-        # sides, and it only has to handle the year's lines.
+        # Repeated lines are removed after the join, where only the year's lines are left.
         in_year = views.headers(tables, shop).where(F.year("date") == year)
-        headers = in_year.select("document_id", "date", "customerid")
-        return join_header(views.lines(tables, shop), headers, "document_id").distinct()
+        headers = in_year.select("document_id", "date", "customerid").distinct()
+        return distinct_after_join(join_header(views.lines(tables, shop), headers, "document_id"))
 
     if FACT_BY_YEAR not in warehouse.release().tables:
         everything = load(1, lambda shop: views.sales(tables, shop)).hint("rebalance", "year")

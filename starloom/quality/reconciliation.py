@@ -11,7 +11,7 @@ from starloom.functions.aggregates import sum_or_zero
 from starloom.functions.dates import date_key
 from starloom.functions.money import sum_line_amounts, sum_money, to_price, to_ticks, zero_if_null
 from starloom.model import views
-from starloom.model.calendar import FIRST_DAY, in_calendar
+from starloom.model.calendar import FIRST_DAY, calendar_year
 from starloom.model.facts import Dimensions, keyed_headers
 from starloom.model.shops import MUSIC, SOURCE, Shop, ShopTables
 
@@ -63,18 +63,13 @@ def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that an inner join to the date dimension loses: undated, too early or too late."""
-    tables = ShopTables.open(spark, data_dir)
-
-    def uncovered(shop: Shop) -> DataFrame:
-        sales = views.sales(tables, shop).where(~in_calendar("date").eqNullSafe(True))
-        return sales.groupBy("document_id", "date").agg(*views.sale_measures())
-
+    documents = views.all_documents(ShopTables.open(spark, data_dir))
     reason = (
         F.when(F.col("date").isNull(), "undated")
         .when(F.year("date") < FIRST_DAY.year, "before")
         .otherwise("after")
     )
-    days = views.both_shops(uncovered).groupBy(
+    days = documents.where(calendar_year("date").isNull()).groupBy(
         SOURCE, date_key("date").alias("datekey"), reason.alias("reason")
     )
     return days.agg(
