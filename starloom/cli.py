@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Mapping, Sequence
@@ -141,8 +142,13 @@ def export_command(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def job_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one report, check, model or upkeep job."""
-    target = {"target": options.warehouse} if options.warehouse else {}
-    result = JOBS[options.name](spark, options.data, **target)
+    job = JOBS[options.name]
+    if "target" in inspect.signature(job).parameters:
+        result = job(spark, options.data, target=options.warehouse)
+    elif options.warehouse:
+        raise SystemExit(f"{options.name} stores no table of its own; use --output")
+    else:
+        result = job(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -109,28 +109,32 @@ def keyed_headers(tables: ShopTables, shop: Shop, dimensions: Dimensions) -> Dat
     customer, employee = dimensions.customer, dimensions.employee
     headers = views.headers(tables, shop)
     if shop is MUSIC:
-        # Reps are attached to the customers, so the invoices meet their hottest key only once.
-        accounts = tables[shop.customers]
-        accounts = accounts.withColumn("customer_id", views.natural_id(shop, accounts, "customerid"))
-        reps = employee.of_shop(shop, accounts, "supportrepid")
-        served = lookup_key_via(
-            customer.members, accounts, "customer_id", reps, "supportrepid", "source_id", employee.key
-        )
-        rows = replace(customer, members=served).add_key(shop, headers, "customerid", employee.key)
+        served = _with_support_rep(customer, tables[shop.customers], employee)
+        rows = served.add_key(shop, headers, "customerid", employee.key)
     else:
         rows = employee.add_key(shop, customer.add_key(shop, headers, "customerid"), "employeeid")
     return rows.select("document_id", date_key("date").alias("datekey"), customer.key, employee.key)
 
 
+def _with_support_rep(customer: Lookup, accounts: DataFrame, employee: Lookup) -> Lookup:
+    """Attach each rep's key to their customers, so invoices meet their hottest key only once."""
+    link = customer.natural_id
+    bridge = accounts.withColumn(link, views.natural_id(MUSIC, accounts, "customerid"))
+    reps = employee.of_shop(MUSIC, accounts, "supportrepid")
+    members = lookup_key_via(
+        customer.members, bridge, link, reps, "supportrepid", "source_id", employee.key
+    )
+    return replace(customer, members=members)
+
+
 def keyed_sales(lines: DataFrame, headers: DataFrame, shop: Shop, product: Lookup) -> DataFrame:
-    """Pair lines with `keyed_headers`, add the product's key and type the measures.
+    """Add the product's key to lines, pair them with `keyed_headers` and type the measures.
 
     Customers and employees were looked up once per header, so lines go through only two joins.
+    The product comes first, while rows are narrow, which also leaves them spread by document.
     """
-    paired = join_header(lines, headers, "document_id")
-    return with_measures(product.add_key(shop, paired, "productid")).withColumn(
-        SOURCE, F.lit(shop.code)
-    )
+    paired = join_header(product.add_key(shop, lines, "productid"), headers, "document_id")
+    return with_measures(paired).withColumn(SOURCE, F.lit(shop.code))
 
 
 def with_measures(sales: DataFrame) -> DataFrame:

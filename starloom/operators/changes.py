@@ -52,8 +52,9 @@ def merge_members(stored: DataFrame, changes: DataFrame, natural_id: str, key: s
     action = F.when(F.col(key).isNull(), "inserted").when(is_same, "unchanged").otherwise("updated")
 
     paired = stored.join(incoming, natural_id, "full")
+    updated = paired.withColumns({**values, "previous_key": F.col(key), "action": action})
     merged, seen = materialize_observing(
-        paired.withColumns({**values, "previous_key": F.col(key), "action": action}).drop("_change"),
+        updated.drop("_change"),
         highest_key=F.max(key),
         inserted=F.count_if(F.col(key).isNull()),
     )
@@ -101,7 +102,7 @@ def version_history(
     )
 
     # Every run reports to its own version and, as that version's end, to the one before.
-    reports = runs.join(offsets, [key, "_slice"]).selectExpr(
+    reports = runs.join(offsets, [key, "_slice"], "left").selectExpr(
         "*", "stack(2, _offset + _run, true, _offset + _run - 1, false) AS (version, _own)"
     )
     versions = reports.where("version > 0").groupBy(key, "version").agg(

@@ -56,7 +56,7 @@ def with_position(
     if total_of:
         in_piece = F.sum(measure).over(Window.partitionBy("_group", "_slice").orderBy(SLOT))
         added += [(F.col("_total_before") + in_piece).alias("running_total"), "group_total"]
-    return pieces.join(offsets, ["_group", "_slice"]).select(*rows.columns, *added)
+    return pieces.join(offsets, ["_group", "_slice"], "left").select(*rows.columns, *added)
 
 
 def exact_quantiles(

@@ -105,7 +105,7 @@ def fact_period_backfill(
         return distinct_after_join(join_header(views.lines(tables, shop), headers, "document_id"))
 
     if FACT_BY_YEAR not in warehouse.release().tables:
-        everything = load(1, lambda shop: views.sales(tables, shop)).hint("rebalance", "year")
+        everything = load(1, lambda shop: views.sales(tables, shop))
         warehouse.replace(FACT_BY_YEAR, everything, partition_by="year")
     with warehouse.draft() as draft:
         draft.replace_partition(FACT_BY_YEAR, year, load(2, corrected_sales))

@@ -10,7 +10,8 @@ flagged AS (
     FROM dated
 ),
 numbered AS (
-    SELECT *, (sum(moved::INT) OVER (PARTITION BY customerid ORDER BY moment, orderid))::INT AS version
+    SELECT *,
+           (sum(moved::INT) OVER (PARTITION BY customerid ORDER BY moment, orderid))::INT AS version
     FROM flagged
 ),
 versions AS (

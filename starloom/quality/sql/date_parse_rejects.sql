@@ -1,5 +1,6 @@
 WITH rejects AS (
-    SELECT table_name, column_name, cell AS raw_value, count(*) AS row_count, trim(cell, ' ') AS text
+    SELECT table_name, column_name, cell AS raw_value, count(*) AS row_count,
+           trim(cell, ' ') AS text
     FROM extract_cells
     WHERE is_timestamp AND cell IS NOT NULL AND moment IS NULL
     GROUP BY ALL

@@ -10,9 +10,12 @@ WITH links (table_name, column_name, target, target_key) AS (
            ('goods_orders', 'employeeid', 'goods_employees', 'employeeid'),
            ('goods_products', 'categoryid', 'goods_categories', 'categoryid')
 ),
-used AS (SELECT links.*, record ->> column_name AS id FROM links JOIN extract_rows USING (table_name)),
+used AS (
+    SELECT links.*, record ->> column_name AS id FROM links JOIN extract_rows USING (table_name)
+),
 known AS (
-    SELECT target, record ->> target_key AS id FROM links JOIN extract_rows r ON r.table_name = target
+    SELECT target, record ->> target_key AS id
+    FROM links JOIN extract_rows r ON r.table_name = target
 )
 SELECT table_name, column_name, id AS missing_id, count(*) AS row_count
 FROM used ANTI JOIN known USING (target, id)

@@ -1,7 +1,8 @@
 WITH per_line AS (
     SELECT sourcesystemkey,
            (SELECT count(*) FROM all_headers h
-            WHERE h.sourcesystemkey = l.sourcesystemkey AND h.document_id = l.document_id) AS headers
+            WHERE h.sourcesystemkey = l.sourcesystemkey
+              AND h.document_id = l.document_id) AS headers
     FROM all_lines l
 ),
 shops AS (SELECT unnest(['CHN', 'NWD']) AS sourcesystemkey),

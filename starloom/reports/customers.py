@@ -66,7 +66,8 @@ def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = SCORING_DAY)
     entries = ", ".join(f"'{score}', CAST({merit} AS {TOTAL})" for score, merit in merits.items())
     stacked = customers.selectExpr(SOURCE, f"stack({len(merits)}, {entries}) AS (score, merit)")
     quintiles = exact_quantiles(stacked, [SOURCE, "score"], "merit", fifths)
-    boundaries = quintiles.groupBy(SOURCE).pivot("score", list(merits)).agg(F.first(F.array(*fifths)))
+    per_score = quintiles.groupBy(SOURCE).pivot("score", list(merits))
+    boundaries = per_score.agg(F.first(F.array(*fifths)))
 
     scores = (
         f"1 + size(filter({score}, boundary -> {merit} > boundary)) AS {score}"

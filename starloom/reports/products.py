@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.money import TOTAL, line_amount, ratio, sum_line_amounts, sum_money, to_price
+from starloom.functions.money import (
+    TOTAL,
+    line_amount,
+    ratio,
+    sum_line_amounts,
+    sum_money,
+    to_price,
+)
 from starloom.model import views
 from starloom.model.calendar import calendar_year, in_calendar
 from starloom.model.shops import GOODS, SOURCE, Shop, ShopTables

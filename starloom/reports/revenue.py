@@ -24,9 +24,11 @@ def revenue_by_source(spark: SparkSession, data_dir: str, target: str | None = N
         F.count("*").alias("documents"), *views.summed_measures()
     )
     shops = warehouse.read(DIM_SOURCE_SYSTEM.name).join(totals, SOURCE, "left").fillna(0)
-    overall = F.sum("amount").over(Window.partitionBy())  # One row per shop.
-    return shops.withColumns(
-        {"amount_per_document": ratio("amount", "documents"), "share": ratio("amount", overall)}
+    with_overall = shops.selectExpr("collect_list(struct(*)) AS shops", "sum(amount) AS overall")
+    return with_overall.selectExpr("inline(shops)", "overall").select(
+        *shops.columns,
+        ratio("amount", "documents").alias("amount_per_document"),
+        ratio("amount", "overall").alias("share"),
     )
 
 

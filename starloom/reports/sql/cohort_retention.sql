@@ -5,7 +5,9 @@ WITH visits AS (
     WHERE customer_id IS NOT NULL AND calendar_year IS NOT NULL
 ),
 sizes AS (
-    SELECT sourcesystemkey, cohort, count(DISTINCT customer_id) AS cohort_size FROM visits GROUP BY ALL
+    SELECT sourcesystemkey, cohort, count(DISTINCT customer_id) AS cohort_size
+    FROM visits
+    GROUP BY ALL
 ),
 active AS (
     SELECT sourcesystemkey, cohort, date_diff('month', cohort, date)::INT AS months_since,

@@ -1,5 +1,6 @@
 WITH RECURSIVE chains AS (
-    SELECT employee_id, employee_id AS ancestor_id, manager, [employee_id] AS path FROM all_employees
+    SELECT employee_id, employee_id AS ancestor_id, manager, [employee_id] AS path
+    FROM all_employees
     UNION ALL
     SELECT c.employee_id, e.employee_id, e.manager, list_append(path, e.employee_id)
     FROM chains c JOIN all_employees e ON e.employee_id = c.manager

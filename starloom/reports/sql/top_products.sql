@@ -6,8 +6,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT sourcesystemkey, year,
-       (row_number() OVER (PARTITION BY sourcesystemkey, year ORDER BY amount DESC, product_id))::INT
-           AS rank,
+       (row_number() OVER (PARTITION BY sourcesystemkey, year
+                           ORDER BY amount DESC, product_id))::INT AS rank,
        product_id, productname, units, amount
 FROM totals
 QUALIFY rank <= 10

@@ -198,6 +198,21 @@ class Warehouse:
         if (draft.tables, draft.progress) != (base.tables, base.progress):
             self._publish(base, draft)
 
+    def superseded_folders(self, releases_to_keep: int = 1) -> list[str]:
+        """The data folders that none of the newest releases uses. Nothing is deleted.
+
+        Call it while no job is writing, since an unpublished draft's folders are listed too.
+        """
+        newest, data = self._newest_number(), self.root / "data"
+        in_use = {
+            folder.partition("/")[0]
+            for number in range(max(newest - releases_to_keep, 0) + 1, newest + 1)
+            for table in self.release(number).tables.values()
+            for folder in (*table.folders, *table.restated.values())
+        }
+        stored = data.names() if data.exists() else []
+        return [str(data / name) for name in stored if name not in in_use]
+
     def _publish(self, base: Release, draft: Draft) -> None:
         with _PUBLISHING:
             newest = base if self._newest_number() == base.number else self.release()

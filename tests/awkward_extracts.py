@@ -8,6 +8,10 @@ def table(columns, *rows):
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
+def side_by_side(left, right):
+    return [one | other for one, other in zip(left, right, strict=True)]
+
+
 _STAFF = table(
     "employeeid reportsto lastname title hiredate birthdate",
     (1, None, "Top", "Head", "2001-02-03", "1970-01-01"),
@@ -30,7 +34,10 @@ AWKWARD_ROWS = {
     ],
     "music_genre": table("genreid name", (1, "Jig"), (2, "jig"), (3, None), (4, "Unused")),
     "goods_categories": table(
-        "categoryid categoryname picture", (1, "Tins", b"\x00\xff"), (2, None, b""), (3, "Bare", None)
+        "categoryid categoryname picture",
+        (1, "Tins", b"\x00\xff"),
+        (2, None, b""),
+        (3, "Bare", None),
     ),
     "music_track": table(
         "trackid name albumid genreid composer unitprice",
@@ -52,16 +59,29 @@ AWKWARD_ROWS = {
         (10, "Lost category\t", 99, "1 ", 7, "kim"),
         (12, "Never sold", 1, "0", 7, "20210102"),
     ),
-    "music_customer": table(
-        "customerid firstname lastname company address city postalcode country phone email supportrepid",
-        (1, "Ida", "Roe", "Acme Foods", "1 Way", "Tor", "007", "Veld", "555-0100-1", "i@x.example", 1),
-        (2, "Ida", "Roe", None, None, "Tor", "007", " VELD ", "(555) 01001", "r@x.example", 3),
-        (3, None, "Roe", "ACME FOODS.", "2 Way", None, " 007", "", "n/a", " R@X.example ", 404),
-        (4, "Al", "Poe", "Café 😀 Ñu", "", "Ys", "008", None, "000-000-0000", "", None),
-        (5, "Bo", "Moe", "Acme Fodos", "3 Way", "Ys", "", "Île", "000-000-0000", "", 5),
-        (10, "Cy", "Loe", "  ", "4 Way", "Ys", "007", "ÎLE", "123456", "none", 6),
-        (11, "Di", "Koe", "ab", "5 Way", "Ys", "009", "Île", "123456", "none", 9),
-        (BIG, "Ed", "Joe", "c" * 255 + "   ", "6 Way", "Ys", None, "Veld", None, None, BIG),
+    "music_customer": side_by_side(
+        table(
+            "customerid firstname lastname company address city postalcode country",
+            (1, "Ida", "Roe", "Acme Foods", "1 Way", "Tor", "007", "Veld"),
+            (2, "Ida", "Roe", None, None, "Tor", "007", " VELD "),
+            (3, None, "Roe", "ACME FOODS.", "2 Way", None, " 007", ""),
+            (4, "Al", "Poe", "Café 😀 Ñu", "", "Ys", "008", None),
+            (5, "Bo", "Moe", "Acme Fodos", "3 Way", "Ys", "", "Île"),
+            (10, "Cy", "Loe", "  ", "4 Way", "Ys", "007", "ÎLE"),
+            (11, "Di", "Koe", "ab", "5 Way", "Ys", "009", "Île"),
+            (BIG, "Ed", "Joe", "c" * 255 + "   ", "6 Way", "Ys", None, "Veld"),
+        ),
+        table(
+            "phone email supportrepid",
+            ("555-0100-1", "i@x.example", 1),
+            ("(555) 01001", "r@x.example", 3),
+            ("n/a", " R@X.example ", 404),
+            ("000-000-0000", "", None),
+            ("000-000-0000", "", 5),
+            ("123456", "none", 6),
+            ("123456", "none", 9),
+            (None, None, BIG),
+        ),
     ),
     "goods_customers": table(
         "customerid companyname contactname address city region postalcode country phone",
@@ -112,22 +132,39 @@ AWKWARD_ROWS = {
         (18, None, 1, 1.0, 1),
         (19, 1, 1, 0.0, 1),
     ),
-    "goods_orders": table(
-        "orderid customerid employeeid orderdate requireddate shippeddate shipvia freight"
-        " shipaddress shipcity shipcountry entrytime",
-        (1, "AAA", 3, "2022-12-30", "2023-01-06", "2023-01-06 23:00", 1, 1.23455, "A", "T", "V", "2023-01-02"),
-        (2, "AAA", 6, "2023-01-01", "2023-01-02", "2023-01-03", 1, NAN, "B", "T", "V", "2023-01-01"),
-        (2, "AAA", 6, "2023-01-01", "2023-01-02", "2023-01-03", 1, NAN, "B", "T", "V", "2023-01-01"),
-        (2, "AAA", 6, "2023-01-01", "2023-01-02", "2023-01-03", 1, NAN, "B", "T", "V", "2023-01-01"),
-        (3, "AAA", 9, "2023-01-01", None, "2022-12-31", 1, None, "A", "T", "V", "2023-01-01"),
-        (4, "AAA", 5, "2023-02-01", "junk", None, None, 0.0, "A", "T", "V", None),
-        (5, "AAA", 1, "2024-01-01", "2024-01-08", "2024-01-09", 2, 2.0, "A", None, "V", "2024-02-01"),
-        (6, "aaa", 404, "2024-02-01", "2024-02-08", "", 9, 2.0, None, None, None, "2024-02-01"),
-        (7, "AAA ", None, "2021-02-30", None, None, 2, 2.0, "p" * 256, "c" * 100 + " ", "V", "2021-03-01"),
-        (8, None, 2, "1900-01-01", None, None, 2, 2.0, "é" * 255, "c" * 101, "v" * 100 + "\t", "n/a"),
-        (9, "", 2, "2099-12-31", "2000-01-01", None, None, 2.0, None, None, None, "2024-12-31"),
-        (10, "BBB", 2, "2024-12-31", None, None, 1, 2.0, None, None, None, "2025-01-01"),
-        (11, "1", BIG, "2024-12-30", None, None, 1, 2.0, "No lines", None, None, "2026-01-01"),
+    "goods_orders": side_by_side(
+        table(
+            "orderid customerid employeeid orderdate requireddate shippeddate",
+            (1, "AAA", 3, "2022-12-30", "2023-01-06", "2023-01-06 23:00"),
+            (2, "AAA", 6, "2023-01-01", "2023-01-02", "2023-01-03"),
+            (2, "AAA", 6, "2023-01-01", "2023-01-02", "2023-01-03"),
+            (2, "AAA", 6, "2023-01-01", "2023-01-02", "2023-01-03"),
+            (3, "AAA", 9, "2023-01-01", None, "2022-12-31"),
+            (4, "AAA", 5, "2023-02-01", "junk", None),
+            (5, "AAA", 1, "2024-01-01", "2024-01-08", "2024-01-09"),
+            (6, "aaa", 404, "2024-02-01", "2024-02-08", ""),
+            (7, "AAA ", None, "2021-02-30", None, None),
+            (8, None, 2, "1900-01-01", None, None),
+            (9, "", 2, "2099-12-31", "2000-01-01", None),
+            (10, "BBB", 2, "2024-12-31", None, None),
+            (11, "1", BIG, "2024-12-30", None, None),
+        ),
+        table(
+            "shipvia freight shipaddress shipcity shipcountry entrytime",
+            (1, 1.23455, "A", "T", "V", "2023-01-02"),
+            (1, NAN, "B", "T", "V", "2023-01-01"),
+            (1, NAN, "B", "T", "V", "2023-01-01"),
+            (1, NAN, "B", "T", "V", "2023-01-01"),
+            (1, None, "A", "T", "V", "2023-01-01"),
+            (None, 0.0, "A", "T", "V", None),
+            (2, 2.0, "A", None, "V", "2024-02-01"),
+            (9, 2.0, None, None, None, "2024-02-01"),
+            (2, 2.0, "p" * 256, "c" * 100 + " ", "V", "2021-03-01"),
+            (2, 2.0, "é" * 255, "c" * 101, "v" * 100 + "\t", "n/a"),
+            (None, 2.0, None, None, None, "2024-12-31"),
+            (1, 2.0, None, None, None, "2025-01-01"),
+            (1, 2.0, "No lines", None, None, "2026-01-01"),
+        ),
     ),
     "goods_order_details": table(
         "orderid productid unitprice quantity discount",

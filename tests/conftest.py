@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         "spark.sql.warehouse.dir": str(home / "catalog"),
+        "spark.stage.maxConsecutiveAttempts": "100",
         # A zone with daylight saving, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -20,7 +20,7 @@ ARROW_TYPES = {
 
 
 def write_extracts(folder, tables):
-    """Write all twelve extracts from lists of dicts. Missing tables are empty, missing cells null."""
+    """Write all extracts from lists of dicts. Missing tables are empty, missing cells null."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, columns in EXTRACT_SCHEMAS.items():
         declared = (column.split() for column in columns.split(","))

@@ -41,9 +41,10 @@ def test_frequent_pairs(spark, many_tasks, baskets, min_baskets, large_basket):
 
 def test_giant_baskets_are_counted_without_expanding_them(spark):
     """Expanded, the two baskets that hold everything would give ten billion pairs."""
-    items = spark.range(100_000).selectExpr("explode(array(-2, -1, id div 2)) AS basket", "id AS item")
-    pairs = frequent_pairs(items, 3)
-    assert rows_of(pairs.groupBy(pairs.item_2 - pairs.item_1, "baskets").count()) == [(1, 3, 50_000)]
+    baskets = "explode(array(-2, -1, id div 2)) AS basket"
+    pairs = frequent_pairs(spark.range(100_000).selectExpr(baskets, "id AS item"), 3)
+    kinds = pairs.groupBy(pairs.item_2 - pairs.item_1, "baskets").count()
+    assert rows_of(kinds) == [(1, 3, 50_000)]
 
 
 @pytest.mark.parametrize("min_baskets", [4, 30, 1000])

@@ -40,7 +40,8 @@ def test_run_report_and_export(spark, warehouse, awkward_dir, goods_database, tm
     assert_same(star.daily_summary(warehouse.release()), expected)
 
     main(["job", "revenue_by_quarter", "--data", root, "--output", str(tmp_path / "out")])
-    assert_same(pq.read_table(tmp_path / "out"), duck(awkward_dir, statement_of(revenue_by_quarter)))
+    expected = duck(awkward_dir, statement_of(revenue_by_quarter))
+    assert_same(pq.read_table(tmp_path / "out"), expected)
 
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     main(["export", "--warehouse", root, "--url", url, "--tables", "factsales", "dimproduct"])

@@ -66,16 +66,12 @@ FIXED_RESULTS = [
 ]
 
 
-def name_of(job):
-    return job.__name__
-
-
-@pytest.mark.parametrize("job", FIXED_RESULTS, ids=name_of)
+@pytest.mark.parametrize("job", FIXED_RESULTS)
 def test_job_agrees_with_sql(spark, data_dir, job):
     assert_same(job(spark, data_dir), duck(data_dir, statement_of(job)))
 
 
-@pytest.mark.parametrize("job", [star.dim_customer, star.dim_employee, star.dim_product], ids=name_of)
+@pytest.mark.parametrize("job", [star.dim_customer, star.dim_employee, star.dim_product])
 def test_dimension_has_dense_keys_and_agrees_with_sql(spark, data_dir, job):
     dimension = job(spark, data_dir).toArrow()
     assert_dense(dimension.column(0).to_pylist())

@@ -18,18 +18,18 @@ def test_active_customers_are_within_five_percent(spark, data_dir):
         if day and buyer:
             for period in (day[:7], day[:4], "all"):
                 buyers[source, period].add(buyer)
-    estimates = {(s, period): n for s, period, n in rows_of(approx_active_customers(spark, data_dir))}
+    estimates = {row[:2]: row[2] for row in rows_of(approx_active_customers(spark, data_dir))}
     assert estimates.keys() == buyers.keys()
     assert all(abs(estimates[key] - len(ids)) <= 0.05 * len(ids) for key, ids in buyers.items())
 
 
 def test_amount_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
     amounts = defaultdict(list)
-    sales = "SELECT sourcesystemkey, calendar_year, totalamount FROM sales WHERE totalamount NOTNULL"
+    sales = "SELECT sourcesystemkey, calendar_year, totalamount AS a FROM sales WHERE a NOTNULL"
     for source, year, amount in ask(data_dir, sales):
         amounts[source, year].append(amount)
     found = rows_of(approx_amount_quantiles(spark, data_dir))
-    assert [row[:3] for row in found] == [(*key, percent) for key in amounts for percent in PERCENTS]
+    assert [row[:3] for row in found] == [(*key, p) for key in amounts for p in PERCENTS]
     for source, year, percent, count, amount in found:
         ordered = amounts[source, year]
         first, last = bisect_left(ordered, amount) + 1, bisect_right(ordered, amount)

@@ -150,7 +150,8 @@ def test_integer_sum_of_amounts_equals_the_decimal_sum(spark):
 
 
 def test_prefixed_ids(spark):
-    assert evaluate(spark, lambda v: ids.prefixed_id("CHN", v), [3, None], "long") == ["CHN_3", None]
+    plain = evaluate(spark, lambda v: ids.prefixed_id("CHN", v), [3, None], "long")
+    assert plain == ["CHN_3", None]
     whole = evaluate(spark, lambda v: ids.prefixed_id("CHN", v, True), [3.0, 1e7], "double")
     assert whole == ["CHN_3", "CHN_10000000"]
     stripped = evaluate(spark, lambda v: ids.unprefixed_id("NWD", v), ["NWD_a_b", "NWD_", "CHN_1"])
@@ -160,11 +161,8 @@ def test_prefixed_ids(spark):
 @pytest.mark.parametrize(
     ("actual", "declared", "cases"),
     [
-        (
-            "string",
-            "varchar(3)",
-            {"abc": "abc", "é😀é": "é😀é", "a     ": "a  ", "abcd": None, "abc\t": None, " abc": None},
-        ),
+        ("string", "varchar(3)", {"abc": "abc", "é😀é": "é😀é", "a     ": "a  "}),
+        ("string", "varchar(3)", {"abcd": None, "abc\t": None, " abc": None}),
         ("double", "int", {2.7: 3, 2.5: 2, 3e9: None, INF: None}),
         ("decimal(9,1)", "int", {Decimal("2.5"): 3}),
         ("bigint", "int", {2**31 - 1: 2**31 - 1, 2**31: None}),

@@ -141,7 +141,8 @@ def test_positions_and_running_totals_span_slices(spark, many_tasks, grouped_val
 
 
 def test_exact_quantiles_are_order_statistics(spark, many_tasks, grouped_values):
-    rows = spark.createDataFrame([*grouped_values, ("a", 0, None)], "team string, id long, value long")
+    with_a_null = [*grouped_values, ("a", 0, None)]
+    rows = spark.createDataFrame(with_a_null, "team string, id long, value long")
     fractions = {"low": Fraction(1, 1000), "third": Fraction(1, 3), "top": Fraction(1)}
     expected = []
     for team in (None, "a", "b"):

@@ -106,7 +106,7 @@ def test_sql_files_run_in_name_order_and_see_each_other(spark, warehouse, tmp_pa
     scripts = {
         "10_b.sql": "CREATE TABLE Steps AS SELECT id, 'a;b' AS note FROM numbers -- no semicolon",
         "2_a.sql": """INSERT INTO steps VALUES (9, '{x}');
-                      CREATE TEMPORARY VIEW evens AS SELECT * FROM steps WHERE id % 2 = 0; -- end""",
+                      CREATE TEMP VIEW evens AS SELECT * FROM steps WHERE id % 2 = 0; -- end""",
         "3_c.SQL": "DROP TABLE steps",
         "4_empty.sql": "-- nothing yet",
         "5_kinds.sql": """CREATE TABLE parted PARTITIONED BY (id) AS SELECT * FROM evens;
@@ -171,8 +171,9 @@ def test_a_second_run_infers_no_more_members(spark, warehouse, awkward_dir):
     added = dimension_upkeep.inferred_product_members(spark, awkward_dir, str(warehouse.root))
     register = warehouse.read(dimension_upkeep.PRODUCT_REGISTER)
     assert_dense([row.productkey for row in register.collect()])
-    early = warehouse.read(dimension_upkeep.EARLY_SALES).join(register, ["productkey", "product_id"])
-    assert early.count() == sum(row.fact_rows for row in added.collect()) > 0
+    early = warehouse.read(dimension_upkeep.EARLY_SALES)
+    keyed = early.join(register, ["productkey", "product_id"])
+    assert keyed.count() == sum(row.fact_rows for row in added.collect()) > 0
 
     again = dimension_upkeep.inferred_product_members(spark, awkward_dir, str(warehouse.root))
     assert again.isEmpty()

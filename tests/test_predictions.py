@@ -12,7 +12,15 @@ from starloom.predictions.recommendations import recommend, track_recommendation
 from starloom.predictions.risk import customer_churn_scores, late_shipment_scores
 from starloom.predictions.segments import customer_segments
 from starloom.reports.customers import customer_rfm
-from tests.support import ask, assert_same, duck, read_extracts, rows_of, statement_of, write_extracts
+from tests.support import (
+    ask,
+    assert_same,
+    duck,
+    read_extracts,
+    rows_of,
+    statement_of,
+    write_extracts,
+)
 
 PURCHASES = """
     SELECT DISTINCT substr(customer_id, 5)::BIGINT, substr(product_id, 5)::BIGINT, year(date) < 2024
@@ -57,7 +65,8 @@ def test_late_shipment_scores(spark, data_dir, medium_dir):
 
 
 def test_genres(spark, data_dir, medium_dir):
-    tracks = ask(data_dir, "SELECT trackid, g.genreid FROM music_track LEFT JOIN music_genre g USING (genreid)")
+    labels = "SELECT trackid, g.genreid FROM music_track LEFT JOIN music_genre g USING (genreid)"
+    tracks = ask(data_dir, labels)
     examples = {(track, genre) for track, genre in tracks if genre is not None and track % 5}
     predicted = rows_of(missing_genre_fill(spark, data_dir))
     assert [row[:2] for row in predicted] == [row for row in tracks if row not in examples]
@@ -68,7 +77,8 @@ def test_genres(spark, data_dir, medium_dir):
 
 def test_segments(spark, data_dir, medium_dir):
     result = customer_segments(spark, data_dir).toArrow()
-    assert_same(result.select(range(4)), duck(data_dir, statement_of(customer_rfm)).select(range(4)))
+    measures = duck(data_dir, statement_of(customer_rfm)).select(range(4))
+    assert_same(result.drop_columns("segment"), measures)
     table = np.array([row[1:] for row in rows_of(result)], dtype=float)
     points, segments = np.log1p(table[:, :3].clip(0)), table[:, 3].astype(int)
     assert set(segments) <= set(range(5))
@@ -146,10 +156,12 @@ def test_forecast_beats_last_years_mean(spark, large_dir):
 def other_future_dir(small_dir, tmp_path_factory):
     """The same past, but different invoices, shipping days and quantities from 2024 on."""
     tables = read_extracts(small_dir)
-    future = set(ask(small_dir, "SELECT sourcesystemkey, document_id FROM all_headers WHERE year(date) >= 2024"))
+    documents = "SELECT sourcesystemkey, document_id FROM all_headers WHERE year(date) >= 2024"
+    future = set(ask(small_dir, documents))
     invoices = tables["music_invoice"]
     tables["music_invoice"] = [row for row in invoices if ("CHN", row["invoiceid"]) not in future]
-    for name, change in (("orders", {"shippeddate": "2030-01-01"}), ("order_details", {"quantity": 9})):
+    changes = {"orders": {"shippeddate": "2030-01-01"}, "order_details": {"quantity": 9}}
+    for name, change in changes.items():
         for row in tables[f"goods_{name}"]:
             if ("NWD", row["orderid"]) in future:
                 row.update(change)
@@ -165,7 +177,7 @@ def other_future_dir(small_dir, tmp_path_factory):
         (track_recommendations, []),
     ],
 )
-def test_the_future_does_not_leak_into_predictions(spark, small_dir, other_future_dir, job, outcome):
+def test_the_future_never_reaches_a_model(spark, small_dir, other_future_dir, job, outcome):
     predictions = job(spark, small_dir).drop(*outcome).toArrow()
     assert_same(job(spark, other_future_dir).drop(*outcome), predictions, tolerance=1e-9)
 

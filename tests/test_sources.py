@@ -56,8 +56,8 @@ def test_user_tables_are_found_with_their_declared_types(spark, tmp_path):
 def test_shards_are_read_in_row_ranges_however_sparse_the_ids(spark, tmp_path, spacing):
     def shard(numbers):
         values = ", ".join(f"({n * spacing}, 0)" for n in numbers)
-        script = f"CREATE TABLE t (id INTEGER PRIMARY KEY, rowid INT); INSERT INTO t VALUES {values}"
-        return database_file(tmp_path / f"{numbers[0]}.db", script)
+        script = "CREATE TABLE t (id INTEGER PRIMARY KEY, rowid INT); INSERT INTO t VALUES "
+        return database_file(tmp_path / f"{numbers[0]}.db", script + values)
 
     rows = read_sqlite(spark, [shard(range(-50, 0)), shard(range(45))], "t", rows_per_split=10)
     assert rows.rdd.getNumPartitions() == 10
@@ -89,11 +89,12 @@ def database():
 
 
 def test_a_database_table_is_replaced_with_every_value_intact(spark, database):
-    moment = datetime(2021, 1, 2, 3, 4, 5, 678901)
+    moment, essay = datetime(2021, 1, 2, 3, 4, 5, 678901), " é😀" * 20_000
     schema = "id long, text string, total double, at timestamp_ntz"
-    kept = [(None, None, None, None), (-1, "", 0.1, moment), (2**62, " é😀" * 20_000, -1e300, None)]
+    kept = [(None, None, None, None), (-1, "", 0.1, moment), (2**62, essay, -1e300, None)]
     database.replace("stock", spark.range(9))
-    written = database.replace("stock", spark.createDataFrame([*kept, (0, " ", 1e999, None)], schema))
+    rows = spark.createDataFrame([*kept, (0, " ", float("inf"), None)], schema)
+    written = database.replace("stock", rows)
     stored = database.read(spark, "stock", split_by="id")
     assert written == 4
     assert set(rows_of(stored)) == {*kept, (0, " ", None, None)}

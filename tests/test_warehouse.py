@@ -73,6 +73,16 @@ def test_overlapping_jobs_merge_unless_they_change_the_same_table(spark, warehou
     assert warehouse.read("mine").count() == 3
 
 
+def test_only_folders_that_no_kept_release_uses_are_superseded(spark, warehouse):
+    assert warehouse.superseded_folders() == []
+    warehouse.replace("steady", spark.range(1))
+    warehouse.replace("moving", spark.range(1))
+    first = warehouse.release().tables["moving"].folders[0]
+    warehouse.replace("moving", spark.range(2))
+    assert warehouse.superseded_folders(releases_to_keep=2) == []
+    assert warehouse.superseded_folders() == [f"{warehouse.root}/data/{first}"]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3)).inputFiles()
