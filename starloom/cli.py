@@ -168,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(
                 "--source",
                 action="append",
+                type=_prefix_and_pattern,
                 required=True,
                 metavar="PREFIX=PATTERN",
                 help="such as cnk=extracts/music_*.parquet or nw=shards/*.sqlite; repeatable",
@@ -193,8 +194,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _prefix_and_pattern(text: str) -> tuple[str, str]:
+    prefix, _, pattern = text.partition("=")
+    if not prefix or not pattern:
+        raise argparse.ArgumentTypeError(f"expected PREFIX=PATTERN, got {text!r}")
+    return prefix, pattern
+
+
 def _sources(spark: SparkSession, options: argparse.Namespace) -> list[Source]:
-    return [open_source(spark, *source.split("=", 1)) for source in options.source]
+    return [open_source(spark, *source) for source in options.source]
 
 
 def _cleaning(options: argparse.Namespace) -> Cleaning:

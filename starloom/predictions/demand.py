@@ -52,7 +52,7 @@ def demand_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> Dat
             "group_id",
             "date",
             "coalesce(units, 0) AS actual_units",
-            "greatest(level, 0) * factor AS forecast_units",
+            "round(greatest(level, 0) * factor, 6) AS forecast_units",
         )
     )
 

@@ -14,7 +14,7 @@ FAVOURITE_GENRES = 3
 # Overall popularity weighs as much as this many purchases, plus the customer's actual number.
 PRIOR_PURCHASES = 5
 # Tracks are fetched from a chart in pages of this size.
-PAGE = 8
+PAGE = 4
 
 
 def track_recommendations(

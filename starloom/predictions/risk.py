@@ -105,4 +105,5 @@ def with_probability(rows: DataFrame, examples: DataFrame, features: Transformer
     # session has observed metrics.
     model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     scored = model.transform(features.transform(rows))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    probability = F.round(vector_to_array("probability")[1], 6)
+    return scored.select(*rows.columns, probability.alias("probability"))

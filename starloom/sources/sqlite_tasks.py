@@ -66,7 +66,10 @@ def _typed(table: str, column: pa.Field, values: tuple) -> pa.Array:
     """SQLite lets any value into any column, so each one is checked against the column's type."""
     problem = f"table {table!r}, column {column.name!r}: a value does not fit {column.type}"
     strays = set(map(type, values)) - ACCEPTED_VALUES[str(column.type)] - {type(None)}
-    if strays:
+    if strays and column.type == pa.string() and bytes not in strays:
+        # In a date column SQLite stores text such as '20210102' as a number.
+        values = [None if value is None else str(value) for value in values]
+    elif strays:
         raise ValueError(f"{problem} (found {strays.pop().__name__})")
     try:
         return pa.array(values, column.type)
@@ -114,18 +117,20 @@ def _rowid_ranges(database: sqlite3.Connection, table: str, size: int) -> list[s
     """WHERE clauses that cut a table into pieces of at most ``size`` rows."""
     taken = {name.lower() for name in _declared_columns(database, table)}
     rowid = next((alias for alias in ("rowid", "_rowid_", "oid") if alias not in taken), None)
-    (without_rowid,) = database.execute("SELECT wr FROM pragma_table_list(?)", [table]).fetchone()
-    if without_rowid or rowid is None:
+    if rowid is None:
         return [""]
 
     source = _quoted(table)
-    first, last, file_bytes = database.execute(
-        f"SELECT (SELECT min({rowid}) FROM {source}), (SELECT max({rowid}) FROM {source}),"
-        " page_count * page_size FROM pragma_page_count, pragma_page_size"
-    ).fetchone()
+    try:
+        (first,) = database.execute(f"SELECT min({rowid}) FROM {source}").fetchone()
+    except sqlite3.OperationalError:
+        first = None  # The table was created WITHOUT ROWID.
     if first is None:
         return [""]
-    if last - first < file_bytes:
+
+    (last,) = database.execute(f"SELECT max({rowid}) FROM {source}").fetchone()
+    file_size = "SELECT page_count * page_size FROM pragma_page_count, pragma_page_size"
+    if last - first < database.execute(file_size).fetchone()[0]:
         starts = list(range(first, last + 1, size))
     else:
         # Equal steps over sparse 64-bit ids would be nearly all empty, so count rows instead.

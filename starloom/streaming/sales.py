@@ -39,7 +39,8 @@ def append_music_facts(
     next_key = f"next_key/{MUSIC_FACT}"
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        sales = keyed_sales(views.as_lines(batch, MUSIC), invoices, MUSIC, dimensions.product)
+        new = views.as_lines(batch, MUSIC)
+        sales = keyed_sales(new, near(invoices, new, "document_id"), MUSIC, dimensions.product)
         members = (lookup.key for lookup in dimensions.lookups())
         facts = sales.select("invoicelineid", "datekey", *members, "salesquantity", "totalamount")
         start = draft.progress.get(next_key, 1)
@@ -95,8 +96,9 @@ def maintain_daily_revenue(
     orders = views.headers(tables, GOODS).select("document_id", date_key("date").alias("datekey"))
 
     def add(draft: Draft, batch: DataFrame) -> None:
-        sales = join_header(views.as_lines(batch, GOODS), orders, "document_id")
-        sales = enrich(sales, tables[GOODS.products], "productid", {"categorykey": "categoryid"})
+        new = views.as_lines(batch, GOODS)
+        classed = enrich(new, tables[GOODS.products], "productid", {"categorykey": "categoryid"})
+        sales = join_header(classed, near(orders, new, "document_id"), "document_id")
         priced = sales.withColumn("price_ticks", to_ticks("unitprice"))
         totals = priced.groupBy(grain).agg(*views.sale_measures())
         if DAILY_REVENUE in draft.tables:

@@ -90,10 +90,16 @@ def test_a_failed_refresh_keeps_the_old_star_and_the_next_one_works(spark, wareh
 
 def test_a_table_with_a_repeated_key_is_not_published(spark, warehouse):
     with pytest.raises(PrimaryKeyError):
-        star.publish_checked(warehouse, SPEC, spark.createDataFrame([(1,), (1,)], "id int"))
+        star.refresh_dimension(warehouse, SPEC, spark.createDataFrame([(1,), (1,)], "id int"))
     assert not warehouse.release().tables
 
 
+def test_a_dimension_is_not_renumbered_under_a_stored_fact(spark, warehouse, awkward_dir):
+    warehouse.replace("factsales", spark.range(1))
+    with pytest.raises(star.RefreshError, match="refresh the whole star"):
+        star.dim_customer(spark, awkward_dir, str(warehouse.root))
+
+
 def sql_folder(folder, scripts):
     for name, text in scripts.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

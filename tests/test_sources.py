@@ -29,7 +29,7 @@ def test_user_tables_are_found_with_their_declared_types(spark, tmp_path):
                                       Qty INT, Name NVARCHAR(9), Due DATETIME, Photo BLOB, Loose);
         INSERT INTO "Order Details" VALUES
             (1, 14, NULL, 'é😀', '2021-01-02', x'00ff', NULL),
-            (2, 0.1, 9007199254740993, '', NULL, NULL, 7);
+            (2, 0.1, 9007199254740993, '', '20210102', NULL, 7);
         CREATE TABLE Empty (note TEXT);
         CREATE TABLE sqlitefans (code TEXT PRIMARY KEY) WITHOUT ROWID;
         INSERT INTO sqlitefans VALUES ('a');
@@ -45,7 +45,7 @@ def test_user_tables_are_found_with_their_declared_types(spark, tmp_path):
     assert [kind for _, kind in details.dtypes] == kinds
     assert rows_of(details) == [
         (1, 14.0, None, "é😀", "2021-01-02", b"\x00\xff", None),
-        (2, 0.1, 9007199254740993, "", None, None, 7),
+        (2, 0.1, 9007199254740993, "", "20210102", None, 7),
     ]
     assert source.read("Empty").dtypes == [("note", "string")] and source.read("Empty").isEmpty()
     assert rows_of(source.read("sqlitefans")) == [("a",)]
