@@ -27,7 +27,12 @@ def to_ticks(column: str) -> Column:
 
 def to_price(column: str) -> Column:
     """A double as ``decimal(18,4)``, rounded as `to_ticks` describes."""
-    return F.expr(f"CAST({_ticks_sql(column)} * 0.0001 AS {PRICE})")
+    return F.expr(price_sql(column))
+
+
+def price_sql(column: str) -> str:
+    """`to_price` as text, for use inside a SQL query."""
+    return f"CAST({_ticks_sql(column)} * 0.0001 AS {PRICE})"
 
 
 def _ticks_sql(column: str) -> str:

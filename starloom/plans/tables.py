@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from string import Formatter
+from string import Formatter, Template
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.money import PRICE, to_price
+from starloom.functions.money import PRICE, price_sql
 from starloom.model import views
 from starloom.model.calendar import dim_date
-from starloom.model.dimensions import customer_members
 from starloom.model.shops import GOODS, MUSIC, SHOPS, SOURCE, Shop, ShopTables
 from starloom.operators.schemas import (
     TableSpec,
     conform,
     enforce_schema,
     fitted_columns,
-    union_all,
     violations,
 )
 from starloom.session import map_concurrently
@@ -49,20 +47,20 @@ SHIP_TO = TableSpec(
     },
 )
 
-SALES_WIDE_QUERY = """
-    WITH documents AS (
-        SELECT document_id, header.sourcesystemkey, calendar.date, customer.customer_id, country
-        FROM {headers} AS header
-        LEFT JOIN {calendar} AS calendar ON calendar.date = header.date
-        LEFT JOIN {customers} AS customer ON customer.customer_id = header.customer_id
-    )
-    SELECT sourcesystemkey, date, customer_id, country, product_id, product_group,
+# One shop's half of the wide sales table.
+WIDE_SALES = Template("""
+    SELECT '$code' AS sourcesystemkey, date, customer_id, country, product_id, product_group,
            CAST(quantity AS INT) AS salesquantity,
-           salesquantity * unitprice AS totalamount
-    FROM {lines}
-    LEFT JOIN {products} USING (productid, sourcesystemkey)
-    JOIN documents USING (document_id, sourcesystemkey)
-"""
+           salesquantity * $price AS totalamount
+    FROM {${code}_lines}
+    LEFT JOIN {${code}_products} USING (productid)
+    JOIN (
+        SELECT document_id, calendar.date, customer_id, country
+        FROM {${code}_headers} AS header
+        LEFT JOIN {${code}_customers} USING (customerid)
+        LEFT JOIN {calendar} AS calendar ON calendar.date = header.date
+    ) USING (document_id)
+""")
 
 
 def create_table_as(warehouse: Warehouse, name: str, query: str, **frames: DataFrame) -> int:
@@ -115,17 +113,16 @@ def quarantine_verdicts(release: Release, spec: TableSpec) -> DataFrame:
 def sales_wide(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recreate the one wide table of sales for dashboard tools that cannot join."""
     tables, warehouse = ShopTables.open(spark, data_dir), Warehouse.at(spark, target)
-    columns = ["document_id", "productid", "quantity", to_price("unitprice").alias("unitprice")]
-    create_table_as(
-        warehouse,
-        "sales_wide",
-        SALES_WIDE_QUERY,
-        lines=views.both_shops(lambda shop: views.lines(tables, shop).select(columns)),
-        headers=union_all(_documents(tables, shop) for shop in SHOPS),
-        calendar=dim_date(spark),
-        customers=customer_members(tables),
-        products=views.both_shops(lambda shop: views.grouped_products(tables, shop)),
-    )
+    roles = {
+        "lines": views.lines,
+        "headers": views.headers,
+        "customers": views.customers,
+        "products": views.grouped_products,
+    }
+    inputs = {f"{s.code}_{role}": view(tables, s) for s in SHOPS for role, view in roles.items()}
+    price = price_sql("unitprice")
+    query = "UNION ALL".join(WIDE_SALES.substitute(code=shop.code, price=price) for shop in SHOPS)
+    create_table_as(warehouse, "sales_wide", query, calendar=dim_date(spark), **inputs)
     return warehouse.read("sales_wide")
 
 
