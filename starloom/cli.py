@@ -9,7 +9,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.dates import DAY_LAYOUTS
 from starloom.identity import golden, matching
@@ -137,7 +137,7 @@ def export_command(spark: SparkSession, options: argparse.Namespace) -> None:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     database = JdbcDatabase(options.url, properties)
     release = Warehouse(spark, options.warehouse).release()
-    _print_counts({name: database.replace(name, release.read(name)) for name in options.tables})
+    _print_counts(database.replace_all({name: release.read(name) for name in options.tables}))
 
 
 def job_command(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -149,10 +149,13 @@ def job_command(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.name} stores no table of its own; use --output")
     else:
         result = job(spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    _deliver(result, options.output)
+
+
+def sql_command(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the tables of the newest release."""
+    session = Warehouse(spark, options.warehouse).release().sql_session()
+    _deliver(session.sql(options.query), options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -190,7 +193,10 @@ def _parser() -> argparse.ArgumentParser:
     job = add(job_command)
     job.add_argument("name", choices=JOBS, metavar="NAME", help=", ".join(JOBS))
     job.add_argument("--data", required=True, help="folder of extracts, or a warehouse root")
-    job.add_argument("--output", help="new Parquet folder for the result; otherwise it is shown")
+    sql = add(sql_command)
+    sql.add_argument("query")
+    for command in (job, sql):
+        command.add_argument("--output", help="new Parquet folder; without it, some rows are shown")
     return parser
 
 
@@ -209,6 +215,13 @@ def _cleaning(options: argparse.Namespace) -> Cleaning:
     return Cleaning(options.date_tokens, options.date_layouts)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _print_counts(counts: Mapping[str, int]) -> None:
     for table, rows in counts.items():
         print(f"{table}\t{rows}")

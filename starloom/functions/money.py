@@ -55,12 +55,15 @@ def line_amount(quantity: ColumnOrName, price: ColumnOrName) -> Column:
 def sum_line_amounts(quantity: str, price_ticks: str) -> Column:
     """Aggregate: the exact sum of quantity times price, skipping nulls; 0 if nothing is left.
 
-    Whole units and leftover ticks are summed apart, which gives a group room for 9 * 10^18 in
-    money and 9 * 10^14 in quantity. Beyond that the job fails with an overflow.
+    A price's millions, its other whole units and its leftover ticks are summed apart. That leaves
+    room for any line that fits the fact, and for 9 * 10^14 units at everyday prices in one group.
+    Beyond that the job fails with an overflow.
     """
-    units = f"sum({quantity} * ({price_ticks} div 10000))"
+    millions = f"sum({quantity} * ({price_ticks} div 10000000000))"
+    units = f"sum({quantity} * ({price_ticks} div 10000 % 1000000))"
     leftover = f"sum({quantity} * ({price_ticks} % 10000))"
-    return F.expr(f"CAST(coalesce({units} + {leftover} * 0.0001, 0) AS {TOTAL})")
+    total = f"{millions} * 1000000BD + {units} + {leftover} * 0.0001"
+    return F.expr(f"CAST(coalesce({total}, 0) AS {TOTAL})")
 
 
 def sum_money(amount: ColumnOrName) -> Column:

@@ -13,9 +13,13 @@ def tidy_name(name: str) -> str:
     return name.lower().replace(" ", "_")
 
 
+def quoted(name: str) -> str:
+    """A name as a Spark SQL identifier, even if it holds dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def as_column(value: ColumnOrName) -> Column:

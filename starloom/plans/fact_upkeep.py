@@ -84,37 +84,55 @@ def fact_incremental_load(
     return batch_summary(warehouse.read(FACT_BY_ENTRY))
 
 
-def fact_period_backfill(
-    spark: SparkSession, data_dir: str, target: str | None = None, year: int = 2023
-) -> DataFrame:
-    """Restate one year of a stored fact with re-sent source rows counted once.
+def store_by_year(warehouse: Warehouse, tables: ShopTables) -> int:
+    """Store all sales as load 1, partitioned by year; undated ones go under a null year."""
+    rows = _yearly_load(1, lambda shop: views.sales(tables, shop))
+    return warehouse.replace(FACT_BY_YEAR, rows, partition_by="year")
 
-    The first run stores all sales by year as load 1. The restated year is load 2; no other year
-    is read or rewritten for it. Returns the stored rows and amount per source, year and load.
-    """
-    tables, warehouse = ShopTables.open(spark, data_dir), Warehouse.at(spark, target)
 
-    def load(number: int, sales: Callable[[Shop], DataFrame]) -> DataFrame:
-        marks = F.lit(number).alias("load_number"), F.year("date").alias("year")
-        return views.both_shops(lambda shop: _fact_columns(shop, sales(shop), *marks))
+def restate_year(
+    warehouse: Warehouse, tables: ShopTables, year: int, load_number: int, drop_repeats: bool
+) -> int:
+    """Replace one year of the stored fact from these tables, leaving the other years' files alone.
 
-    def corrected_sales(shop: Shop) -> DataFrame:
-        # Repeated lines are removed after the join, where only the year's lines are left.
+    With ``drop_repeats``, header or line rows that are equal in every column count once.
+    """
+
+    def sales(shop: Shop) -> DataFrame:
         in_year = views.headers(tables, shop).where(F.year("date") == year)
-        headers = in_year.select("document_id", "date", "customerid").distinct()
-        return distinct_after_join(join_header(views.lines(tables, shop), headers, "document_id"))
+        headers = in_year.select("document_id", "date", "customerid")
+        lines = views.lines(tables, shop)
+        if not drop_repeats:
+            return join_header(lines, headers, "document_id")
+        # Repeated lines are removed after the join, where only the year's lines are left.
+        return distinct_after_join(join_header(lines, headers.distinct(), "document_id"))
 
-    if FACT_BY_YEAR not in warehouse.release().tables:
-        everything = load(1, lambda shop: views.sales(tables, shop))
-        warehouse.replace(FACT_BY_YEAR, everything, partition_by="year")
     with warehouse.draft() as draft:
-        draft.replace_partition(FACT_BY_YEAR, year, load(2, corrected_sales))
+        return draft.replace_partition(FACT_BY_YEAR, year, _yearly_load(load_number, sales))
 
+
+def fact_period_backfill(
+    spark: SparkSession, data_dir: str, target: str | None = None, year: int = 2023
+) -> DataFrame:
+    """Restate one year of a stored fact as load 2, with re-sent source rows counted once.
+
+    The first run stores the whole fact first. Returns its rows and amount per source, year and
+    load.
+    """
+    tables, warehouse = ShopTables.open(spark, data_dir), Warehouse.at(spark, target)
+    if FACT_BY_YEAR not in warehouse.release().tables:
+        store_by_year(warehouse, tables)
+    restate_year(warehouse, tables, year, load_number=2, drop_repeats=True)
     return warehouse.read(FACT_BY_YEAR).groupBy(SOURCE, "year", "load_number").agg(
         F.count("*").alias("fact_rows"), sum_money("totalamount").alias("amount")
     )
 
 
+def _yearly_load(number: int, sales: Callable[[Shop], DataFrame]) -> DataFrame:
+    marks = F.lit(number).alias("load_number"), F.year("date").alias("year")
+    return views.both_shops(lambda shop: _fact_columns(shop, sales(shop), *marks))
+
+
 def _fact_columns(shop: Shop, sales: DataFrame, *extra: ColumnOrName) -> DataFrame:
     """Fact rows with natural ids, which unlike surrogate keys stay valid across refreshes."""
     return sales.withColumn("unitprice", to_price("unitprice")).select(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.errors import ParseException
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model.shops import SHOPS, extract_source
 from starloom.operators.cleaning import Cleaning
 from starloom.plans.ingest import ingest
-from starloom.session import child_session
 from starloom.sources.paths import FreshFolder, StoragePath
 from starloom.sources.systems import Source
 from starloom.sources.warehouse import Draft, Warehouse
@@ -46,21 +46,27 @@ def apply_sql_transforms(warehouse: Warehouse, sql_folder: str, inputs: Iterable
     """
     folder = StoragePath(warehouse.spark, sql_folder)
     scripts = [name for name in folder.names(files_only=True) if name.endswith(".sql")]
-    session = child_session(warehouse.spark, {"spark.sql.scripting.enabled": "true"})
     with warehouse.draft() as draft:
-        for name in inputs:
-            draft.read(name, session).select("*").createTempView(f"`{name.replace('`', '``')}`")
-        location = draft.new_folder("transforms")
-        database = location.name.replace("-", "_")
-        session.sql(f"CREATE DATABASE {database} LOCATION :path", {"path": str(location)})
+        session, location = draft.sql_session(inputs), draft.new_folder("transforms")
+        with _own_database(session, location):
+            for script in scripts:
+                log.info("running %s", script)
+                try:
+                    _run_statements(session, (folder / script).read_text())
+                except Exception as error:
+                    raise TransformError(f"{script} failed: {error}") from error
+            return _take_over_tables(session, location, draft)
+
+
+@contextmanager
+def _own_database(session: SparkSession, location: FreshFolder) -> Iterator[None]:
+    database = location.name.replace("-", "_")
+    session.sql(f"CREATE DATABASE {database} LOCATION :path", {"path": str(location)})
+    try:
         session.catalog.setCurrentDatabase(database)
-        for script in scripts:
-            log.info("running %s", script)
-            try:
-                _run_statements(session, (folder / script).read_text())
-            except Exception as error:
-                raise TransformError(f"{script} failed: {error}") from error
-        return _take_over_tables(session, location, draft)
+        yield
+    finally:
+        session.sql(f"DROP DATABASE {database} CASCADE")
 
 
 def _run_statements(session: SparkSession, text: str) -> None:
@@ -72,17 +78,23 @@ def _run_statements(session: SparkSession, text: str) -> None:
 
 
 def _take_over_tables(session: SparkSession, location: FreshFolder, draft: Draft) -> list[str]:
-    """Add the current database's tables to the draft, in place if they are its Parquet files."""
+    """Add the current database's tables to the draft; its Parquet tables are not rewritten."""
     created = [row.tableName for row in session.sql("SHOW TABLES").collect() if not row.isTemporary]
+    movable = {name: session.table(name).schema for name in created if _is_parquet(session, name)}
+    # Views are copied first, while the tables they read are still in place.
     for name in created:
-        details = json.loads(session.sql(f"DESCRIBE EXTENDED `{name}` AS JSON").first()[0])
-        if details["type"] == "MANAGED" and details.get("provider", "").lower() == "parquet":
-            draft.adopt(name, session.table(name).schema, f"{location.name}/{name}")
-        else:
+        if name not in movable:
             draft.replace(name, session.table(name))
+    for name, schema in movable.items():
+        draft.adopt(name, schema, location)
     return created
 
 
+def _is_parquet(session: SparkSession, table: str) -> bool:
+    details = json.loads(session.sql(f"DESCRIBE EXTENDED `{table}` AS JSON").first()[0])
+    return details["type"] == "MANAGED" and details.get("provider", "").lower() == "parquet"
+
+
 def load_then_sql_transforms(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

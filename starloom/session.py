@@ -35,15 +35,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def child_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the same SQL settings but its own views, current database and overrides."""
+def child_session(spark: SparkSession) -> SparkSession:
+    """A session with the same SQL settings but its own views and current database."""
     child = spark.newSession()
     inherited = child.conf.getAll
     for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value and child.conf.isModifiable(key):
             child.conf.set(key, value)
-    for key, value in (settings or {}).items():
-        child.conf.set(key, value)
     return child
 
 

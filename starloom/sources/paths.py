@@ -71,6 +71,11 @@ class FreshFolder(StoragePath):
         self.name = f"{readable}-{uuid.uuid4().hex}"
         super().__init__(parent._spark, f"{parent}/{self.name}")
 
+    def move_out(self, name: str, target: StoragePath) -> None:
+        """Move an entry of this folder to a path that does not exist yet."""
+        if not self._file_system.rename((self / name)._path, target._path):
+            raise OSError(f"could not move {self / name} to {target}")
+
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.names import quoted
+from starloom.session import child_session
 from starloom.sources.paths import FreshFolder, StoragePath
 from starloom.sources.scratch import scratch_folder
 
@@ -72,6 +74,14 @@ class Release:
         restated = (reader.parquet(str(data / folder)) for folder in table.restated.values())
         return reduce(DataFrame.unionByName, restated, untouched)
 
+    def sql_session(self, names: Iterable[str] | None = None) -> SparkSession:
+        """A session of its own in which the named tables, by default all, are read-only views."""
+        session = child_session(self.warehouse.spark)
+        for name in self.tables if names is None else names:
+            # Spark would let INSERT write through a view of bare files, but not a projection.
+            self.read(name, session).select("*").createTempView(quoted(name))
+        return session
+
     def last_appended(self, name: str) -> DataFrame:
         """The rows that the most recent write added to a table."""
         table = self._table(name)
@@ -118,9 +128,11 @@ class Draft(Release):
         self.tables[name] = replace(table, restated={**table.restated, str(value): folder})
         return count
 
-    def adopt(self, name: str, schema: StructType, folder: str) -> None:
-        """Make a table of Parquet files that were written inside one of `new_folder`'s folders."""
-        self.tables[name] = StoredTable(schema.jsonValue(), [folder])
+    def adopt(self, name: str, schema: StructType, parent: FreshFolder) -> None:
+        """Make a table of the Parquet files in ``parent/name``, by moving them."""
+        folder = self.new_folder(name)
+        parent.move_out(name, folder)
+        self.tables[name] = StoredTable(schema.jsonValue(), [folder.name])
 
     def drop(self, name: str) -> None:
         """Leave a table out of the release, if it exists. Earlier releases keep their files."""
@@ -205,7 +217,7 @@ class Warehouse:
         """
         newest, data = self._newest_number(), self.root / "data"
         in_use = {
-            folder.partition("/")[0]
+            folder
             for number in range(max(newest - releases_to_keep, 0) + 1, newest + 1)
             for table in self.release(number).tables.values()
             for folder in (*table.folders, *table.restated.values())

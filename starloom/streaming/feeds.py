@@ -45,7 +45,9 @@ def publish_batches(
     and skipped. The query works off what has arrived and ends, or with ``every``, an interval such
     as ``"1 minute"``, keeps running. Either way a restart resumes where it stopped.
     """
-    bookmark = f"stream/{table}"
+    bookmark, checkpoint = f"stream/{table}", warehouse.root / "streams" / table
+    if bookmark in warehouse.release().progress and not checkpoint.exists():
+        raise FileNotFoundError(f"{checkpoint} is gone, so it is unknown which files {table} has")
 
     def publish(batch: DataFrame, number: int) -> None:
         with warehouse.draft() as draft:
@@ -60,7 +62,7 @@ def publish_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(publish)
-        .option("checkpointLocation", str(warehouse.root / "streams" / table))
+        .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
         .start()
     )

@@ -59,18 +59,21 @@ def pair_orders_with_lines(
     Matched rows are held as well as unmatched ones, since a repeat of their partner pairs again.
     """
 
-    def pairs(with_lines: DataFrame, with_orders: DataFrame) -> DataFrame:
-        details = with_lines.where("NOT is_order").drop("customerid", "datekey")
-        headers = with_orders.where("is_order").select("orderid", "customerid", "datekey")
-        return join_header(details, headers, "orderid")
+    def split(held: DataFrame) -> tuple[DataFrame, DataFrame]:
+        order_rows = held.where("is_order").select("orderid", "customerid", "datekey")
+        return order_rows, held.where("NOT is_order").drop("customerid", "datekey")
 
     def append_pairs(draft: Draft, batch: DataFrame) -> None:
         earlier = draft.read(HELD_FOR_PAIRING) if HELD_FOR_PAIRING in draft.tables else None
         draft.append(HELD_FOR_PAIRING, batch)
-        new = draft.last_appended(HELD_FOR_PAIRING)
-        found = pairs(new, near(draft.read(HELD_FOR_PAIRING), new.where("NOT is_order"), "orderid"))
+        new_orders, new_lines = split(draft.last_appended(HELD_FOR_PAIRING))
+        all_orders, _ = split(draft.read(HELD_FOR_PAIRING))
+
+        # A pair is new if its line is new, or else if its order is.
+        found = new_lines.join(near(all_orders, new_lines, "orderid"), "orderid")
         if earlier is not None:
-            found = found.union(pairs(near(earlier, new.where("is_order"), "orderid"), new))
+            _, old_lines = split(earlier)
+            found = found.union(near(old_lines, new_orders, "orderid").join(new_orders, "orderid"))
         amount = line_amount("quantity", to_price("unitprice")).alias("totalamount")
         columns = ["orderid", "productid", "customerid", "datekey", "quantity", amount]
         draft.append(PAIRED_ORDER_LINES, found.select(columns))

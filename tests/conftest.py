@@ -10,6 +10,9 @@ from starloom.sources.warehouse import Warehouse
 from tests.awkward_extracts import AWKWARD_ROWS
 from tests.support import write_extracts
 
+# Thousands of tiny jobs never repay the optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={home}",
         "spark.sql.warehouse.dir": str(home / "catalog"),
         "spark.stage.maxConsecutiveAttempts": "100",
         # A zone with daylight saving, so that any dependence on it shows.

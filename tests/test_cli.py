@@ -43,6 +43,10 @@ def test_run_report_and_export(spark, warehouse, awkward_dir, goods_database, tm
     expected = duck(awkward_dir, statement_of(revenue_by_quarter))
     assert_same(pq.read_table(tmp_path / "out"), expected)
 
+    query = "SELECT max(description) FROM factsales JOIN dimsource_system USING (sourcesystemkey)"
+    main(["sql", "--warehouse", root, query])
+    assert "Physical Goods Store" in capsys.readouterr().out
+
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     main(["export", "--warehouse", root, "--url", url, "--tables", "factsales", "dimproduct"])
     for table in ("factsales", "dimproduct"):

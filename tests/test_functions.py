@@ -141,6 +141,7 @@ def test_oversized_price_fails(spark, price):
 def test_integer_sum_of_amounts_equals_the_decimal_sum(spark):
     draw = random.Random(2)
     lines = [(draw.randint(-50, 900), price) for price in hard_prices()]
+    lines.append((2**31 - 1, 99_999_999_999_999.9))
     rows = spark.createDataFrame([*lines, (None, 1.0), (1, None)], "quantity long, price double")
     rows = rows.withColumn("ticks", money.to_ticks("price"))
     total = money.sum_line_amounts("quantity", "ticks")

@@ -129,6 +129,7 @@ def test_sql_files_run_in_name_order_and_see_each_other(spark, warehouse, tmp_pa
     assert rows_of(warehouse.read("other")) == [(0, "a;b"), (2, "a;b")]
     assert rows_of(warehouse.read("total")) == [(12,)]
     assert spark.catalog.currentDatabase() == "default" and not spark.catalog.tableExists("evens")
+    assert not spark.catalog.listDatabases("transforms*")
 
 
 @pytest.mark.parametrize(

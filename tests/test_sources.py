@@ -102,8 +102,9 @@ def test_a_database_table_is_replaced_with_every_value_intact(spark, database):
 
 def test_a_failed_database_load_leaves_the_old_table_and_no_other(spark, database):
     database.replace("stock", spark.range(2))
+    broken = spark.range(5).selectExpr("string(raise_error('no good')) AS value")
     with pytest.raises(PySparkException, match="no good"):
-        database.replace("stock", spark.range(5).selectExpr("string(raise_error('no good')) AS v"))
+        database.replace_all({"stock": spark.range(7), "prices": broken})
     assert rows_of(database.read(spark, "stock")) == [(0,), (1,)]
     assert database.read(spark, "sys.systables").where("tabletype = 'T'").count() == 1
 

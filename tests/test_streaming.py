@@ -104,3 +104,10 @@ def test_late_and_repeated_orders_leave_the_latest_in_place(warehouse, replay, a
 
     latest = replay(sales.CUSTOMER_LATEST, start, ORDERS, max_bytes=1)
     assert_same(latest, expected(awkward_dir, "customer_latest"))
+
+
+def test_a_stream_whose_checkpoint_is_gone_refuses_to_start(warehouse, tmp_path):
+    with warehouse.draft() as draft:
+        draft.progress["stream/raw"] = 3
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        landing.land_stream(warehouse, "raw", Inbox(str(tmp_path)), "id bigint")

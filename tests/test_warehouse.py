@@ -91,6 +91,7 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 def test_child_sessions_inherit_settings_without_leaking_their_own(spark, configure):
     configure({"spark.sql.shuffle.partitions": "5"})
-    child = child_session(spark, {"spark.sql.caseSensitive": "true"})
+    child = child_session(spark)
+    child.conf.set("spark.sql.caseSensitive", "true")
     assert child.conf.get("spark.sql.shuffle.partitions") == "5"
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
