@@ -29,6 +29,7 @@ from starloom.sources.locations import open_source
 from starloom.sources.systems import Source
 from starloom.sources.warehouse import Warehouse
 
+# What the job command can run, by function name.
 JOBS = {
     job.__name__: job
     for job in (

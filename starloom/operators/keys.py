@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import INTEGER_TYPES
+from starloom.functions.literals import literal_array
 from starloom.functions.names import ColumnOrName
 from starloom.operators.schemas import union_all
 from starloom.operators.slices import SLOT, slice_number, store_sections, store_slices
@@ -76,7 +76,7 @@ def _number(parts: Iterable[tuple[DataFrame, list[Row]]], name: str, start: int)
         for piece in pieces:
             shifts[piece.slice] = start - piece.first_slot
             start += piece.size
-        shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[slice_number()]
+        shift = literal_array(shifts, "bigint")[slice_number()]
         numbered.append(stored.select((shift + F.col(SLOT)).alias(name), "*").drop(SLOT))
     return numbered
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import folded
@@ -67,7 +67,7 @@ def _clues(tracks: DataFrame, keep: str) -> DataFrame:
         "word": F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0),
     }
 
-    def clues_of(kind: str):
+    def clues_of(kind: str) -> Column:
         smoothing = F.lit(CLUE_SMOOTHING[kind]).alias("smoothing")
         return F.transform(
             F.array_distinct(F.array_compact(F.coalesce(values[kind], F.array()))),

@@ -51,9 +51,12 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_ids(rows: DataFrame, column: str, target: DataFrame, key: str) -> DataFrame:
-    """Each non-null value of ``column`` that ``target`` lacks, as text, with its ``row_count``."""
+    """Each non-null value of ``column`` that ``target`` lacks, as text, with its ``row_count``.
+
+    Both sides shrink to one row per id before they meet, so no id is a hot key.
+    """
     used = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("id")).count()
-    missing = used.join(target.select(F.col(key).alias("id")), "id", "left_anti")
+    missing = used.join(target.select(F.col(key).alias("id")).distinct(), "id", "left_anti")
     return missing.selectExpr("string(id) AS missing_id", "count AS row_count")
 
 
@@ -62,10 +65,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ShopTables.open(spark, data_dir)
 
     def orphans(table: str, column: str, target: str, key: str) -> DataFrame:
-        known = tables[target].select(key)
-        if target in ("music_invoice", "goods_orders"):
-            known = known.distinct()
-        found = missing_ids(tables[table], column, known, key)
+        found = missing_ids(tables[table], column, tables[target], key)
         return found.selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", "*")
 
     return union_all(orphans(*foreign_key) for foreign_key in FOREIGN_KEYS)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import FLOATING_TYPES, INTEGER_TYPES
+from starloom.functions.literals import literal_array
 from starloom.model.shops import EXTRACT_SCHEMAS, ShopTables, raw_table_name
 from starloom.operators.schemas import union_all
 from starloom.sources.warehouse import Release
@@ -102,7 +103,7 @@ def _by_position(rows: DataFrame) -> DataFrame:
 
 
 def _pick(texts: Iterable[str], index: str) -> Column:
-    return F.get(F.lit(list(texts)), index)
+    return F.get(literal_array(texts, "string"), index)
 
 
 def _describe(name: str, rows: DataFrame) -> DataFrame:

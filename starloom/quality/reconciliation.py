@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.aggregates import sum_or_zero
@@ -25,6 +25,9 @@ def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = ShopTables.open(spark, data_dir)
 
+    def total(name: str, share_of_document: str) -> Column:
+        return sum_or_zero(F.expr(share_of_document)).alias(name)
+
     def reconcile(shop: Shop) -> DataFrame:
         dimensions = Dimensions.unkeyed(tables, shop)
         lines = dimensions.product.add_key(shop, views.lines(tables, shop), "productid")
@@ -41,10 +44,6 @@ def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         paired = per_document.withColumnRenamed("fact_rows", "line_count").join(
             views.without_copies(headers, "document_id"), "document_id", "left"
         )
-
-        def total(name: str, per_document: str):
-            return sum_or_zero(F.expr(per_document)).alias(name)
-
         return paired.agg(
             total("input_lines", "line_count"),
             total("dropped_lines", "if(copies IS NULL, line_count, 0)"),

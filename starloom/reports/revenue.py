@@ -24,6 +24,7 @@ def revenue_by_source(spark: SparkSession, data_dir: str, target: str | None = N
         F.count("*").alias("documents"), *views.summed_measures()
     )
     shops = warehouse.read(DIM_SOURCE_SYSTEM.name).join(totals, SOURCE, "left").fillna(0)
+    # There is one row per shop here.
     with_overall = shops.selectExpr("collect_list(struct(*)) AS shops", "sum(amount) AS overall")
     return with_overall.selectExpr("inline(shops)", "overall").select(
         *shops.columns,

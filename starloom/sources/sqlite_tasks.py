@@ -11,6 +11,8 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 
+Batches = Iterator[pa.RecordBatch]
+
 BATCH_BYTES = 8 << 20
 FIRST_BATCH_ROWS = 256
 MAX_BATCH_ROWS = 20_000
@@ -32,7 +34,7 @@ DECLARED_TYPES = {
 ACCEPTED_VALUES = {"int64": {int}, "double": {int, float}, "string": {str}, "binary": {bytes}}
 
 
-def describe_files(files: Iterator[pa.RecordBatch], rows_per_split: int):
+def describe_files(files: Batches, rows_per_split: int) -> Batches:
     """Yield one JSON description per user table of each file: its columns and rowid ranges."""
     for path in (path for batch in files for path in batch["path"].to_pylist()):
         with closing(_connect(path)) as database:
@@ -48,7 +50,7 @@ def describe_files(files: Iterator[pa.RecordBatch], rows_per_split: int):
                 yield pa.record_batch({"description": [json.dumps(description)]})
 
 
-def read_splits(splits: Iterator[pa.RecordBatch], table: str, schema: pa.Schema):
+def read_splits(splits: Batches, table: str, schema: pa.Schema) -> Batches:
     """Yield the rows of each (path, condition) split in batches of roughly ``BATCH_BYTES``."""
     select = f"SELECT {', '.join(map(_quoted, schema.names))} FROM {_quoted(table)}"
     for split in (split for batch in splits for split in batch.to_pylist()):
@@ -85,7 +87,7 @@ def _connect(path: str) -> sqlite3.Connection:
     """Open a mounted file read-only; fetch a file on remote storage into memory."""
     if mounted := _mounted_path(path):
         return sqlite3.connect(f"file:{quote(mounted)}?mode=ro", uri=True)
-    file_system, inner_path = fs.FileSystem.from_uri(path)
+    file_system, inner_path = fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
     database = sqlite3.connect(":memory:")
     with file_system.open_input_stream(inner_path) as stream:
         database.deserialize(stream.read())

@@ -148,7 +148,9 @@ class Draft(Release):
         for folder in self._own_folders:
             folder.remove()
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None):
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None
+    ) -> tuple[str, int]:
         folder, written = self.new_folder(name), Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         try:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
+from starloom.sources import sqlite_tasks
 from starloom.sources.jdbc import JdbcDatabase
 from starloom.sources.sqlite import SqliteSource, read_sqlite
 from tests.support import rows_of
@@ -64,6 +65,13 @@ def test_shards_are_read_in_row_ranges_however_sparse_the_ids(spark, tmp_path, s
     assert rows_of(rows) == [(n * spacing, 0) for n in range(-50, 45)]
 
 
+def test_a_file_that_is_not_mounted_is_fetched_whole(spark, tmp_path, monkeypatch):
+    path = database_file(tmp_path / "a.db", "CREATE TABLE t (v INT); INSERT INTO t VALUES (1), (2)")
+    monkeypatch.setattr(sqlite_tasks, "_mounted_path", lambda _: None)
+    rows = read_sqlite(spark, [path], "t", rows_per_split=1)
+    assert (rows.rdd.getNumPartitions(), rows_of(rows)) == (1, [(1,), (2,)])
+
+
 @pytest.mark.parametrize("stray", ["'many'", "1.5", "x'01'"])
 def test_a_stray_value_fails_with_its_table_and_column(spark, tmp_path, stray):
     script = f"CREATE TABLE Stock (Qty INTEGER); INSERT INTO Stock VALUES (1), ({stray})"
