@@ -192,7 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--tables", nargs="+", default=[spec.name for spec in STAR_TABLES])
 
     job = add(job_command)
-    job.add_argument("name", choices=JOBS, metavar="NAME", help=", ".join(JOBS))
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "\n".join(f"{name}\n    {JOBS[name].__doc__.splitlines()[0]}" for name in JOBS)
+    job.add_argument("name", choices=JOBS, metavar="NAME", help="one of the jobs below")
     job.add_argument("--data", required=True, help="folder of extracts, or a warehouse root")
     sql = add(sql_command)
     sql.add_argument("query")
