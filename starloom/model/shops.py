@@ -128,7 +128,10 @@ class ShopTables:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> ShopTables:
-        """Open a folder of ``<name>.parquet`` extracts, or the raw layer of a warehouse root."""
+        """Open a folder of ``<name>.parquet`` extracts, or the raw layer of a warehouse root.
+
+        Extracts are read with `EXTRACT_SCHEMAS`, so a column that the files lack is all null.
+        """
         if (StoragePath(spark, data_dir) / "releases").exists():
             return cls.landed(Warehouse(spark, data_dir).release())
 

@@ -16,7 +16,7 @@ from starloom.functions.aggregates import sum_or_zero
 from starloom.functions.casts import FLOATING_TYPES, try_fit
 from starloom.functions.ids import prefixed_id
 from starloom.functions.money import TOTAL, sum_line_amounts, sum_money, to_ticks
-from starloom.functions.names import ColumnOrName
+from starloom.functions.names import ColumnOrName, quoted
 from starloom.model.shops import SHOPS, SOURCE, Shop, ShopTables
 from starloom.operators.joins import enrich, join_header
 from starloom.operators.schemas import union_all
@@ -47,7 +47,7 @@ def without_copies(rows: DataFrame, key: str) -> DataFrame:
 
     Columns that the caller does not use are pruned before the shuffle.
     """
-    others = [f"first({name}) AS {name}" for name in rows.columns if name != key]
+    others = [f"first({quoted(name)}) AS {quoted(name)}" for name in rows.columns if name != key]
     return rows.groupBy(key).agg(*map(F.expr, [*others, "count(*) AS copies"]))
 
 

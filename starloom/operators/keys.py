@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.casts import INTEGER_TYPES
 from starloom.functions.literals import literal_array
-from starloom.functions.names import ColumnOrName
+from starloom.functions.names import ColumnOrName, column_named
 from starloom.operators.schemas import union_all
 from starloom.operators.slices import SLOT, slice_number, store_sections, store_slices
 from starloom.session import map_concurrently
@@ -94,7 +94,7 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     is_whole = reduce(and_, (F.col(name).isNotNull() for name in key))
     values = [F.when(is_whole, F.col(name)).alias(name) for name in key]
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    variants = rows.groupBy(*map(column_named, rows.columns)).agg(F.count("*").alias("_copies"))
     counted = variants.groupBy(values).agg(
         F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )

@@ -7,13 +7,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom.model.shops import ShopTables
+from starloom.model.views import all_documents
 from starloom.operators.keys import PrimaryKeyError
 from starloom.operators.schemas import TableSpec
 from starloom.plans import dimension_upkeep, fact_upkeep, star, tables
 from starloom.plans.ingest import LoadError, ingest, ingest_listed
 from starloom.plans.transforms import TransformError, apply_sql_transforms
 from starloom.sources.systems import FrameSource
-from tests.support import assert_dense, rows_of
+from tests.support import assert_dense, assert_same, duck, rows_of, statement_of
 
 SPEC = TableSpec("stock", {"id": "int", "label": "varchar(3)", "price": "decimal(4,2)"}, "id")
 
@@ -54,6 +55,11 @@ def test_tables_that_would_land_under_one_name_are_refused(spark, warehouse):
         ingest(warehouse, [source], retries=0)
 
 
+def test_a_source_without_tables_is_not_mistaken_for_a_finished_load(warehouse):
+    with pytest.raises(LoadError, match="has no tables"):
+        ingest(warehouse, [FrameSource("x", {})])
+
+
 def test_a_listed_table_must_exist(spark, warehouse):
     source = FrameSource("x", {"order_details": spark.range(2), "other": spark.range(1)})
     with pytest.raises(LookupError, match="'Artist'"):
@@ -64,7 +70,7 @@ def test_a_listed_table_must_exist(spark, warehouse):
 
 
 def altered(source, name, column, value):
-    changed = source[name].withColumn(column, F.lit(value))
+    changed = source[name].withColumn(column, F.lit(value).cast(dict(source[name].dtypes)[column]))
     return ShopTables(source.spark, lambda table: changed if table == name else source[table])
 
 
@@ -88,6 +94,20 @@ def test_a_failed_refresh_keeps_the_old_star_and_the_next_one_works(spark, wareh
     assert rows_of(star.key_ranges(warehouse.release())) == rows_of(star.key_ranges(first))
 
 
+def test_ids_stored_as_doubles_and_extra_columns_change_nothing(spark, warehouse, small_dir):
+    given = ShopTables.open(spark, small_dir)
+
+    def drifted(name):
+        doubles = {n: F.col(n).cast("double") for n, kind in given[name].dtypes if kind == "bigint"}
+        return given[name].withColumns(doubles | {"note (old).txt": F.lit("x")})
+
+    star.refresh_star(warehouse, ShopTables(spark, drifted))
+    expected = duck(small_dir, statement_of(star.warehouse_full_run))
+    assert_same(star.daily_summary(warehouse.release()), expected)
+    assert warehouse.read("dimproduct").where("product_id LIKE '%.%'").isEmpty()
+    assert rows_of(all_documents(ShopTables(spark, drifted))) == rows_of(all_documents(given))
+
+
 def test_a_table_with_a_repeated_key_is_not_published(spark, warehouse):
     with pytest.raises(PrimaryKeyError):
         star.refresh_dimension(warehouse, SPEC, spark.createDataFrame([(1,), (1,)], "id int"))
@@ -118,16 +138,18 @@ def test_sql_files_run_in_name_order_and_see_each_other(spark, warehouse, tmp_pa
         "5_kinds.sql": """CREATE TABLE parted PARTITIONED BY (id) AS SELECT * FROM evens;
                           CREATE TABLE other USING orc AS SELECT * FROM evens;
                           CREATE VIEW total AS SELECT sum(id) AS total FROM steps;""",
+        "6_typed.sql": "CREATE TABLE typed (code VARCHAR(2)); INSERT INTO typed VALUES ('ab ')",
         "notes.txt": "DROP TABLE steps",
         "old.sql/9.sql": "DROP TABLE steps",
     }
     for _ in range(2):
         made = apply_sql_transforms(warehouse, sql_folder(tmp_path / "sql", scripts), ["numbers"])
-        assert sorted(made) == ["other", "parted", "steps", "total"]
+        assert sorted(made) == ["other", "parted", "steps", "total", "typed"]
         assert rows_of(warehouse.read("steps")) == [(0, "a;b"), (1, "a;b"), (2, "a;b"), (9, "{x}")]
     assert rows_of(warehouse.read("parted")) == [("a;b", 0), ("a;b", 2)]
     assert rows_of(warehouse.read("other")) == [(0, "a;b"), (2, "a;b")]
     assert rows_of(warehouse.read("total")) == [(12,)]
+    assert rows_of(warehouse.read("typed")) == [("ab",)]
     assert spark.catalog.currentDatabase() == "default" and not spark.catalog.tableExists("evens")
     assert not spark.catalog.listDatabases("transforms*")
 
@@ -208,6 +230,31 @@ def test_batches_resume_after_a_kill_without_touching_earlier_ones(spark, wareho
     assert first_files < set(warehouse.read("fact").inputFiles())
 
 
+def test_a_year_is_restated_from_corrected_sources(spark, warehouse, awkward_dir):
+    def units_by_year():
+        stored = warehouse.read(fact_upkeep.FACT_BY_YEAR)
+        return dict(rows_of(stored.groupBy("year").agg(F.array(F.count("*"), F.sum("quantity")))))
+
+    given = ShopTables.open(spark, awkward_dir)
+    fact_upkeep.store_by_year(warehouse, given)
+    before = units_by_year()
+    corrected = altered(given, "goods_order_details", "quantity", 1)
+    corrected = altered(corrected, "music_invoiceline", "quantity", 1)
+    fact_upkeep.restate_year(warehouse, corrected, 2022, load_number=2, drop_repeats=False)
+    assert units_by_year() == before | {2022: [before[2022][0]] * 2} != before
+
+
+def test_snapshot_differences_treat_null_as_a_value(spark):
+    columns = "productid long, productname string, categoryid long"
+    old = spark.createDataFrame([(1, None, None), (2, "a", None), (3, None, None)], columns)
+    new = spark.createDataFrame([(1, None, None), (2, "a", 0), (4, None, None)], columns)
+    assert rows_of(dimension_upkeep.product_changes(old, new)) == [
+        ("NWD_2", "changed", "a", "a", None, 0),
+        ("NWD_3", "removed", None, None, None, None),
+        ("NWD_4", "added", None, None, None, None),
+    ]
+
+
 def test_a_repeated_backfill_changes_nothing_and_rewrites_no_other_year(
     spark, warehouse, awkward_dir
 ):

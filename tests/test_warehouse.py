@@ -31,7 +31,7 @@ def test_a_failed_draft_publishes_nothing_and_removes_only_its_own_files(spark,
     with pytest.raises(PySparkException), warehouse.draft() as draft:
         draft.replace("one", spark.range(2))
         assert (draft.read("one").count(), warehouse.read("one").count()) == (2, 1)
-        draft.replace("two", spark.range(1).selectExpr("string(raise_error('no')) AS value"))
+        draft.replace("two", spark.sql("SELECT string(raise_error('no')) AS value"))
     assert list(warehouse.release().tables) == ["one"]
     assert warehouse.read("one").count() == 1
     assert data_folders(warehouse) == before
