@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache
 
@@ -126,6 +126,10 @@ class ShopTables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
 
+    def replacing(self, corrected: Mapping[str, DataFrame]) -> ShopTables:
+        """The same tables, but with corrected versions of some."""
+        return ShopTables(self.spark, lambda n: corrected[n] if n in corrected else self[n])
+
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> ShopTables:
         """Open a folder of ``<name>.parquet`` extracts, or the raw layer of a warehouse root.

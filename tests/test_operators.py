@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom.operators import changes, cleaning, joins, keys, ranking, schemas, slices
+from starloom.quality.keys import lookup_fan_out
 from tests.support import assert_dense, rows_of
 
 SPEC = schemas.TableSpec("stock", {"id": "int", "label": "varchar(3)", "note": "string"}, "id")
@@ -74,6 +75,9 @@ def test_lookups_keep_misses_and_multiply_repeats(spark):
     found = joins.lookup_key(rows, dimension, "ref", "natural", "key")
     assert rows_of(found) == [(None, None), ("a", 1), ("b", 2), ("b", 3), ("x", None)]
 
+    fan_out = lookup_fan_out(rows.union(rows), F.col("ref"), dimension, "natural", "key")
+    assert rows_of(fan_out)[1:] == [("a", 2, 2, 1, 0), ("b", 2, 4, 2, 0), ("x", 2, 2, 0, 2)]
+
     bridge = spark.createDataFrame([("a", "b"), ("b", None), ("x", "?")], "ref string, to string")
     found = joins.lookup_key_via(rows, bridge, "ref", dimension, "to", "natural", "key")
     assert rows_of(found) == [(None, None), ("a", 2), ("a", 3), ("b", None), ("x", None)]

@@ -71,7 +71,7 @@ def test_a_listed_table_must_exist(spark, warehouse):
 
 def altered(source, name, column, value):
     changed = source[name].withColumn(column, F.lit(value).cast(dict(source[name].dtypes)[column]))
-    return ShopTables(source.spark, lambda table: changed if table == name else source[table])
+    return source.replacing({name: changed})
 
 
 def test_a_failed_refresh_keeps_the_old_star_and_the_next_one_works(spark, warehouse, awkward_dir):
@@ -91,6 +91,10 @@ def test_a_failed_refresh_keeps_the_old_star_and_the_next_one_works(spark, wareh
     assert star.refresh_star(warehouse, altered(good, "music_customer", "country", "New")) == counts
     by_country = star.sales_by_attribute(warehouse.release(), star.DIM_CUSTOMER, "country")
     assert {row.country for row in by_country.collect() if row[0] == "CHN"} == {"New", None}
+    compared = star.compare_releases(first, warehouse.release(), star.DIM_CUSTOMER, "country")
+    moved = {row.country: row for row in compared.collect() if row[0] == "CHN"}
+    assert moved["New"].rows_before == moved["Veld"].rows_after == 0 < moved["Veld"].rows_before
+    assert sum(row.amount_after - row.amount_before for row in moved.values()) == 0
     assert rows_of(star.key_ranges(warehouse.release())) == rows_of(star.key_ranges(first))
 
 

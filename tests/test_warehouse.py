@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from starloom.quality.profile import distinct_row_counts, landed_tables
 from starloom.session import child_session
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import ConcurrentChangeError, Warehouse
@@ -83,6 +84,15 @@ def test_only_folders_that_no_kept_release_uses_are_superseded(spark, warehouse)
     assert warehouse.superseded_folders() == [f"{warehouse.root}/data/{first}"]
 
 
+def test_tables_are_described_whatever_their_names_and_even_if_empty(spark, warehouse):
+    rows = spark.createDataFrame([(b"ab", None)] * 2, "`it's.a` binary, due timestamp_ntz")
+    warehouse.replace("full", rows)
+    warehouse.replace("o'empty", rows.limit(0))
+    described = [("full", "it's.a,due", 2, 2, 4), ("o'empty", "it's.a,due", 0, 0, 0)]
+    assert rows_of(landed_tables(warehouse.release())) == described
+    assert rows_of(distinct_row_counts(warehouse.release())) == [("full", 2, 1), ("o'empty", 0, 0)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3)).inputFiles()
