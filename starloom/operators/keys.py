@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from starloom.functions.aggregates import sum_or_zero
 from starloom.functions.casts import INTEGER_TYPES
 from starloom.functions.literals import literal_array
 from starloom.functions.names import ColumnOrName, column_named
@@ -108,20 +109,34 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_primary_key(rows: DataFrame, key: str, table: str) -> None:
     """Raise `PrimaryKeyError` unless ``key`` is filled and unique."""
-    keys = rows.select(key)
-    if keys.dtypes[0][1] in INTEGER_TYPES and _integers_are_unique(keys.toDF("key")):
-        return
-    if example := key_violations(keys, [key]).first():
+    if not _key_blocks(rows, key).where("distinct_keys <> row_count").isEmpty():
+        example = key_violations(rows.select(key), [key]).first()
         raise PrimaryKeyError(
             f"{table}.{key} is not a primary key: {example.row_count} row(s) have the value "
             f"{example.key_value}"
         )
 
 
-def _integers_are_unique(keys: DataFrame) -> bool:
-    """An exact check that shuffles one 64-bit mask per 64 neighbouring keys, not every key."""
-    masks = keys.groupBy(F.expr("shiftright(key, 6)")).agg(
+def key_summary(rows: DataFrame, key: str) -> DataFrame:
+    """One row: ``row_count``, the exact ``distinct_keys``, ``min_key`` and ``max_key``."""
+    return _key_blocks(rows, key).agg(
+        sum_or_zero("row_count").alias("row_count"),
+        sum_or_zero("distinct_keys").alias("distinct_keys"),
+        F.min("min_key").alias("min_key"),
+        F.max("max_key").alias("max_key"),
+    )
+
+
+def _key_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """Count keys in blocks. Integers are shuffled as one bit mask per 64 neighbours."""
+    keys = rows.select(key).toDF("key")
+    if keys.dtypes[0][1] in INTEGER_TYPES:
+        block, bit = "shiftright(key, 6)", "shiftleft(1L, int(key & 63))"
+    else:
+        block, bit = "key", "if(key IS NULL, 0L, 1L)"
+    return keys.groupBy(F.expr(block)).agg(
         F.expr("count(*) AS row_count"),
-        F.expr("bit_count(bit_or(shiftleft(1L, int(key & 63)))) AS key_count"),
+        F.expr(f"bit_count(coalesce(bit_or({bit}), 0)) AS distinct_keys"),
+        F.expr("min(key) AS min_key"),
+        F.expr("max(key) AS max_key"),
     )
-    return masks.where("key_count IS DISTINCT FROM row_count").isEmpty()
