@@ -147,8 +147,8 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
 
 def _stored(lookup: DataFrame) -> DataFrame:
     """A narrow table for a join: broadcast if short, else shuffled so that hot keys can split."""
-    stored, seen = materialize_observing(lookup, rows=F.count("*"))
-    return broadcast_if_few(stored, seen["rows"])
+    stored, seen = materialize_observing(lookup, count=F.count("*"))
+    return broadcast_if_few(stored, seen["count"])
 
 
 def _blocks(members: DataFrame, block_rows: int) -> DataFrame:
