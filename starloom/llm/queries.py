@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.extraction import extract_main_text, fit_weights
 from starloom.llm.frames import text_or_empty
 from starloom.llm.jaccard import JaccardJoin
+from starloom.llm.neighbours import nearest_neighbours
 from starloom.llm.packing import pack_documents
+from starloom.llm.pieces import decode_pieces, encode_pieces
 from starloom.llm.quality import fit_quality_model
 from starloom.llm.repeats import remove_repeats
 from starloom.llm.secret_examples import planted_findings
@@ -47,6 +50,31 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read_table(spark, data_dir, "documents"), n=4, threshold=0.85).classes()
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, with weights learned from the pages that mark their article."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_weights(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for each one whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    model = vocabulary_path("piece_bpe_32k.model")
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    return decode_pieces(encoded.select("doc_id", "ids"), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule matches, counted and digested, and all its spans as text."""
     docs = read_table(spark, data_dir, "documents")

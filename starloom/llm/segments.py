@@ -18,10 +18,10 @@ CACHE_ENTRIES = 1_000_000
 SEGMENTS_PER_CALL = 500
 
 # Unicode's white space beyond ASCII, which ends at U+3000, by the last two bytes of its UTF-8.
-WIDE_SPACE_ENDINGS = [
-    int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
-]
-PROBE_TEXT = "It's  a test,  \n\n with 12.5 cafés... and é ́ too.\t(Done) "
+WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
+ENDS_WIDE_SPACE = np.isin(np.arange(1 << 16), [int.from_bytes(s[-2:]) for s in WIDE_SPACES])
+
+PROBE_TEXT = "It's  a test,  \n\n with 12.5 cafés... and ́ too.\t(Done) "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -67,7 +67,7 @@ def pretoken_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
     after_wide = np.flatnonzero(is_cut[1:-1] & (before >= 0x80)) + 1
     endings = 256 * data[after_wide - 2].astype(np.int64) + data[after_wide - 1]
-    is_cut[after_wide[np.isin(endings, WIDE_SPACE_ENDINGS)]] = False
+    is_cut[after_wide[ENDS_WIDE_SPACE[endings]]] = False
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
@@ -83,7 +83,7 @@ class CachedTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.encode_segments = SegmentCache(self.encode_uncached)
+        self.encode_segments = SegmentCache(self._encode_each)
         whole = self._tokenizer.encode(PROBE_TEXT, add_special_tokens=False).ids
         if self.encode(pa.array([PROBE_TEXT]))[0].tolist() != whole:
             raise ValueError("this tokenizer's tokens reach across spaces or punctuation")
@@ -95,7 +95,10 @@ class CachedTokenizer:
         ids, bounds = self.encode_segments(data, cuts)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
-    def encode_uncached(self, segments: list[str]) -> pa.ListArray:
+    def count(self, text: str) -> int:
+        return len(self._tokenizer.encode(text, add_special_tokens=False))
+
+    def _encode_each(self, segments: list[str]) -> pa.ListArray:
         encoded = self._tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(segments))
         return list_rows(np.array(encoded.ids, np.int32), bounds_of(counts))
