@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.keys import with_surrogate_key
 from starloom.operators.slices import SLOT, slice_number, store_slices
-from starloom.sources.scratch import materialize_observing
+from starloom.sources.scratch import materialize, materialize_observing
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -83,7 +83,7 @@ def version_history(
     )
     in_piece = Window.partitionBy(key, "_slice").orderBy(SLOT)
     starts_run = ~F.col("_state").eqNullSafe(F.lag("_state").over(in_piece))
-    runs = (
+    runs = materialize(
         pieces.withColumn("_starts", starts_run)
         .withColumn("_run", F.count_if("_starts").over(in_piece))
         .groupBy(key, "_slice", "_run", "_state")

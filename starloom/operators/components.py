@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators import component_tasks
-from starloom.sources.scratch import materialize_observing
+from starloom.sources.scratch import Passes
 
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(component_tasks)
@@ -22,12 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     parents to that one and skips to grandparents. Chains halve with each pass, and the members of
     a huge component are never brought together.
     """
-    links = edges.toDF("node", "parent").where("node <> parent")
+    links, passes = edges.toDF("node", "parent").where("node <> parent"), Passes()
     while True:
         contracted = links.mapInArrow(component_tasks.contract_edges, links.schema)
         # After contraction a node has at most one parent per chunk, which bounds these sets.
         parents = contracted.groupBy("node").agg(F.array_sort(F.collect_set("parent")).alias("all"))
-        forest, seen = materialize_observing(
+        forest, seen = passes.store(
             parents.selectExpr("node", "all[0] AS parent", "slice(all, 2, size(all)) AS rivals"),
             undecided=F.expr("count_if(size(rivals) > 0)"),
         )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import with_group_values
-from starloom.sources.scratch import materialize_observing
+from starloom.sources.scratch import Passes
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:
@@ -26,9 +26,9 @@ def ancestors(nodes: DataFrame) -> DataFrame:
     steps = linked.where("parent <> node").selectExpr("node", "parent AS ancestor", "1 AS distance")
     pairs = steps.join(own.select("ancestor", "is_top"), "ancestor")
 
-    reach = 1
+    reach, passes = 1, Passes()
     while True:
-        pairs, seen = materialize_observing(
+        pairs, seen = passes.store(
             pairs, unfinished=F.expr(f"count_if(distance = {reach} AND NOT is_top)")
         )
         if not seen["unfinished"]:
@@ -61,9 +61,9 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         *measures,
         *(f"{name} AS {total}" for name, total in zip(measures, totals)),
     )
-    reached_before = None
+    reached_before, passes = None, Passes()
     while True:
-        state, seen = materialize_observing(
+        state, seen = passes.store(
             _double_jumps(state, measures, totals),
             jumping=F.count("jump"),
             reached=F.count_if("reached"),

@@ -1,6 +1,6 @@
 """The joins of a dimensional load.
 
-None of them carries a broadcast hint, since headers and dimensions grow with the business: Spark
+None of them broadcasts unasked, since headers and dimensions grow with the business: Spark
 broadcasts a side only when its size allows. Otherwise both sides reach the join straight from a
 shuffle, which is the shape in which adaptive execution splits a hot key over many tasks.
 """
@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.names import ColumnOrName, as_column
 
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Hint a broadcast for up to `BROADCAST_ROWS` narrow rows; more are joined by shuffle."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
 
 def join_header(lines: DataFrame, headers: DataFrame, on: str) -> DataFrame:
     """Pair lines with their header. Repeats on either side multiply; headerless lines drop."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
+# Adaptive execution merges small shuffle partitions but never adds any, so a cluster starts high.
+CLUSTER_SHUFFLE_PARTITIONS = 8000
 
 # Overflow errors come from ANSI mode, and hot join keys are split by adaptive execution. Both are
 # Spark's defaults, stated here because the jobs depend on them.
@@ -32,7 +35,15 @@ def build_session(
 ) -> SparkSession:
     """Start a session, leaving the master to ``spark-submit`` unless one is given."""
     builder = SparkSession.builder.appName("starloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", CLUSTER_SHUFFLE_PARTITIONS)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def child_session(spark: SparkSession) -> SparkSession:
@@ -51,8 +62,11 @@ def map_concurrently(
     """Run one Spark job per item at the same time, so small tables don't leave the cluster idle.
 
     Every job has ended by the time this returns or raises the first failure. The jobs inherit the
-    caller's job group and scheduler pool.
+    caller's job group, scheduler pool and context variables.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

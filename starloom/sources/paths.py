@@ -50,6 +50,13 @@ class StoragePath:
         finally:
             stream.close()
 
+    def parquet_columns(self) -> list[str]:
+        """The column names in a Parquet file's footer, read without starting a Spark job."""
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._spark._jsc.hadoopConfiguration(), self._path)
+        schema = footer.getFileMetaData().getSchema()
+        return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+
     def create_text(self, text: str) -> None:
         """Make this file appear with its whole content, or raise if the name is taken."""
         pending = StoragePath(self._spark, f"{self._text}.{uuid.uuid4().hex}.pending")._path
@@ -78,6 +85,7 @@ class FreshFolder(StoragePath):
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         """Create the folder now and remove it when the Spark application ends."""

@@ -3,22 +3,55 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starloom.session import is_local
 from starloom.sources.paths import FreshFolder, StoragePath
 
+_OPEN_SCOPES: ContextVar[tuple[ScratchScope, ...]] = ContextVar("scratch_scopes", default=())
+
+
+class ScratchScope:
+    """The scratch folders of one step of a long job, which can be freed when the step is over."""
+
+    def __init__(self) -> None:
+        self.folders: list[FreshFolder] = []
+
+    def free(self) -> None:
+        while self.folders:
+            self.folders.pop().remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Collect the scratch folders that the block makes. They are freed at once if it fails."""
+    scope = ScratchScope()
+    token = _OPEN_SCOPES.set((*_OPEN_SCOPES.get(), scope))
+    try:
+        yield scope
+    except Exception:
+        scope.free()
+        raise
+    finally:
+        _OPEN_SCOPES.reset(token)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new folder under ``spark.checkpoint.dir`` that lasts until it is freed or Spark stops."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     folder = FreshFolder(StoragePath(spark, shared), label)
     folder.remove_at_exit()
+    for scope in _OPEN_SCOPES.get():
+        scope.folders.append(folder)
     return folder
 
 
@@ -39,3 +72,18 @@ def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, *(m.alias(n) for n, m in metrics.items())))
     return stored, observation.get
+
+
+class Passes:
+    """The state of an iterative job, of which only the newest pass takes up storage."""
+
+    def __init__(self) -> None:
+        self._last = ScratchScope()
+
+    def store(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `materialize_observing`, and then free what the call before returned."""
+        with scratch_scope() as scope:
+            stored = materialize_observing(rows, **metrics)
+        self._last.free()
+        self._last = scope
+        return stored
