@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.model import views
-from starloom.model.calendar import date_series
 from starloom.model.shops import SOURCE, Shop, ShopTables
 from starloom.sources.scratch import materialize
 
-HISTORY_YEARS = 5
 # A day's seasonal factor pools this many days on either side of it, in all years of history.
 SEASON_HALF_WIDTH = 7
+# The growth that is carried forward is limited to this fraction, up or down.
 MAX_GROWTH = 0.5
 
 # The day of the year as if every year were a leap year, so that dates line up across years.
@@ -22,21 +21,23 @@ _SEASON_DAY = "dayofyear(make_date(2000, month(date), day(date))) - 1"
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """Forecast each day of ``year`` from earlier sales only, beside the units that really sold.
+    """Forecast each day of ``year`` from all earlier sales, beside the units that really sold.
 
     Single groups sell too little to show their own rhythm, so they borrow their shop's.
     """
     tables = ShopTables.open(spark, data_dir)
 
     def daily_units(shop: Shop) -> DataFrame:
-        sales = views.sales(tables, shop).join(views.products(tables, shop), "productid")
-        return sales.groupBy("group_id", "date").agg(F.sum("quantity").alias("units"))
+        days = views.sales(tables, shop).groupBy("productid", "date")
+        totals = days.agg(F.sum("quantity").alias("units"))
+        grouped = totals.join(views.products(tables, shop), "productid")
+        return grouped.groupBy("group_id", "date").agg(F.sum("units").alias("units"))
 
     def groups(shop: Shop) -> DataFrame:
         return tables[shop.groups].select(F.col(shop.group_id).alias("group_id"))
 
     sold = materialize(views.both_shops(daily_units))
-    history = sold.where(F.year("date").between(year - HISTORY_YEARS, year - 1))
+    history = sold.where(F.year("date") < year)
     days_last_year = (date(year, 1, 1) - date(year - 1, 1, 1)).days
     levels = history.where(F.year("date") == year - 1).groupBy(SOURCE, "group_id").agg(
         (F.sum("units") / days_last_year).alias("level")
@@ -60,10 +61,13 @@ def demand_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> Dat
 def day_factors(history: DataFrame, year: int) -> DataFrame:
     """Per shop and ``date`` of ``year``, the ``factor`` on an average day of the year before.
 
-    The windows here run over one row per shop and day of history.
+    Every year with sales counts by its volume, so a stray date long ago weighs next to nothing.
+    The windows here run over one row per shop and day of those years.
     """
-    span = date_series(history.sparkSession, date(year - HISTORY_YEARS, 1, 1), date(year, 12, 31))
-    quiet_days = views.both_shops(lambda _: span.withColumn("units", F.lit(0)))
+    coming = views.both_shops(lambda _: history.sparkSession.range(year, year + 1, 1, 1))
+    years = coming.union(history.select(SOURCE, F.year("date"))).toDF(SOURCE, "year").distinct()
+    every_day = "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS date"
+    quiet_days = years.selectExpr(SOURCE, every_day, "0 AS units")
     totals = quiet_days.unionByName(history.drop("group_id")).groupBy(SOURCE, "date")
     days = totals.agg(F.expr("double(greatest(sum(units), 0)) AS units"))
 

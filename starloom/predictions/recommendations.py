@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.model import views
@@ -10,10 +10,9 @@ from starloom.model.shops import MUSIC, ShopTables
 from starloom.operators.ranking import top_k, with_position
 from starloom.sources.scratch import materialize
 
-FAVOURITE_GENRES = 3
 # Overall popularity weighs as much as this many purchases, plus the customer's actual number.
 PRIOR_PURCHASES = 5
-# Tracks are fetched from a chart in pages of this size.
+# Candidates are fetched from a chart in pages of this size, which has no effect on the result.
 PAGE = 4
 
 
@@ -32,10 +31,10 @@ def track_recommendations(
 def recommend(purchases: DataFrame, tracks: DataFrame, k: int) -> DataFrame:
     """The best ``k`` unbought tracks per ``customerid``, with ``rank``, ``trackid`` and ``score``.
 
-    There is one chart of all tracks by buyers, and one per genre. A customer gives each chart a
-    weight, and a track scores that weight times its share of the chart's purchases. Someone who
-    owns n tracks of a chart finds their best k within its top n + k, so candidates grow with
-    purchases, never with customers times tracks, and even the keenest buyer gets a full list.
+    There is one chart of all tracks by buyers, and one per genre. A customer weights each chart
+    that they bought from, and a track scores the sum of weight times its share of that chart.
+    Someone who owns n tracks of a chart has k better ones than any beyond its top n + k. So only
+    those are scored, and the work grows with purchases, never with customers times tracks.
     """
     shelved = tracks.selectExpr("trackid", "string(genreid) AS genre")
     owned = materialize(purchases.distinct().join(shelved, "trackid"))
@@ -44,25 +43,26 @@ def recommend(purchases: DataFrame, tracks: DataFrame, k: int) -> DataFrame:
     buyers = owned.groupBy("trackid").agg(F.count("*").alias("buyers"))
     listed = shelved.join(buyers, "trackid", "left").fillna({"buyers": 0})
     entries = listed.selectExpr("trackid", "buyers", chart_names)
-    charts = with_position(entries, ["chart"], [F.desc("buyers"), "trackid"], "buyers").selectExpr(
+    ranked = with_position(entries, ["chart"], [F.desc("buyers"), "trackid"], "buyers")
+    share = F.expr("struct(chart, buyers / greatest(group_total, 1) AS share)")
+    charts = ranked.select(
         "chart",
-        f"(position - 1) div {PAGE} AS page",
+        F.expr(f"(position - 1) div {PAGE} AS page"),
         "trackid",
-        "buyers / greatest(group_total, 1) AS share",
+        F.collect_list(share).over(Window.partitionBy("trackid")).alias("shares"),
     )
 
-    interest = owned.selectExpr("customerid", chart_names).groupBy("customerid", "chart").count()
-    order = [F.col("chart") != "all", F.desc("count"), "chart"]
-    pages = top_k(interest, ["customerid"], order, 1 + FAVOURITE_GENRES).selectExpr(
-        "customerid",
-        "chart",
-        f"if(chart = 'all', count + {PRIOR_PURCHASES}, count - 0.5D) AS weight",
-        f"explode(sequence(0, (count + {k - 1}) div {PAGE})) AS page",
-    )
+    bought_from = owned.selectExpr("customerid", chart_names)
+    interest = materialize(bought_from.groupBy("customerid", "chart").count())
+    pages = interest.selectExpr("*", f"explode(sequence(0, (count + {k - 1}) div {PAGE})) AS page")
+    fetched = pages.join(materialize(charts), ["chart", "page"])
+    unbought = fetched.join(owned, ["customerid", "trackid"], "left_anti")
+    candidates = unbought.dropDuplicates(["customerid", "trackid"])
 
-    scored = pages.join(charts, ["chart", "page"]).groupBy("customerid", "trackid").agg(
-        F.expr("sum(weight * share) AS score")
+    terms = candidates.select("customerid", "trackid", F.inline("shares"))
+    weight = f"if(chart = 'all', count + {PRIOR_PURCHASES}, count - 0.5D)"
+    scored = terms.join(interest, ["customerid", "chart"]).groupBy("customerid", "trackid").agg(
+        F.expr(f"sum({weight} * share) AS score")
     )
-    unbought = scored.join(owned, ["customerid", "trackid"], "left_anti")
-    best = top_k(unbought, ["customerid"], [F.desc("score"), "trackid"], k)
+    best = top_k(scored, ["customerid"], [F.desc("score"), "trackid"], k)
     return best.select("customerid", "rank", "trackid", "score")

@@ -1,6 +1,8 @@
 """Held-out accuracy of the models, and proof that what is held out cannot reach them."""
 
+import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import islice
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 
 from starloom.predictions.demand import demand_forecast
 from starloom.predictions.genres import missing_genre_fill
-from starloom.predictions.recommendations import recommend, track_recommendations
+from starloom.predictions.recommendations import PRIOR_PURCHASES, recommend, track_recommendations
 from starloom.predictions.risk import customer_churn_scores, late_shipment_scores
 from starloom.predictions.segments import customer_segments
 from starloom.reports.customers import customer_rfm
@@ -127,6 +129,46 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     assert rows_of(suggested) == [(99,), (199,), (299,), (399,), (499,)]
 
 
+@pytest.mark.parametrize("page", [1, 4, 1000])
+def test_suggestions_are_the_best_of_all_tracks_whatever_the_page(spark, monkeypatch, page):
+    monkeypatch.setattr("starloom.predictions.recommendations.PAGE", page)
+    draw = random.Random(9)
+    genre = {track: draw.choice([None, *range(8)]) for track in range(200)}
+    bought = {(draw.randrange(40), int(200 * draw.random() ** 2)) for _ in range(900)}
+    buyers, per_genre = Counter(t for _, t in bought), Counter(genre[t] for _, t in bought)
+
+    def score(customer, track):
+        genres = [genre[t] for buyer, t in bought if buyer == customer]
+        total = (len(genres) + PRIOR_PURCHASES) * (buyers[track] / len(bought))
+        if genre[track] is not None and genre[track] in genres:
+            total += (genres.count(genre[track]) - 0.5) * (buyers[track] / per_genre[genre[track]])
+        return total
+
+    expected = []
+    for customer in range(40):
+        unbought = sorted((-score(customer, t), t) for t in genre if (customer, t) not in bought)
+        expected += [(customer, i + 1, t, -loss) for i, (loss, t) in enumerate(unbought[:10])]
+    purchases = spark.createDataFrame(bought, "customerid long, trackid long")
+    tracks = spark.createDataFrame(genre.items(), "trackid long, genreid long")
+    assert rows_of(recommend(purchases, tracks, 10)) == expected
+
+
+def test_a_season_of_long_ago_reaches_the_forecast(spark, tmp_path):
+    days = [date(year, 1, 1) + timedelta(day) for year in (2010, 2023) for day in range(365)]
+    units = [20 if (day.year, day.month) == (2010, 7) else 10 for day in days]
+    extracts = {
+        "goods_categories": [{"categoryid": 1}],
+        "goods_products": [{"productid": 1, "categoryid": 1}],
+        "goods_orders": [{"orderid": i, "orderdate": str(day)} for i, day in enumerate(days)],
+        "goods_order_details": [
+            {"orderid": i, "productid": 1, "quantity": sold} for i, sold in enumerate(units)
+        ],
+    }
+    rows = demand_forecast(spark, write_extracts(tmp_path, extracts))
+    forecast = dict(rows.select("date", "forecast_units").collect())
+    assert forecast[date(2024, 7, 15)] > 1.4 * forecast[date(2024, 4, 15)] > 0
+
+
 def test_forecast_covers_every_group_and_day(spark, awkward_dir):
     forecast = rows_of(demand_forecast(spark, awkward_dir))
     assert len(forecast) == 7 * 366 and all(0 <= row[4] < np.inf for row in forecast)
