@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import email_key, folded, phone_key, trimmed
-from starloom.identity.matching import company_matches, contact_links, with_cluster
+from starloom.identity.matching import contact_links, firm_links, with_cluster
 from starloom.model import views
 from starloom.model.shops import GOODS, MUSIC, SOURCE, Shop, ShopTables
 from starloom.sources.warehouse import Warehouse
@@ -14,9 +14,6 @@ from starloom.sources.warehouse import Warehouse
 ACCOUNT_CROSSWALK = "customer_crosswalk"
 GOLDEN_CUSTOMERS = "golden_customers"
 
-# Two edits can turn any very short name into any other, so short names merge nobody.
-MIN_FIRM_NAME_LENGTH = 8
-
 ADDRESS_COLUMNS = ["address", "city", "state", "postalcode", "country"]
 
 # The fields chosen by vote, each with the form in which two values count as the same.
@@ -39,8 +36,7 @@ def customer_golden_records(
     """
     tables, warehouse = ShopTables.open(spark, data_dir), Warehouse.at(spark, target)
     accounts = views.both_shops(lambda shop: _accounts(tables, shop))
-    firm_links = company_matches(tables, MIN_FIRM_NAME_LENGTH).drop("distance")
-    clustered = with_cluster(accounts, contact_links(accounts).union(firm_links))
+    clustered = with_cluster(accounts, contact_links(accounts).union(firm_links(accounts)))
     with warehouse.draft() as draft:
         draft.replace(ACCOUNT_CROSSWALK, clustered.withColumnRenamed("cluster_id", "golden_id"))
         draft.replace(GOLDEN_CUSTOMERS, surviving_values(draft.read(ACCOUNT_CROSSWALK)))

@@ -11,8 +11,11 @@ from starloom.model.shops import GOODS, MUSIC, Shop, ShopTables
 from starloom.operators.components import connected_components
 from starloom.operators.joins import with_group_values
 from starloom.operators.similarity import edit_distance_join
+from starloom.sources.scratch import materialize
 
 MAX_NAME_EDITS = 2
+# Two edits can turn any very short name into any other, so merging allows one per so many letters.
+LETTERS_PER_EDIT = 4
 
 
 def contact_links(accounts: DataFrame) -> DataFrame:
@@ -26,10 +29,27 @@ def contact_links(accounts: DataFrame) -> DataFrame:
     return linked.select("customer_id", "other_id")
 
 
-def company_matches(tables: ShopTables, min_length: int = 1) -> DataFrame:
+def firm_links(accounts: DataFrame) -> DataFrame:
+    """Link the accounts of one postal code whose firm names are equal or close, in any shop.
+
+    Equal names form a star around their first account, and only those accounts are compared.
+    """
+    named = accounts.select(
+        "customer_id", trimmed("postalcode").alias("block"), folded("company").alias("text")
+    ).dropna()
+    first = F.struct(F.min("customer_id").alias("account"), F.length("text").alias("letters"))
+    names = materialize(named.groupBy("block", "text").agg(first.alias("id")))
+    equal = named.join(names, ["block", "text"]).select("customer_id", "id.account")
+    close = edit_distance_join(names, names, MAX_NAME_EDITS).where(
+        f"distance * {LETTERS_PER_EDIT} <= least(left_id.letters, right_id.letters)"
+    )
+    return equal.union(close.select("left_id.account", "right_id.account"))
+
+
+def company_matches(tables: ShopTables) -> DataFrame:
     """Music and goods customers with one postal code and nearly the same company name.
 
-    Case and surrounding spaces are ignored, and so are names shorter than ``min_length``.
+    Case and surrounding spaces are ignored, and a blank name matches nothing.
     """
 
     def firms(shop: Shop) -> DataFrame:
@@ -37,7 +57,7 @@ def company_matches(tables: ShopTables, min_length: int = 1) -> DataFrame:
             F.col("customer_id").alias("id"),
             trimmed("postalcode").alias("block"),
             folded("company").alias("text"),
-        ).where(F.length("text") >= min_length)
+        )
 
     matches = edit_distance_join(firms(MUSIC), firms(GOODS), MAX_NAME_EDITS)
     return matches.toDF("music_customer_id", "goods_customer_id", "distance")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import with_group_values
+from starloom.operators.ranking import top_k
 from starloom.sources.scratch import materialize, materialize_observing
 
 CROWDED_BLOCK = 256
-LONG_TEXT = 64
+GRAM_LENGTH = 4
+# A gram is common if more than this many texts on each side of a block hold it.
+COMMON_GRAM = 16
 
 
 def edit_distance_join(
@@ -54,39 +58,48 @@ def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
 def _close_texts(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
     """Matching pairs of distinct texts, so that copies of a text multiply only the result."""
 
-    def signed(side: DataFrame, text: str, slack: int) -> DataFrame:
-        signatures = F.concat(_deletions(text, max_edits, slack), _segments(text, max_edits, slack))
-        texts = side.select("block", text).distinct()
-        return texts.select("*", F.explode(F.array_distinct(signatures)).alias("signature"))
-
-    candidates = signed(left, "left_text", 0).join(
-        signed(right, "right_text", max_edits), ["signature", "block"]
-    )
-    return _verified(candidates, max_edits).drop("signature").distinct()
+    def hashed(side: DataFrame, name: str) -> DataFrame:
+        texts = side.select("block", f"{name}_text").distinct()
+        return materialize(texts.withColumn(f"{name}_hash", F.xxhash64(*texts.columns)))
 
+    left, right = hashed(left, "left"), hashed(right, "right")
+    both = left.selectExpr("*", "true").union(right.selectExpr("*", "false"))
+    hashes = candidate_pairs(both.toDF("block", "text", "hash", "is_left"), max_edits)
+    candidates = hashes.join(left, "left_hash").join(right, ["right_hash", "block"])
+    return _verified(candidates, max_edits).drop("left_hash", "right_hash")
 
-def _deletions(text: str, max_edits: int, slack: int) -> Column:
-    """Signatures for short texts: two close texts become equal after few deletions from each."""
-    variants = f"array({text})"
-    for _ in range(max_edits):
-        shortened = "transform(sequence(1, length(v) + 1), i -> overlay(v, '', i, 1))"
-        variants = f"array_distinct(flatten(transform({variants}, v -> {shortened})))"
-    hashes = f"transform({variants}, v -> xxhash64(v))"
-    return F.expr(f"if(length({text}) <= {LONG_TEXT + slack}, {hashes}, array())")
 
+def candidate_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
+    """The ``left_hash`` and ``right_hash`` of texts that share a signature.
 
-def _segments(text: str, max_edits: int, slack: int) -> Column:
-    """Signatures for long texts: of ``max_edits + 1`` segments, one survives all the edits.
-
-    The left side signs its own segments. The right side allows for ``slack`` in the partner's
-    length and in where the surviving segment starts.
+    An edit destroys at most `GRAM_LENGTH` grams, so close texts share one of their rarest few.
+    That says too little if a text is short or if even those grams are common. Such texts are
+    signed by their deletions instead, which are many but hardly ever shared by chance.
     """
-    parts = max_edits + 1
-    start, end = f"n * part div {parts}", f"n * (part + 1) div {parts}"
-    segment = f"substring({text}, int(greatest({start} + shift, 0) + 1), int({end} - {start}))"
-    lengths = f"sequence(length({text}) - {slack}, length({text}) + {slack})"
-    return F.expr(
-        f"""flatten(transform(filter({lengths}, n -> n > {LONG_TEXT}), n ->
-            flatten(transform(sequence(0, {max_edits}), part ->
-                transform(sequence({-slack}, {slack}), shift -> xxhash64(n, part, {segment}))))))"""
+    starts = f"sequence(1, length(text) - {GRAM_LENGTH - 1})"
+    gram = f"xxhash64(block, substring(text, start, {GRAM_LENGTH}))"
+    grams = texts.where(F.length("text") >= GRAM_LENGTH).selectExpr(
+        "hash", "is_left", f"explode(array_distinct(transform({starts}, start -> {gram}))) AS sign"
     )
+    holders = F.expr("least(count_if(is_left), count_if(NOT is_left))")
+    counted = with_group_values(grams, ["sign"], holders=holders)
+    enough = GRAM_LENGTH * max_edits + 1
+    rarest = materialize(top_k(counted, ["hash", "is_left"], ["holders", "sign"], enough))
+
+    is_common = F.col("holders") > COMMON_GRAM
+    is_short = F.length("text") < GRAM_LENGTH * (max_edits + 1)
+    bland = texts.where(~is_short).join(rarest.where(is_common), ["hash", "is_left"], "left_semi")
+    by_deletion = _deletions(texts.where(is_short).unionByName(bland), max_edits)
+    signed = by_deletion.union(rarest.where(~is_common).select(by_deletion.columns))
+
+    left = signed.where("is_left").selectExpr("sign", "hash AS left_hash")
+    right = signed.where("NOT is_left").selectExpr("sign", "hash AS right_hash")
+    return left.join(right, "sign").drop("sign").distinct()
+
+
+def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Signatures that rest on this: two close texts become equal after few deletions from each."""
+    shortened = "transform(sequence(1, length(text) + 1), i -> overlay(text, '', i, 1))"
+    for _ in range(max_edits):
+        texts = texts.withColumn("text", F.expr(f"explode(array_distinct({shortened}))"))
+    return texts.select("hash", "is_left", F.xxhash64("block", "text").alias("sign")).distinct()

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from starloom.identity.golden import ACCOUNT_CROSSWALK, customer_golden_records
-from starloom.operators.similarity import LONG_TEXT, edit_distance_join
+from starloom.operators.similarity import candidate_pairs, edit_distance_join
 from tests.awkward_extracts import table
 from tests.support import rows_of, write_extracts
 
@@ -26,10 +26,13 @@ def misspelt(draw, text):
     return text
 
 
-@pytest.mark.parametrize(("max_edits", "crowded_block"), [(2, 1000), (2, 10), (1, 10)])
-def test_edit_distance_join_finds_every_pair(spark, max_edits, crowded_block):
+@pytest.mark.parametrize(
+    ("max_edits", "crowded_block", "common"), [(2, 1000, 16), (2, 10, 16), (2, 10, 3), (1, 10, 3)]
+)
+def test_edit_distance_join_finds_every_pair(spark, monkeypatch, max_edits, crowded_block, common):
+    monkeypatch.setattr("starloom.operators.similarity.COMMON_GRAM", common)
     draw = random.Random(7)
-    lengths = [1, 2, 3, 9, 9, *range(LONG_TEXT - 2, LONG_TEXT + 4), 100]
+    lengths = [1, 2, 3, 9, 9, *range(10, 15), *range(62, 68), 100]
     stems = ["".join(draw.choices("abé😀 ", k=length)) for length in lengths]
 
     def side():
@@ -49,6 +52,30 @@ def test_edit_distance_join_finds_every_pair(spark, max_edits, crowded_block):
     assert rows_of(edit_distance_join(*sides, max_edits, crowded_block)) == expected
 
 
+@pytest.mark.parametrize(("count", "ending"), [(1000, 20), (200, 5)])
+def test_long_names_with_one_start_give_few_candidates(spark, count, ending):
+    start = "international consolidated holdings and general trading company of the north "
+    draw, letters = random.Random(8), "bdfgjkpqvwxz0123456789"
+    names = [start + "".join(draw.choices(letters, k=ending)) for _ in range(count)]
+    rows = [("busy", name, number, True) for number, name in enumerate(names)]
+    rows += [("busy", name.replace("north", "nort"), number, False) for _, name, number, _ in rows]
+    texts = spark.createDataFrame(rows, "block string, text string, hash long, is_left boolean")
+    pairs = set(rows_of(candidate_pairs(texts, 2)))
+    assert pairs >= {(number, number) for number in range(count)} and len(pairs) <= 3 * count
+
+
+def test_equal_firm_names_merge_in_any_shop_and_edits_need_length(spark, warehouse, tmp_path):
+    accounts = (1, "Acme AG", "7"), (2, "AB", "7"), (3, "AB", "8")
+    music = table("customerid company postalcode", *accounts)
+    names = {"A": "ACME AG ", "B": "ab", "C": "XY", "D": "AC", "E": "Nordkorn", "F": "Nordkorn"}
+    firms = [(code, name, "7") for code, name in (names | {"G": "Nortkorn"}).items()]
+    goods = table("customerid companyname postalcode", *firms)
+    folder = write_extracts(tmp_path / "in", {"music_customer": music, "goods_customers": goods})
+    records = customer_golden_records(spark, folder, str(warehouse.root))
+    sizes = dict(rows_of(records.select("golden_id", "accounts")))
+    assert sizes == {"CHN_1": 2, "CHN_2": 2, "CHN_3": 1, "NWD_C": 1, "NWD_D": 1, "NWD_E": 3}
+
+
 def test_golden_records_merge_by_contact_and_firm_and_keep_the_best_values(
     spark, warehouse, tmp_path
 ):
