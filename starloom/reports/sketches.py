@@ -9,6 +9,7 @@ from starloom.functions.money import line_amount, to_price
 from starloom.model import views
 from starloom.model.calendar import calendar_year
 from starloom.model.shops import SOURCE, Shop, ShopTables
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
 CUSTOMER_SKETCHES = "monthly_customer_sketches"
@@ -52,18 +53,28 @@ def approx_active_customers(
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the sales' amounts per source and calendar year, in one pass."""
+    """Estimated percentiles of the sales' amounts per source and calendar year.
+
+    The sketch works in doubles, so its values serve as cut points only. What is reported is the
+    first real amount that reaches each of them.
+    """
     tables = ShopTables.open(spark, data_dir)
 
     def amounts(shop: Shop) -> DataFrame:
         amount = line_amount("quantity", to_price("unitprice")).alias("amount")
         return views.sales(tables, shop).select(calendar_year("date"), amount)
 
-    fractions = [percent / 100 for percent in PERCENTS]
-    years = views.both_shops(amounts).groupBy(SOURCE, "year").agg(
-        F.count("amount").alias("fact_rows"),
-        F.percentile_approx("amount", fractions, QUANTILE_ACCURACY).alias("amount"),
+    sales = materialize(views.both_shops(amounts)).where("amount IS NOT NULL")
+    grouped = sales.select(F.struct(SOURCE, "year").alias("group"), "amount")
+    rounded, fractions = F.col("amount").cast("double"), [percent / 100 for percent in PERCENTS]
+    cuts = grouped.groupBy("group").agg(
+        F.percentile_approx(rounded, fractions, QUANTILE_ACCURACY).alias("cuts")
+    )
+    reaching = (F.when(rounded >= F.col("cuts")[i], F.col("amount")) for i in range(len(PERCENTS)))
+    # There is one row of cut points per shop and calendar year.
+    years = grouped.join(F.broadcast(cuts), "group").groupBy("group").agg(
+        F.count("*").alias("fact_rows"), F.array(*map(F.min, reaching)).alias("amount")
     )
     quantiles = F.inline(F.arrays_zip(F.lit(list(PERCENTS)).alias("percent"), "amount"))
-    rows = years.select(SOURCE, "year", "fact_rows", quantiles)
+    rows = years.select("group.*", "fact_rows", quantiles)
     return rows.select(SOURCE, "year", "percent", "fact_rows", "amount")

@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 from starloom.model.shops import SHOPS
 from starloom.quality.keys import JOIN_COLUMNS, approx_heavy_keys
@@ -38,6 +39,13 @@ def test_amount_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_
         assert first - slack <= percent * count / 100 <= last + slack
 
 
+def test_an_amount_beyond_double_precision_keeps_every_digit(spark, tmp_path):
+    line = {"orderid": 1, "quantity": 2_000_000_001, "unitprice": 12345.6789}
+    extracts = {"goods_orders": [{"orderid": 1}], "goods_order_details": [line]}
+    found = approx_amount_quantiles(spark, write_extracts(tmp_path, extracts)).collect()
+    assert {row.amount for row in found} == {Decimal("24691357812345.6789")}
+
+
 def test_heavy_keys_are_all_found_and_light_ones_never(spark, data_dir):
     tables, found = read_extracts(data_dir), rows_of(approx_heavy_keys(spark, data_dir))
     for table, column in JOIN_COLUMNS:
