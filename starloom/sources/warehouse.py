@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -63,15 +64,14 @@ class Release:
     def read(self, name: str, spark: SparkSession | None = None) -> DataFrame:
         """The table of that name, in the warehouse's session unless another is given."""
         table = self._table(name)
-        spark = spark or self.warehouse.spark
-        reader = spark.read.schema(StructType.fromJson(table.schema))
-        data = self.warehouse.root / "data"
-        rows = reader.parquet(*(str(data / folder) for folder in table.folders))
+        rows = self._scan(table, table.folders, spark)
         if not table.restated:
             return rows
-        value = F.col(table.partition_by).cast("string")
+        value, won = F.col(table.partition_by).cast("string"), defaultdict(list)
+        for partition, folder in table.restated.items():
+            won[folder].append(partition)
         untouched = rows.where(value.isNull() | ~value.isin(*table.restated))
-        restated = (reader.parquet(str(data / folder)) for folder in table.restated.values())
+        restated = (self._scan(table, [f], spark).where(value.isin(won[f])) for f in won)
         return reduce(DataFrame.unionByName, restated, untouched)
 
     def sql_session(self, names: Iterable[str] | None = None) -> SparkSession:
@@ -85,8 +85,13 @@ class Release:
     def last_appended(self, name: str) -> DataFrame:
         """The rows that the most recent write added to a table."""
         table = self._table(name)
-        reader = self.warehouse.spark.read.schema(StructType.fromJson(table.schema))
-        return reader.parquet(str(self.warehouse.root / "data" / table.folders[-1]))
+        return self._scan(table, table.folders[-1:])
+
+    def _scan(
+        self, table: StoredTable, folders: list[str], spark: SparkSession | None = None
+    ) -> DataFrame:
+        reader = (spark or self.warehouse.spark).read.schema(StructType.fromJson(table.schema))
+        return reader.parquet(*(str(self.warehouse.root / "data" / folder) for folder in folders))
 
     def _table(self, name: str) -> StoredTable:
         if name not in self.tables:
@@ -120,19 +125,40 @@ class Draft(Release):
 
     def replace_partition(self, name: str, value: int | str, rows: DataFrame) -> int:
         """Replace one partition with those of ``rows`` that belong to it, even if none do."""
+        return self.replace_partitions(name, [value], rows)
+
+    def replace_partitions(self, name: str, values: Collection[int | str], rows: DataFrame) -> int:
+        """Like `replace_partition`, for several partitions in one write."""
         table = self._table_accepting(name, rows)
         if not table.partition_by:
             raise ValueError(f"{name} is not partitioned")
-        inside = rows.where(F.col(table.partition_by) == value)
+        inside = rows.where(F.col(table.partition_by).isin(list(values)))
         folder, count = self._write(name, inside, table.partition_by)
-        self.tables[name] = replace(table, restated={**table.restated, str(value): folder})
+        restated = table.restated | {str(value): folder for value in values}
+        self.tables[name] = replace(table, restated=restated)
         return count
 
-    def adopt(self, name: str, schema: StructType, parent: FreshFolder) -> None:
-        """Make a table of the Parquet files in ``parent/name``, by moving them."""
+    def compact(self, name: str, newest: int, order_by: str | None = None) -> None:
+        """Rewrite the ``newest`` appends to a table as one, in ranges of ``order_by`` if given."""
+        table = self._table(name)
+        rows = self._scan(table, table.folders[-newest:])
+        if order_by:
+            # The hash lets the rows of one hot value spread over several ranges.
+            spread = F.xxhash64(*map(quoted, rows.columns))
+            rows = rows.repartitionByRange(order_by, spread).sortWithinPartitions(order_by)
+        folder, _ = self._write(name, rows)
+        self.tables[name] = replace(table, folders=[*table.folders[:-newest], folder])
+
+    def adopt(
+        self, name: str, schema: StructType, parent: FreshFolder, partition_by: str | None = None
+    ) -> None:
+        """Make a table of the Parquet files in ``parent/name``, by moving them.
+
+        If they lie in partitions, ``partition_by`` names the outermost partition column.
+        """
         folder = self.new_folder(name)
         parent.move_out(name, folder)
-        self.tables[name] = StoredTable(schema.jsonValue(), [folder.name])
+        self.tables[name] = StoredTable(schema.jsonValue(), [folder.name], partition_by)
 
     def drop(self, name: str) -> None:
         """Leave a table out of the release, if it exists. Earlier releases keep their files."""

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starloom.sources.scratch import scratch_scope
 from starloom.sources.warehouse import Draft, Warehouse
 
+# So many appends of one size are merged into one of the next size.
+COMPACTION_FAN_IN = 4
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -37,6 +41,7 @@ def publish_batches(
     table: str,
     apply: Callable[[Draft, DataFrame], object] | None = None,
     every: str | None = None,
+    ordered_by: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query that turns each micro-batch into one release of the warehouse.
 
@@ -44,20 +49,30 @@ def publish_batches(
     number is published with its rows, so a batch that Spark replays after a crash is recognised
     and skipped. The query works off what has arrived and ends, or with ``every``, an interval such
     as ``"1 minute"``, keeps running. Either way a restart resumes where it stopped.
+
+    Appended tables are compacted as the stream runs, by the column that ``ordered_by`` names for
+    them. Their folders, and the times that a row is rewritten, grow with the logarithm of the
+    number of batches. Each batch frees its own scratch tables.
     """
     bookmark, checkpoint = f"stream/{table}", warehouse.root / "streams" / table
     if bookmark in warehouse.release().progress and not checkpoint.exists():
         raise FileNotFoundError(f"{checkpoint} is gone, so it is unknown which files {table} has")
 
     def publish(batch: DataFrame, number: int) -> None:
-        with warehouse.draft() as draft:
+        with scratch_scope() as scratch, warehouse.draft() as draft:
             if number <= draft.progress.get(bookmark, -1):
                 return
+            before = dict(draft.tables)
             if apply:
                 apply(draft, batch)
             else:
                 draft.append(table, batch)
+            due = _appends_to_merge(number + 1)
+            for name, earlier in before.items():
+                if due > 1 and len(draft.tables.get(name, earlier).folders) > len(earlier.folders):
+                    draft.compact(name, due, (ordered_by or {}).get(name))
             draft.progress[bookmark] = number
+        scratch.free()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -66,3 +81,11 @@ def publish_batches(
         .trigger(**trigger)
         .start()
     )
+
+
+def _appends_to_merge(appends: int) -> int:
+    """How many of the newest folders merge after so many appends, as carries do in counting."""
+    due = 1
+    while appends % COMPACTION_FAN_IN == 0:
+        due, appends = due + COMPACTION_FAN_IN - 1, appends // COMPACTION_FAN_IN
+    return due

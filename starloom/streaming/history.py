@@ -2,30 +2,50 @@
 
 These jobs accept a row however late it is, so they can forget nothing. A state store would have
 to hold the whole history on the executors. They keep it in warehouse tables instead, published
-together with each batch, and read back only the range of ids that a batch mentions. Documents
-arrive roughly in id order, so Parquet statistics skip most of the past, and the joins against it
-are batch joins in which Spark can split a hot key.
+together with each batch and compacted in id order. A batch reads back only the stretches of ids
+that it mentions, so Parquet statistics skip the rest of the past, and it shuffles only the rows
+with its own ids. The joins are batch joins, in which Spark can split a hot key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.warehouse import Release
+from starloom.functions.casts import INTEGER_TYPES
+from starloom.functions.names import column_named
+from starloom.operators.joins import broadcast_if_few
+from starloom.sources.warehouse import Draft, Release
 
 
 def stored_near(release: Release, table: str, batch: DataFrame, id_column: str) -> DataFrame:
-    """The rows of a table, in the batch's columns, that could share an id with the batch."""
+    """The rows of a table, in the batch's columns, that share an id with the batch."""
     if table not in release.tables:
         return batch.limit(0)
     return near(release.read(table).select(batch.columns), batch, id_column)
 
 
 def near(history: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
-    """The rows of the history whose id is null or within the range of the batch's ids."""
-    low, high = batch.agg(F.min(id_column), F.max(id_column)).first()
-    return history.where(F.col(id_column).isNull() | F.col(id_column).between(low, high))
+    """The rows of the history whose id, null included, occurs in the batch.
+
+    Ids are grouped by the order of magnitude of their distance from the batch's median. That makes
+    at most 131 ranges, and gives a straggler a range of its own.
+    """
+    ids = batch.select(column_named(id_column).alias("_id"))
+    number = F.col("_id").cast("double") if ids.dtypes[0][1] in INTEGER_TYPES else F.lit(0.0)
+    distance = number - F.lit(ids.agg(F.percentile_approx(number, 0.5)).first()[0])
+    magnitude = F.signum(distance) * F.floor(F.log2(1 + F.abs(distance)))
+    ranges = ids.groupBy(magnitude).agg(F.min("_id"), F.max("_id"), F.count("*")).collect()
+
+    stored_id = column_named(id_column)
+    in_ranges = (stored_id.between(low, high) for _, low, high, _ in ranges)
+    nearby = history.where(reduce(or_, in_ranges, stored_id.isNull()))
+    wanted = broadcast_if_few(ids.distinct(), sum(count for *_, count in ranges))
+    return nearby.join(wanted, stored_id.eqNullSafe(F.col("_id")), "left_semi")
 
 
 def unseen_rows(batch: DataFrame, seen: DataFrame) -> DataFrame:
@@ -36,3 +56,32 @@ def unseen_rows(batch: DataFrame, seen: DataFrame) -> DataFrame:
     tagged = batch.withColumn("_new", F.lit(True)).union(seen.withColumn("_new", F.lit(False)))
     distinct = tagged.groupBy(batch.columns).agg(F.every("_new").alias("_new"))
     return distinct.where("_new").drop("_new")
+
+
+def merge_into_buckets(
+    draft: Draft,
+    table: str,
+    news: DataFrame,
+    key: str,
+    merge: Callable[[DataFrame], DataFrame],
+    buckets: int,
+) -> None:
+    """Update a table of one row per ``key``, rewriting only the hash buckets that ``news`` touch.
+
+    ``merge`` reduces stored and new rows to one per key. A table keeps its first number of buckets.
+    """
+    is_bucketed = f"buckets/{table}" in draft.progress
+    buckets = draft.progress.setdefault(f"buckets/{table}", buckets)
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+
+    def merged_with(stored: DataFrame) -> DataFrame:
+        rows = merge(stored.drop("bucket").unionByName(news))
+        return rows.select("*", bucket).hint("rebalance", "bucket")
+
+    if is_bucketed:
+        touched = [number for (number,) in news.select(bucket).distinct().collect()]
+        stored = draft.read(table).where(F.col("bucket").isin(touched))
+        draft.replace_partitions(table, touched, merged_with(stored))
+    else:
+        stored = draft.read(table) if table in draft.tables else news.limit(0)
+        draft.replace(table, merged_with(stored), partition_by="bucket")

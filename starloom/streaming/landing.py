@@ -42,4 +42,4 @@ def land_distinct_stream(
         draft.append(table, unseen_rows(batch, stored_near(draft, table, batch, id_column)))
 
     stream = inbox.stream(warehouse.spark, schema)
-    return publish_batches(stream, warehouse, table, append_unseen, every)
+    return publish_batches(stream, warehouse, table, append_unseen, every, {table: id_column})

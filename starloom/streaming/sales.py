@@ -13,9 +13,10 @@ from starloom.model.facts import FACT_SALES, Dimensions, keyed_headers, keyed_sa
 from starloom.model.shops import EXTRACT_SCHEMAS, GOODS, MUSIC, ShopTables
 from starloom.operators.joins import enrich, join_header
 from starloom.operators.keys import with_surrogate_key
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.feeds import Inbox, publish_batches
-from starloom.streaming.history import near, stored_near, unseen_rows
+from starloom.streaming.history import merge_into_buckets, near, stored_near, unseen_rows
 
 MUSIC_FACT = "music_factsales"
 PAIRED_ORDER_LINES = "paired_order_lines"
@@ -32,10 +33,12 @@ def append_music_facts(
 ) -> StreamingQuery:
     """Turn arriving invoice lines into fact rows, with keys that continue without gaps.
 
-    Invoices and dimensions are at rest in ``tables``. The lookups are those of the batch fact.
+    Invoices and dimensions are at rest in ``tables``. The lookups are those of the batch fact,
+    and those of the invoices are made once, when the stream starts.
     """
     dimensions = Dimensions.unkeyed(tables, MUSIC)
-    invoices = keyed_headers(tables, MUSIC, dimensions)
+    keyed = keyed_headers(tables, MUSIC, dimensions)
+    invoices = materialize(keyed.sortWithinPartitions("document_id"))
     next_key = f"next_key/{MUSIC_FACT}"
 
     def append(draft: Draft, batch: DataFrame) -> None:
@@ -85,7 +88,8 @@ def pair_orders_with_lines(
     both = headers.withColumn("is_order", F.lit(True)).unionByName(
         details.withColumn("is_order", F.lit(False)), allowMissingColumns=True
     )
-    return publish_batches(both, warehouse, PAIRED_ORDER_LINES, append_pairs, every)
+    order = {HELD_FOR_PAIRING: "orderid"}
+    return publish_batches(both, warehouse, PAIRED_ORDER_LINES, append_pairs, every, order)
 
 
 def maintain_daily_revenue(
@@ -114,29 +118,33 @@ def maintain_daily_revenue(
 
 
 def maintain_customer_latest(
-    warehouse: Warehouse, orders: Inbox, every: str | None = None
+    warehouse: Warehouse, orders: Inbox, every: str | None = None, buckets: int = 16
 ) -> StreamingQuery:
     """Keep one row per goods customer: first and last order, latest ship-to and order count.
 
     Re-sent orders are dropped first. What is latest goes by order time, never by arrival.
+
+    The table is partitioned by a hash of the customer, as ``bucket``, and a batch reads and
+    rewrites only the buckets of its own customers. Their number is fixed by the first batch; it
+    pays to choose more ``buckets`` than a batch has customers.
     """
     latest = ["last_order_at", "last_orderid", "shipaddress", "shipcity", "shipcountry"]
 
+    def merged(rows: DataFrame) -> DataFrame:
+        customers = rows.groupBy("customerid").agg(
+            F.min("first_order_at").alias("first_order_at"),
+            F.max(F.struct(*latest)).alias("latest"),
+            F.sum("order_count").alias("order_count"),
+        )
+        return customers.select("customerid", "first_order_at", "latest.*", "order_count")
+
     def upsert(draft: Draft, batch: DataFrame) -> None:
         counted = stored_near(draft, COUNTED_ORDERS, batch, "last_orderid")
         draft.append(COUNTED_ORDERS, unseen_rows(batch, counted))
-        rows = draft.last_appended(COUNTED_ORDERS).selectExpr(
+        news = draft.last_appended(COUNTED_ORDERS).selectExpr(
             "*", "last_order_at AS first_order_at", "1L AS order_count"
         )
-        if CUSTOMER_LATEST in draft.tables:
-            rows = draft.read(CUSTOMER_LATEST).unionByName(rows)
-        merged = rows.groupBy("customerid").agg(
-            F.min("first_order_at").alias("first_order_at"),
-            F.max(F.struct(*latest)).alias("latest"),
-            F.sum("order_count").alias("order_count"),
-        )
-        current = merged.select("customerid", "first_order_at", "latest.*", "order_count")
-        draft.replace(CUSTOMER_LATEST, current)
+        merge_into_buckets(draft, CUSTOMER_LATEST, news, "customerid", merged, buckets)
 
     stream = orders.stream(warehouse.spark, EXTRACT_SCHEMAS[GOODS.headers])
     timed = stream.withColumns(
@@ -144,4 +152,5 @@ def maintain_customer_latest(
     )
     usable = timed.where("customerid IS NOT NULL AND last_order_at IS NOT NULL")
     arriving = usable.select("customerid", *latest)
-    return publish_batches(arriving, warehouse, CUSTOMER_LATEST, upsert, every)
+    order = {COUNTED_ORDERS: "last_orderid"}
+    return publish_batches(arriving, warehouse, CUSTOMER_LATEST, upsert, every, order)

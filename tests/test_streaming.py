@@ -3,15 +3,18 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from starloom.crosscheck import duckdb_statement
 from starloom.model.shops import EXTRACT_SCHEMAS, ShopTables
 from starloom.operators.cleaning import Cleaning
+from starloom.sources.scratch import scratch_folder
 from starloom.streaming import landing, sales
-from starloom.streaming.feeds import Inbox
-from tests.support import assert_dense, assert_same, duck
+from starloom.streaming.feeds import Inbox, publish_batches
+from starloom.streaming.history import near
+from tests.support import assert_dense, assert_same, duck, final_plan, rows_of
 
 ORDERS, LINES = "goods_orders", "goods_order_details"
 
@@ -103,7 +106,49 @@ def test_late_and_repeated_orders_leave_the_latest_in_place(warehouse, replay, a
         return sales.maintain_customer_latest(warehouse, inbox)
 
     latest = replay(sales.CUSTOMER_LATEST, start, ORDERS, max_bytes=1)
-    assert_same(latest, expected(awkward_dir, "customer_latest"))
+    assert_same(latest.drop_columns("bucket"), expected(awkward_dir, "customer_latest"))
+
+
+def test_a_long_stream_keeps_few_folders_and_rewrites_few_buckets(warehouse, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    (tmp_path / "in").mkdir()
+    for batch in range(20):
+        ids = [0, *range(10 * batch, 10 * batch + 10)]
+        orders = {"orderid": ids, "customerid": [f"C{i // 10}" for i in ids]}
+        orders["orderdate"] = ["2024-01-01"] * len(ids)
+        pq.write_table(pa.table(orders), tmp_path / "in" / f"{batch:02}.parquet")
+    sales.maintain_customer_latest(warehouse, Inbox(str(tmp_path / "in"), 1)).awaitTermination()
+
+    counts = warehouse.read(sales.CUSTOMER_LATEST).select("customerid", "order_count")
+    assert rows_of(counts) == sorted((f"C{batch}", 10) for batch in range(20))
+    releases = [warehouse.release(number).tables for number in range(1, 21)]
+    assert max(len(tables[sales.COUNTED_ORDERS].folders) for tables in releases) <= 6
+    buckets = [tables[sales.CUSTOMER_LATEST].restated.items() for tables in releases]
+    assert all(len(after - before) == 1 for before, after in zip(buckets, buckets[1:]))
+
+
+def test_one_very_old_id_brings_back_only_its_own_history(spark, warehouse, many_tasks, configure):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    warehouse.replace("history", spark.range(100_000).selectExpr("nullif(id, 50) AS id"))
+    ids = [(None,), (3,), (99_990,), (99_991,), (99_999,)]
+    found = near(warehouse.read("history"), spark.createDataFrame(ids, "id long"), "id")
+    assert rows_of(found) == ids
+    before_scan, _, scan = final_plan(found).partition("FileScan")
+    assert "Exchange" not in before_scan and "LessThanOrEqual(id,3)" in scan
+
+
+def test_each_batch_frees_its_scratch_folders(spark, warehouse, tmp_path):
+    made = []
+
+    def append(draft, batch):
+        made.append(scratch_folder(spark, "batch"))
+        assert [folder.exists() for folder in made] == [False] * (len(made) - 1) + [True]
+        draft.append("numbers", batch)
+
+    spark.range(0, 3, 1, 3).write.parquet(str(tmp_path / "in"))
+    stream = Inbox(str(tmp_path / "in"), 1).stream(spark, "id long")
+    publish_batches(stream, warehouse, "numbers", append).awaitTermination()
+    assert len(made) == 3 and not made[-1].exists()
 
 
 def test_a_stream_whose_checkpoint_is_gone_refuses_to_start(warehouse, tmp_path):
