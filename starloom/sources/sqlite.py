@@ -27,17 +27,22 @@ SPARK_TYPES = {
     "binary": BinaryType(),
 }
 
+# SQLite's storage classes and their Spark types, the widest first.
+STORAGE_CLASSES = {"blob": "binary", "text": "string", "real": "double", "integer": "bigint"}
+
 
 @dataclass(frozen=True)
 class SqliteSource:
     """The user tables of one or more database files; a table may be sharded over several.
 
-    Files on a mount that all executors share are opened read-only and cut into rowid ranges of
-    ``rows_per_split`` rows. A file on object storage is fetched whole by one task, so large
-    sources should be sharded there. Views and ``sqlite_`` tables are skipped.
+    Tables are cut into ranges of ``rows_per_split`` rows, by rowid or else by primary key. Files
+    on a mount that all executors share are read in place. A file on remote storage is shared by at
+    most eight tasks, each of which streams it to its own disk first, so very large sources are best
+    sharded there. Views and ``sqlite_`` tables are skipped.
 
     Columns get their declared types, unless ``column_types`` maps a table and column name to
-    ``bigint``, ``double``, ``string`` or ``binary``. A value of another type fails the read.
+    ``bigint``, ``double``, ``string`` or ``binary``. A value of another type fails the read. A
+    column without a declared type gets the narrowest that holds its values in all the files.
     """
 
     spark: SparkSession
@@ -53,17 +58,14 @@ class SqliteSource:
         if table not in self._shards:
             raise LookupError(f"no table {table!r} in the files of source {self.prefix!r}")
         schema = self._schema(table)
-        splits = [
-            {"path": shard["path"], "condition": condition}
-            for shard in self._shards[table]
-            for condition in shard["splits"]
-        ]
+        shards = self._shards[table]
+        splits = [{"path": shard["path"], **split} for shard in shards for split in shard["splits"]]
         read = partial(sqlite_tasks.read_splits, table=table, schema=to_arrow_schema(schema))
         return self._one_task_each(splits).mapInArrow(read, schema)
 
     @cached_property
     def _shards(self) -> dict[str, list[dict]]:
-        """Per table, one description for each file that holds part of it. No rows are read."""
+        """Per table, one description for each file that holds part of it."""
         paths = sorted({str(StoragePath(self.spark, path).qualified()) for path in self.paths})
         if not paths:
             raise ValueError(f"source {self.prefix!r} has no database files")
@@ -76,16 +78,28 @@ class SqliteSource:
         return dict(shards)
 
     def _schema(self, table: str) -> StructType:
-        overrides = dict(self.column_types.get(table, {}))
+        overrides = self._undeclared_types(table) | dict(self.column_types.get(table, {}))
         first, *others = self._shards[table]
         columns = first["columns"] | overrides
         for shard in others:
-            if shard["columns"] | overrides != columns:
+            names_agree = shard["columns"].keys() == first["columns"].keys()
+            if not names_agree or shard["columns"] | overrides != columns:
                 raise ValueError(
                     f"table {table!r} has other columns in {shard['path']} than in {first['path']}"
                 )
         return StructType([StructField(name, SPARK_TYPES[kind]) for name, kind in columns.items()])
 
+    def _undeclared_types(self, table: str) -> dict[str, str]:
+        held = defaultdict(set)
+        for shard in self._shards[table]:
+            for name, classes in shard["columns"].items():
+                if isinstance(classes, list):
+                    held[name].update(classes)
+        return {
+            name: next((STORAGE_CLASSES[c] for c in STORAGE_CLASSES if c in classes), "string")
+            for name, classes in held.items()
+        }
+
     def _one_task_each(self, work: list[dict[str, str]]) -> DataFrame:
         rows = self.spark.createDataFrame(pa.Table.from_pylist(work))
         if len(work) <= self.spark.sparkContext.defaultParallelism:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import math
+import shutil
 import sqlite3
+import tempfile
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import ExitStack, closing, contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,6 +19,8 @@ Batches = Iterator[pa.RecordBatch]
 BATCH_BYTES = 8 << 20
 FIRST_BATCH_ROWS = 256
 MAX_BATCH_ROWS = 20_000
+# Every task that reads a remote file must download it, so such a file is cut into fewer pieces.
+REMOTE_SPLITS = 8
 
 # Fragments of a declared SQLite type and the Spark type they mean; the first match wins. Dates
 # stay text until landing parses them. Any other declared type is numeric.
@@ -35,27 +40,31 @@ ACCEPTED_VALUES = {"int64": {int}, "double": {int, float}, "string": {str}, "bin
 
 
 def describe_files(files: Batches, rows_per_split: int) -> Batches:
-    """Yield one JSON description per user table of each file: its columns and rowid ranges."""
+    """Yield one JSON description per user table of each file: its columns and its splits."""
     for path in (path for batch in files for path in batch["path"].to_pylist()):
-        with closing(_connect(path)) as database:
+        with _connect(path) as database:
             listed = database.execute("SELECT name FROM sqlite_master WHERE type = 'table'")
             for table in [name for (name,) in listed if not name.startswith("sqlite_")]:
-                in_place = _mounted_path(path) is not None
+                key, cuts = _cut_points(database, table, rows_per_split)
+                if _mounted_path(path) is None:
+                    step = math.ceil((len(cuts) + 1) / REMOTE_SPLITS)
+                    cuts = cuts[step - 1 :: step]
                 description = {
                     "path": path,
                     "table": table,
                     "columns": _column_types(database, table),
-                    "splits": _rowid_ranges(database, table, rows_per_split) if in_place else [""],
+                    "splits": [_split(key, *ends) for ends in zip([(), *cuts], [*cuts, ()])],
                 }
                 yield pa.record_batch({"description": [json.dumps(description)]})
 
 
 def read_splits(splits: Batches, table: str, schema: pa.Schema) -> Batches:
-    """Yield the rows of each (path, condition) split in batches of roughly ``BATCH_BYTES``."""
+    """Yield the rows of each split of a file in batches of roughly ``BATCH_BYTES``."""
     select = f"SELECT {', '.join(map(_quoted, schema.names))} FROM {_quoted(table)}"
     for split in (split for batch in splits for split in batch.to_pylist()):
-        with closing(_connect(split["path"])) as database:
-            cursor = database.execute(f"{select} {split['condition']}")
+        with _connect(split["path"]) as database:
+            ends = [bytes(v) if isinstance(v, list) else v for v in json.loads(split["ends"])]
+            cursor = database.execute(f"{select} WHERE {split['condition']}", ends)
             wanted = FIRST_BATCH_ROWS
             while rows := cursor.fetchmany(wanted):
                 columns = [_typed(table, f, values) for f, values in zip(schema, zip(*rows))]
@@ -83,15 +92,23 @@ def _mounted_path(path: str) -> str | None:
     return "/" + path.removeprefix("file:").lstrip("/") if path.startswith("file:") else None
 
 
-def _connect(path: str) -> sqlite3.Connection:
-    """Open a mounted file read-only; fetch a file on remote storage into memory."""
-    if mounted := _mounted_path(path):
-        return sqlite3.connect(f"file:{quote(mounted)}?mode=ro", uri=True)
-    file_system, inner_path = fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-    database = sqlite3.connect(":memory:")
-    with file_system.open_input_stream(inner_path) as stream:
-        database.deserialize(stream.read())
-    return database
+@contextmanager
+def _connect(path: str) -> Iterator[sqlite3.Connection]:
+    """Open a file read-only.
+
+    SQLite needs a real file, so a remote one is streamed into a private copy on the executor's
+    disk. Nothing else reads that copy, and it is gone when the task ends.
+    """
+    with ExitStack() as stack:
+        if (readable := _mounted_path(path)) is None:
+            file_system, inner_path = fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+            copy = stack.enter_context(tempfile.NamedTemporaryFile())
+            with file_system.open_input_stream(inner_path) as stream:
+                shutil.copyfileobj(stream, copy, BATCH_BYTES)
+            copy.flush()
+            readable = copy.name
+        address = f"file:{quote(readable)}?mode=ro"
+        yield stack.enter_context(closing(sqlite3.connect(address, uri=True)))
 
 
 def _quoted(name: str) -> str:
@@ -103,42 +120,52 @@ def _declared_columns(database: sqlite3.Connection, table: str) -> dict[str, str
     return dict(database.execute(listing, [table]))
 
 
-def _column_types(database: sqlite3.Connection, table: str) -> dict[str, str]:
+def _column_types(database: sqlite3.Connection, table: str) -> dict[str, str | list[str]]:
+    """Each column's Spark type or, if it declares none, the storage classes of all its values."""
     types = {}
     for name, declared in _declared_columns(database, table).items():
-        if not declared:
-            column = _quoted(name)
-            probe = f"SELECT typeof({column}) FROM {_quoted(table)} WHERE {column} NOT NULL"
-            (declared,) = database.execute(probe).fetchone() or ["text"]
-        matches = (kind for part, kind in DECLARED_TYPES.items() if part in declared.upper())
-        types[name] = next(matches, "double")
+        if declared:
+            matches = (kind for part, kind in DECLARED_TYPES.items() if part in declared.upper())
+            types[name] = next(matches, "double")
+        else:
+            held = f"SELECT DISTINCT typeof({_quoted(name)}) FROM {_quoted(table)}"
+            types[name] = [kind for (kind,) in database.execute(held)]
     return types
 
 
-def _rowid_ranges(database: sqlite3.Connection, table: str, size: int) -> list[str]:
-    """WHERE clauses that cut a table into pieces of at most ``size`` rows."""
+def _cut_points(database: sqlite3.Connection, table: str, size: int) -> tuple[str, list[tuple]]:
+    """The key in whose order a table is stored, and values of it at most ``size`` rows apart."""
     taken = {name.lower() for name in _declared_columns(database, table)}
-    rowid = next((alias for alias in ("rowid", "_rowid_", "oid") if alias not in taken), None)
-    if rowid is None:
-        return [""]
-
+    rowid = next((alias for alias in ("rowid", "_rowid_", "oid") if alias not in taken), "")
     source = _quoted(table)
     try:
-        (first,) = database.execute(f"SELECT min({rowid}) FROM {source}").fetchone()
+        ends = f"SELECT (SELECT min({rowid}) FROM {source}), (SELECT max({rowid}) FROM {source})"
+        first, last = database.execute(ends).fetchone()
     except sqlite3.OperationalError:
-        first = None  # The table was created WITHOUT ROWID.
-    if first is None:
-        return [""]
+        # The table was created WITHOUT ROWID, or its columns hide all the names of its rowid.
+        listing = "SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk"
+        key = ", ".join(_quoted(name) for (name,) in database.execute(listing, [table]))
+        return key, _every_nth(database, source, key, size) if key else []
 
-    (last,) = database.execute(f"SELECT max({rowid}) FROM {source}").fetchone()
     file_size = "SELECT page_count * page_size FROM pragma_page_count, pragma_page_size"
-    if last - first < database.execute(file_size).fetchone()[0]:
-        starts = list(range(first, last + 1, size))
-    else:
-        # Equal steps over sparse 64-bit ids would be nearly all empty, so count rows instead.
-        step = f"SELECT {rowid} FROM {source} WHERE {rowid} >= ? ORDER BY 1 LIMIT 1 OFFSET ?"
-        starts = [first]
-        while following := database.execute(step, [starts[-1], size]).fetchone():
-            starts.append(following[0])
-    ends = [start - 1 for start in starts[1:]] + [last]
-    return [f"WHERE {rowid} BETWEEN {start} AND {end}" for start, end in zip(starts, ends)]
+    if first is not None and last - first < database.execute(file_size).fetchone()[0]:
+        return rowid, [(start,) for start in range(first + size, last + 1, size)]
+    # Equal steps over sparse 64-bit ids would be nearly all empty, so count rows instead.
+    return rowid, _every_nth(database, source, rowid, size)
+
+
+def _every_nth(database: sqlite3.Connection, source: str, key: str, size: int) -> list[tuple]:
+    cuts = [()]
+    while True:
+        rest = f"SELECT {key} FROM {source} WHERE {_split(key, cuts[-1], ())['condition']}"
+        step = f"{rest} ORDER BY {key} LIMIT 1 OFFSET {size}"
+        if not (following := database.execute(step, cuts[-1]).fetchone()):
+            return cuts[1:]
+        cuts.append(following)
+
+
+def _split(key: str, start: tuple, end: tuple) -> dict[str, str]:
+    """The rows from ``start`` up to but without ``end``, either of which may be left open."""
+    limits = [(">=", start), ("<", end)]
+    tests = [f"({key}) {sign} ({', '.join('?' * len(value))})" for sign, value in limits if value]
+    return {"condition": " AND ".join(tests) or "1", "ends": json.dumps(start + end, default=list)}

@@ -7,9 +7,11 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
+from starloom.operators.schemas import TableSpec
 from starloom.sources import sqlite_tasks
 from starloom.sources.jdbc import JdbcDatabase
 from starloom.sources.sqlite import SqliteSource, read_sqlite
@@ -65,11 +67,33 @@ def test_shards_are_read_in_row_ranges_however_sparse_the_ids(spark, tmp_path, s
     assert rows_of(rows) == [(n * spacing, 0) for n in range(-50, 45)]
 
 
-def test_a_file_that_is_not_mounted_is_fetched_whole(spark, tmp_path, monkeypatch):
-    path = database_file(tmp_path / "a.db", "CREATE TABLE t (v INT); INSERT INTO t VALUES (1), (2)")
+def test_a_remote_file_is_shared_by_a_bounded_number_of_tasks(spark, tmp_path, monkeypatch):
+    values = ", ".join(f"({number})" for number in range(32))
+    script = f"CREATE TABLE t (v INT); INSERT INTO t VALUES {values}"
+    path = database_file(tmp_path / "a.db", script)
     monkeypatch.setattr(sqlite_tasks, "_mounted_path", lambda _: None)
     rows = read_sqlite(spark, [path], "t", rows_per_split=1)
-    assert (rows.rdd.getNumPartitions(), rows_of(rows)) == (1, [(1,), (2,)])
+    assert rows.rdd.getNumPartitions() == sqlite_tasks.REMOTE_SPLITS
+    assert rows_of(rows) == [(number,) for number in range(32)]
+
+
+def test_a_table_without_rowid_is_split_by_its_primary_key(spark, tmp_path):
+    expected = [(code, bytes([tag])) for code in ("B", "a", "é") for tag in range(7)]
+    values = ", ".join(f"('{code}', x'{tag.hex()}')" for code, tag in expected)
+    columns = "code TEXT COLLATE NOCASE, tag BLOB, PRIMARY KEY (code, tag DESC)"
+    script = f"CREATE TABLE t ({columns}) WITHOUT ROWID; INSERT INTO t VALUES {values}"
+    rows = read_sqlite(spark, [database_file(tmp_path / "a.db", script)], "t", rows_per_split=5)
+    assert (rows.rdd.getNumPartitions(), rows_of(rows)) == (5, expected)
+
+
+def test_an_untyped_column_is_typed_by_all_its_values_in_all_files(spark, tmp_path):
+    script = "CREATE TABLE t (a, b, c); INSERT INTO t VALUES "
+    paths = [
+        database_file(tmp_path / "a.db", script + "(1, NULL, 1), (2.5, NULL, 2)"),
+        database_file(tmp_path / "b.db", script + "(3, 4, 'x')"),
+    ]
+    rows = read_sqlite(spark, paths, "t")
+    assert rows_of(rows) == [(1.0, None, "1"), (2.5, None, "2"), (3.0, 4, "x")]
 
 
 @pytest.mark.parametrize("stray", ["'many'", "1.5", "x'01'"])
@@ -108,6 +132,32 @@ def test_a_database_table_is_replaced_with_every_value_intact(spark, database):
     assert set(rows_of(stored)) == {*kept, (0, " ", None, None)}
 
 
+def test_the_zone_of_the_jvm_shifts_no_timestamp(spark, database):
+    zones, moments = spark._jvm.java.util.TimeZone, [datetime(1900, 1, 1), datetime(2021, 7, 1, 1)]
+    usual = zones.getDefault()
+    try:
+        zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+        database.replace("log", spark.createDataFrame(zip(moments), "at timestamp_ntz"))
+        zones.setDefault(zones.getTimeZone("America/Los_Angeles"))
+        assert rows_of(database.read(spark, "log")) == list(zip(moments))
+        assert rows_of(database.read(spark, '(SELECT HOUR("at") h FROM log) t')) == [(0,), (1,)]
+    finally:
+        zones.setDefault(usual)
+
+
+@pytest.mark.parametrize("misfit", [(1, "b"), (None, "b"), (2, "abcde")])
+def test_the_database_enforces_declared_keys_and_lengths(spark, database, misfit):
+    def replace(*rows):
+        spec = TableSpec("stock", {"id": "int", "label": "varchar(2)"}, "id")
+        database.replace_all({"stock": spark.createDataFrame(rows, "id int, label string")}, [spec])
+
+    replace((1, "😀😀"), (3, None))
+    assert database.declarations(spark, "stock") == {"id": (True, None), "label": (False, 4)}
+    with pytest.raises(Py4JJavaError):
+        replace((1, "a"), misfit)
+    assert rows_of(database.read(spark, "stock")) == [(1, "😀😀"), (3, None)]
+
+
 def test_a_failed_database_load_leaves_the_old_table_and_no_other(spark, database):
     database.replace("stock", spark.range(2))
     broken = spark.range(5).selectExpr("string(raise_error('no good')) AS value")
