@@ -14,7 +14,11 @@ from starloom.operators.schemas import TableSpec, conform, union_all
 
 DIM_SOURCE_SYSTEM = TableSpec(
     "dimsource_system",
-    {"sourcesystemkey": "string", "source_system_name": "string", "description": "string"},
+    {
+        "sourcesystemkey": "varchar(50)",
+        "source_system_name": "varchar(100)",
+        "description": "varchar(255)",
+    },
     key="sourcesystemkey",
 )
 

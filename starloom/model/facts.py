@@ -152,11 +152,16 @@ def shop_feed(tables: ShopTables, shop: Shop, dimensions: Dimensions) -> DataFra
 
 
 def sales_fact(tables: ShopTables, dimensions: Dimensions) -> DataFrame:
-    """The whole fact under one key sequence, music sales first."""
+    """The whole fact under one key sequence, music sales first.
+
+    Each task's rows are of one shop and in date order. That takes no shuffle, and lets a reader of
+    one period skip the other pages of every Parquet file.
+    """
     # The wide amount is cheaper to recompute than to carry through the numbering.
     carried = [name for name in FACT_SALES.without_key().columns if name != "totalamount"]
     feeds = [shop_feed(tables, shop, dimensions).select(carried) for shop in SHOPS]
-    numbered = stack_with_surrogate_key(feeds, FACT_SALES.key)
+    by_date = [feed.sortWithinPartitions("datekey") for feed in feeds]
+    numbered = stack_with_surrogate_key(by_date, FACT_SALES.key)
     return numbered.withColumn("totalamount", line_amount("salesquantity", "unitprice"))
 
 

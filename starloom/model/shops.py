@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.sources.paths import StoragePath
-from starloom.sources.systems import ParquetSource
+from starloom.sources.systems import ParquetSource, absent_columns
 from starloom.sources.warehouse import Release, Warehouse
 
 SOURCE = "sourcesystemkey"
@@ -124,23 +125,36 @@ class ShopTables:
         self._read = cache(read)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name)
+        traps = {
+            column: F.raise_error(f"{name} has no column {column}").cast(kind)
+            for column, kind in self.absent(name).items()
+        }
+        return self._read(name).withColumns(traps) if traps else self._read(name)
+
+    def absent(self, name: str) -> dict[str, str]:
+        """The expected columns that a table was delivered without, and their types."""
+        delivered = {column.lower() for column in self._read(name).columns}
+        expected = (column.split() for column in EXTRACT_SCHEMAS[name].split(","))
+        return {column: kind for column, kind in expected if column not in delivered}
 
     def replacing(self, corrected: Mapping[str, DataFrame]) -> ShopTables:
         """The same tables, but with corrected versions of some."""
-        return ShopTables(self.spark, lambda n: corrected[n] if n in corrected else self[n])
+        return ShopTables(self.spark, lambda n: corrected[n] if n in corrected else self._read(n))
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> ShopTables:
         """Open a folder of ``<name>.parquet`` extracts, or the raw layer of a warehouse root.
 
-        Extracts are read with `EXTRACT_SCHEMAS`, so a column that the files lack is all null.
+        Extracts are read with `EXTRACT_SCHEMAS`. A column that the files lack is never read as
+        null: a job that uses it fails, naming the table and the column.
         """
         if (StoragePath(spark, data_dir) / "releases").exists():
             return cls.landed(Warehouse(spark, data_dir).release())
 
         def read(name: str) -> DataFrame:
-            return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+            rows = spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+            absent = absent_columns(rows)
+            return rows.drop(*absent) if absent else rows
 
         return cls(spark, read)
 

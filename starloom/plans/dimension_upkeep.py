@@ -126,8 +126,9 @@ def inferred_product_members(
 ) -> DataFrame:
     """Give placeholder keys to products that are sold before they reach the catalogue.
 
-    The product register only ever grows, so its keys are stable. The sales that got a key from
-    this run are stored with it. Returns the new placeholders and what they have sold.
+    The product register only ever grows, so its keys are stable, and a placeholder gets its name
+    once the catalogue lists it. The sales that got a key from this run are stored with it. Returns
+    the new placeholders and what they have sold.
     """
     tables, warehouse = ShopTables.open(spark, data_dir), Warehouse.at(spark, target)
     catalogue = views.both_shops(lambda shop: views.products(tables, shop))
@@ -135,6 +136,15 @@ def inferred_product_members(
     def add(draft: Draft, members: DataFrame) -> DataFrame:
         return append_missing_members(draft, PRODUCT_REGISTER, members, "product_id", "productkey")
 
+    def register_catalogue(draft: Draft) -> None:
+        listed = catalogue.select("product_id", "productname")
+        if PRODUCT_REGISTER not in draft.tables:
+            add(draft, listed)
+            return
+        merged = merge_members(draft.read(PRODUCT_REGISTER), listed, "product_id", "productkey")
+        if not merged.where("action <> 'unchanged'").isEmpty():
+            draft.replace(PRODUCT_REGISTER, merged.drop("previous_key", "action"))
+
     def sales_without_key(known: Lookup, shop: Shop) -> DataFrame:
         # Few lines lack their product, so they are picked out before they meet their headers.
         lines = known.add_key(shop, views.lines(tables, shop), "productid")
@@ -147,7 +157,7 @@ def inferred_product_members(
         )
 
     with warehouse.draft() as draft:
-        add(draft, catalogue.select("product_id", "productname"))
+        register_catalogue(draft)
         known = Lookup(draft.read(PRODUCT_REGISTER), "product_id", "productkey")
         early = materialize(views.both_shops(lambda shop: sales_without_key(known, shop)))
         placeholders = add(draft, early.select("product_id").distinct())

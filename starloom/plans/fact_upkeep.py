@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from starloom.operators.joins import distinct_after_join, join_header
 from starloom.operators.keys import split_with_surrogate_key, with_surrogate_key
 from starloom.sources.warehouse import ConcurrentChangeError, Draft, Warehouse
 
+log = logging.getLogger(__name__)
+
 FACT_BY_ENTRY = "factsales_by_entry"
 FACT_BY_YEAR = "factsales_by_year"
 
@@ -27,31 +30,52 @@ def append_batches(
     key: str,
     audit: Callable[[Draft, int], None] | None = None,
 ) -> list[int]:
-    """Append each ``batch`` of the rows that is not yet stored, in ascending order.
+    """Append the rows that are not yet stored, one ``batch`` after another in ascending order.
+
+    ``key`` continues without gaps. A batch is published together with the size and checksum that
+    it had in the source, so a job that stops anywhere can simply be run again. A batch that has
+    changed since is reopened and gains the rows that it lacks, repeats included. Nothing is ever
+    removed, so a corrected row counts as a new one.
 
-    ``key`` continues without gaps. A batch and the record that it is done are published together,
-    so a job that stops anywhere can simply be run again. A finished batch is closed: later rows
-    for it are not picked up. ``audit`` sees each batch once it is written, and can hold it back
-    by raising. Returns the batches appended.
+    ``audit`` sees each batch once it is written, and can hold it back by raising. Returns the
+    batches that gained rows.
     """
-    nothing_done = {"batches": [], "next_key": 1}
-    done = warehouse.release().progress.get(table, nothing_done)
-    pending = rows.where(~F.col("batch").isin(done["batches"]))
+    release, nothing_done = warehouse.release(), {"batches": [], "next_key": 1}
+    done, contents = release.progress.get(table, nothing_done), _batch_contents(rows)
+    changed = {b for b in contents if contents[b] != done.get("contents", {}).get(str(b))}
+    reopened = changed.intersection(done["batches"])
+    pending = rows.where(F.col("batch").isin(changed - reopened))
+    if reopened:
+        is_reopened = F.col("batch").isin(reopened)
+        stored = release.read(table).where(is_reopened).select(rows.columns)
+        pending = pending.union(rows.where(is_reopened).exceptAll(stored))
+
     batches = split_with_surrogate_key(pending, key, "batch", start=done["next_key"])
-    if not batches and table not in warehouse.release().tables:
+    if not batches and table not in release.tables:
         warehouse.replace(table, with_surrogate_key(pending, key))
     for batch, numbered in batches.items():
         with warehouse.draft() as draft:
             if draft.progress.get(table, nothing_done) != done:
                 raise ConcurrentChangeError(f"another job is appending to {table}")
             written = draft.append(table, numbered)
-            done = {"batches": [*done["batches"], batch], "next_key": done["next_key"] + written}
+            done = {
+                "batches": sorted({*done["batches"], batch}),
+                "contents": done.get("contents", {}) | {str(batch): contents[batch]},
+                "next_key": done["next_key"] + written,
+            }
             if audit:
                 audit(draft, batch)
             draft.progress[table] = done
+        log.info("appended %d rows of batch %d to %s", written, batch, table)
     return list(batches)
 
 
+def _batch_contents(rows: DataFrame) -> dict[int, str]:
+    """Each batch's row count and a checksum that does not depend on the order of its rows."""
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(19,0)"))
+    return dict(rows.groupBy("batch").agg(F.concat_ws("/", F.count("*"), checksum)).collect())
+
+
 def sales_by_entry(tables: ShopTables) -> DataFrame:
     """Goods sales with the year their order was keyed in as ``batch``, or 0 if that is unknown.
 
@@ -77,7 +101,7 @@ def batch_summary(fact: DataFrame) -> DataFrame:
 def fact_incremental_load(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Append the entry years that the stored goods fact lacks, and summarise all its batches."""
+    """Append the sales that the stored goods fact lacks by entry year, and summarise each year."""
     warehouse = Warehouse.at(spark, target)
     sales = sales_by_entry(ShopTables.open(spark, data_dir))
     append_batches(warehouse, FACT_BY_ENTRY, sales, "factsalekey")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+import re
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model.shops import SHOPS, extract_source
 from starloom.operators.cleaning import Cleaning
 from starloom.plans.ingest import ingest
+from starloom.plans.star import run_warehouse
 from starloom.sources.paths import FreshFolder, StoragePath
 from starloom.sources.systems import Source
 from starloom.sources.warehouse import Draft, Warehouse
@@ -21,6 +23,16 @@ from starloom.sources.warehouse import Draft, Warehouse
 log = logging.getLogger(__name__)
 
 MONTHLY_SALES_PROJECT = (Path(__file__).parent / "monthly_sales").absolute()
+CUSTOMER_MART_PROJECTS = [
+    (Path(__file__).parent / name).absolute() for name in ("customer_years", "customer_trend")
+]
+
+# A semicolon ends no statement inside a quotation or a comment.
+_QUOTATION = r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_SEMICOLON = re.compile(rf"(;)|{_QUOTATION}|{_COMMENT}", re.DOTALL)
+_NO_STATEMENT = re.compile(rf"(?:\s|{_COMMENT})*+", re.DOTALL)
+_CREATED_NAME = re.compile(r"\bcreate\s+(?:table|view)\s+(?:if\s+not\s+exists\s+)?`?(\w+)")
 
 
 class TransformError(RuntimeError):
@@ -33,16 +45,21 @@ def load_and_transform(
     sql_folder: str,
     cleaning: Cleaning = Cleaning(tokens=("date",)),
 ) -> list[str]:
-    """Land all sources, then run `apply_sql_transforms` over the landed tables."""
-    return apply_sql_transforms(warehouse, sql_folder, ingest(warehouse, sources, cleaning))
+    """Land all sources, then run `apply_sql_transforms` over the whole warehouse."""
+    ingest(warehouse, sources, cleaning)
+    return apply_sql_transforms(warehouse, sql_folder)
 
 
-def apply_sql_transforms(warehouse: Warehouse, sql_folder: str, inputs: Iterable[str]) -> list[str]:
+def apply_sql_transforms(
+    warehouse: Warehouse, sql_folder: str, inputs: Iterable[str] | None = None
+) -> list[str]:
     """Run the folder's ``.sql`` files in name order, and publish the tables they create.
 
-    The files see the warehouse tables named in ``inputs`` as read-only views, and everything
-    that earlier files made. They run in a catalog database of their own, so the first error stops
-    the run with nothing published. Returns the names of the published tables.
+    The files see every published table, or only those in ``inputs``, as a read-only view. A table
+    that they create takes the place of such a view from the next statement on, or from the start
+    of its ``BEGIN ... END`` block. They run in a catalog database of their own, so the first error
+    stops the run with nothing published, and tables that they don't create stay as they are.
+    Returns the names of the published tables.
     """
     folder = StoragePath(warehouse.spark, sql_folder)
     scripts = [name for name in folder.names(files_only=True) if name.endswith(".sql")]
@@ -52,7 +69,7 @@ def apply_sql_transforms(warehouse: Warehouse, sql_folder: str, inputs: Iterable
             for script in scripts:
                 log.info("running %s", script)
                 try:
-                    _run_statements(session, (folder / script).read_text())
+                    _run_statements(session, (folder / script).read_text(), draft.tables)
                 except Exception as error:
                     raise TransformError(f"{script} failed: {error}") from error
             return _take_over_tables(session, location, draft)
@@ -69,32 +86,49 @@ def _own_database(session: SparkSession, location: FreshFolder) -> Iterator[None
         session.sql(f"DROP DATABASE {database} CASCADE")
 
 
-def _run_statements(session: SparkSession, text: str) -> None:
-    # A block is parsed whole before it runs, and needs a semicolon after its last statement.
-    try:
-        session.sql(f"BEGIN {text}\nEND")
-    except ParseException:
-        session.sql(f"BEGIN {text}\n; END")
+def _run_statements(session: SparkSession, text: str, published: Collection[str]) -> None:
+    def uncover(created: Iterable[str]) -> None:
+        """Views are found first, so that of a published table must make way for its successor."""
+        for name in {name.lower() for name in published}.intersection(created):
+            session.catalog.dropTempView(name)
+
+    start = 0
+    for end in [*(found.start() for found in _SEMICOLON.finditer(text) if found[1]), len(text)]:
+        if statement := text[_NO_STATEMENT.match(text, start, end).end() : end]:
+            if statement.lower().startswith("begin"):
+                uncover(_CREATED_NAME.findall(statement.lower()))
+            try:
+                result = session.sql(statement)
+            except ParseException:
+                if end < len(text):
+                    continue  # The semicolon may lie inside a BEGIN ... END block.
+                raise
+            if result.columns:
+                result.write.format("noop").mode("overwrite").save()
+            uncover(_created_tables(session))
+        start = end + 1
+
+
+def _created_tables(session: SparkSession) -> list[str]:
+    return [row.tableName for row in session.sql("SHOW TABLES").collect() if not row.isTemporary]
 
 
 def _take_over_tables(session: SparkSession, location: FreshFolder, draft: Draft) -> list[str]:
     """Add the current database's tables to the draft; its Parquet tables are not rewritten."""
-    created = [row.tableName for row in session.sql("SHOW TABLES").collect() if not row.isTemporary]
-    movable = {name: session.table(name).schema for name in created if _is_parquet(session, name)}
-    # Views are copied first, while the tables they read are still in place.
+    created, movable = _created_tables(session), []
     for name in created:
-        if name not in movable:
+        details = json.loads(session.sql(f"DESCRIBE EXTENDED `{name}` AS JSON").first()[0])
+        if details["type"] == "MANAGED" and details.get("provider", "").lower() == "parquet":
+            outermost = next(iter(details.get("partition_columns", ())), None)
+            movable.append((name, session.table(name).schema, outermost))
+        else:
             draft.replace(name, session.table(name))
-    for name, schema in movable.items():
-        draft.adopt(name, schema, location)
+    # Files are moved last, when no view needs them in place any more.
+    for name, schema, partition_by in movable:
+        draft.adopt(name, schema, location, partition_by)
     return created
 
 
-def _is_parquet(session: SparkSession, table: str) -> bool:
-    details = json.loads(session.sql(f"DESCRIBE EXTENDED `{table}` AS JSON").first()[0])
-    return details["type"] == "MANAGED" and details.get("provider", "").lower() == "parquet"
-
-
 def load_then_sql_transforms(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -103,3 +137,15 @@ def load_then_sql_transforms(
     sources = [extract_source(spark, data_dir, shop) for shop in SHOPS]
     load_and_transform(warehouse, sources, f"file:{MONTHLY_SALES_PROJECT}")
     return warehouse.read("monthly_sales")
+
+
+def customer_trend(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Run the main job, then two bundled SQL projects that set each customer's years side by side.
+
+    The first project reads the star, and the second reads the first's output and the raw layer.
+    """
+    warehouse = Warehouse.at(spark, target)
+    run_warehouse(warehouse, [extract_source(spark, data_dir, shop) for shop in SHOPS])
+    for project in CUSTOMER_MART_PROJECTS:
+        apply_sql_transforms(warehouse, f"file:{project}")
+    return warehouse.read("customer_trend")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +56,12 @@ class FrameSource:
 
     def read(self, table: str) -> DataFrame:
         return self.tables[table]
+
+
+def absent_columns(scan: DataFrame) -> list[str]:
+    """The columns of a Parquet scan that its first or last file lacks, and would fill with null."""
+    spark, files, absent = scan.sparkSession, scan._jdf.inputFiles(), set()
+    for file in {files[0], files[len(files) - 1]} if len(files) else ():
+        held = {name.lower() for name in StoragePath(spark, unquote(file)).parquet_columns()}
+        absent.update(name for name in scan.columns if name.lower() not in held)
+    return sorted(absent)

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from starloom.operators.schemas import TableSpec
 from starloom.plans import dimension_upkeep, fact_upkeep, star, tables
 from starloom.plans.ingest import LoadError, ingest, ingest_listed
 from starloom.plans.transforms import TransformError, apply_sql_transforms
+from starloom.reports.revenue import revenue_by_quarter
 from starloom.sources.systems import FrameSource
-from tests.support import assert_dense, assert_same, duck, rows_of, statement_of
+from tests.awkward_extracts import AWKWARD_ROWS
+from tests.support import assert_dense, assert_same, duck, rows_of, statement_of, write_extracts
 
 SPEC = TableSpec("stock", {"id": "int", "label": "varchar(3)", "price": "decimal(4,2)"}, "id")
 
@@ -98,6 +101,25 @@ def test_a_failed_refresh_keeps_the_old_star_and_the_next_one_works(spark, wareh
     assert rows_of(star.key_ranges(warehouse.release())) == rows_of(star.key_ranges(first))
 
 
+def test_an_absent_column_is_named_and_never_read_as_null(spark, warehouse, tmp_path):
+    def deliver_without(table, column):
+        path = f"{folder}/{table}.parquet"
+        pq.write_table(pq.read_table(path).drop_columns(column), path)
+
+    folder, root = write_extracts(tmp_path / "in 1%", AWKWARD_ROWS), str(warehouse.root)
+    deliver_without("goods_orders", "freight")
+    star.star_refresh(spark, folder, root)
+    published = warehouse.release().tables
+    assert revenue_by_quarter(spark, folder).collect()
+
+    deliver_without("goods_order_details", "unitprice")
+    with pytest.raises(PySparkException, match="goods_order_details has no column unitprice"):
+        revenue_by_quarter(spark, folder).collect()
+    with pytest.raises(star.RefreshError, match="goods_order_details.unitprice"):
+        star.star_refresh(spark, folder, root)
+    assert warehouse.release().tables == published
+
+
 def test_ids_stored_as_doubles_and_extra_columns_change_nothing(spark, warehouse, small_dir):
     given = ShopTables.open(spark, small_dir)
 
@@ -171,6 +193,20 @@ def test_a_failing_sql_file_publishes_nothing(spark, warehouse, tmp_path, statem
     assert warehouse.read("numbers").count() == 3
 
 
+def test_sql_files_read_all_published_tables_and_replace_their_own(spark, warehouse, tmp_path):
+    warehouse.replace("numbers", spark.range(3))
+    script = """CREATE TABLE numbers AS SELECT id + 1 AS id FROM numbers; /* now; the new */
+                BEGIN
+                    CREATE TABLE parted (note STRING, id BIGINT) PARTITIONED BY (id);
+                    INSERT INTO parted SELECT 'it\\'s; here', max(id) FROM numbers;
+                END;"""
+    for highest in (3, 4):
+        apply_sql_transforms(warehouse, sql_folder(tmp_path / "sql", {"1.sql": script}))
+        assert rows_of(warehouse.read("parted")) == [("it's; here", highest)]
+    with pytest.raises(ValueError, match="is partitioned"), warehouse.draft() as draft:
+        draft.append("parted", warehouse.read("parted"))
+
+
 def test_a_table_can_be_recreated_from_a_query_over_itself(spark, warehouse):
     warehouse.replace("numbers", spark.range(3))
     tables.create_table_as(warehouse, "numbers", "SELECT string(id * 2) AS twice FROM {numbers}")
@@ -213,6 +249,36 @@ def test_a_second_run_infers_no_more_members(spark, warehouse, awkward_dir):
     assert rows_of(warehouse.read(dimension_upkeep.PRODUCT_REGISTER)) == rows_of(register)
 
 
+def test_a_placeholder_gets_its_name_and_keeps_its_key(spark, warehouse, tmp_path):
+    line = {"orderid": 1, "productid": 7}
+    sold = {"goods_orders": [{"orderid": 1}], "goods_order_details": [line]}
+    listed = {"goods_products": [{"productid": 7, "productname": "Tea"}, {"productid": 3}]}
+    for number, extracts in enumerate([sold, sold | listed]):
+        folder = write_extracts(tmp_path / str(number), extracts)
+        dimension_upkeep.inferred_product_members(spark, folder, str(warehouse.root))
+    register = warehouse.read(dimension_upkeep.PRODUCT_REGISTER)
+    assert rows_of(register) == [(1, "NWD_7", "Tea"), (2, "NWD_3", None)]
+
+
+def test_sales_that_join_a_loaded_batch_are_stored_once(spark, warehouse, tmp_path):
+    def load(name, orders, lines):
+        extracts = {
+            "goods_orders": [{"orderid": i, "entrytime": day} for i, day in enumerate(orders)],
+            "goods_order_details": [{"orderid": i, "quantity": 1} for i in lines],
+        }
+        folder = write_extracts(tmp_path / name, extracts)
+        fact_upkeep.fact_incremental_load(spark, folder, str(warehouse.root))
+        return warehouse.read(fact_upkeep.FACT_BY_ENTRY)
+
+    first = load("first", ["2024-01-01", None, "2023-01-01"], [0, 1, 2])
+    grown = ["2024-01-01", None, "2023-01-01", "2024-05-05", None], [0, 0, 1, 2, 3, 4, 4]
+    second, number = load("second", *grown), warehouse.release().number
+    keys, documents = zip(*rows_of(second.select("factsalekey", "document_id")))
+    assert_dense(keys)
+    assert sorted(documents) == grown[1] and set(first.inputFiles()) < set(second.inputFiles())
+    assert load("again", *grown).count() == 7 and warehouse.release().number == number
+
+
 def test_batches_resume_after_a_kill_without_touching_earlier_ones(spark, warehouse):
     rows = spark.range(30).selectExpr("id", "int(id % 3) AS batch")
 
