@@ -11,9 +11,11 @@ from starloom.functions.aggregates import sum_or_zero
 from starloom.functions.dates import date_key
 from starloom.functions.money import sum_line_amounts, sum_money, to_price, to_ticks, zero_if_null
 from starloom.model import views
-from starloom.model.calendar import FIRST_DAY, calendar_year
+from starloom.model.calendar import FIRST_DAY, in_calendar
 from starloom.model.facts import Dimensions, keyed_headers
 from starloom.model.shops import MUSIC, SOURCE, Shop, ShopTables
+from starloom.operators.joins import join_header
+from starloom.sources.scratch import materialize
 
 TILL_TOLERANCE = Decimal("0.01")
 
@@ -62,13 +64,23 @@ def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that an inner join to the date dimension loses: undated, too early or too late."""
-    documents = views.all_documents(ShopTables.open(spark, data_dir))
+    tables = ShopTables.open(spark, data_dir)
+
+    def lost_documents(shop: Shop) -> DataFrame:
+        # Few headers are lost. Stored, they show Spark their size before any line is shuffled.
+        headers = views.headers(tables, shop).select("document_id", "date")
+        lost = materialize(headers.where(~in_calendar("date").eqNullSafe(True)))
+        sales = join_header(views.lines(tables, shop), lost, "document_id")
+        priced = sales.withColumn("price_ticks", to_ticks("unitprice"))
+        documents = priced.groupBy(F.struct("document_id", "date").alias("document"))
+        return documents.agg(*views.sale_measures()).select("document.date", "fact_rows", "amount")
+
     reason = (
         F.when(F.col("date").isNull(), "undated")
         .when(F.year("date") < FIRST_DAY.year, "before")
         .otherwise("after")
     )
-    days = documents.where(calendar_year("date").isNull()).groupBy(
+    days = views.both_shops(lost_documents).groupBy(
         SOURCE, date_key("date").alias("datekey"), reason.alias("reason")
     )
     return days.agg(

@@ -25,9 +25,10 @@ def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     tables = ShopTables.open(spark, data_dir)
 
     def yearly(shop: Shop) -> DataFrame:
-        sales = views.sales(tables, shop).where(in_calendar("date"))
-        years = sales.groupBy("productid", F.year("date").alias("year"))
-        return years.agg(*views.sale_measures()).join(views.products(tables, shop), "productid")
+        years = views.sales(tables, shop).groupBy("productid", F.year("date").alias("year"))
+        # As a filter on the sales, this test would parse every date again to drop very few.
+        totals = years.agg(*views.sale_measures(), in_calendar(F.max("date")).alias("counts"))
+        return totals.where("counts").join(views.products(tables, shop), "productid")
 
     best = top_k(views.both_shops(yearly), [SOURCE, "year"], [F.desc("amount"), "product_id"], k)
     return best.select(SOURCE, "year", "rank", "product_id", "productname", "units", "amount")

@@ -4,6 +4,7 @@ import re
 import threading
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,10 @@ from starloom.model.shops import GOODS, MUSIC, ShopTables
 from starloom.operators.joins import distinct_after_join, with_group_values
 from starloom.plans import star
 from starloom.plans.dimension_upkeep import customer_address_history
+from starloom.predictions.recommendations import recommend
+from starloom.quality import reconciliation
 from starloom.reports import customers, products, revenue
+from starloom.sources.scratch import materialize
 from tests.support import assert_same, duck, final_plan, statement_of
 
 
@@ -67,6 +71,30 @@ def test_hot_groups_stay_splittable_next_to_an_aggregate(spark, skew_at_small_si
     assert split_join_keys(distinct_after_join(joined)) == {"team"}
 
 
+def test_the_top_of_the_chart_that_every_customer_reads_is_split(spark, skew_at_small_sizes):
+    purchases = spark.range(20_000).selectExpr("id AS customerid", "id % 50 AS trackid")
+    tracks = spark.range(50).selectExpr("id AS trackid", "id AS genreid")
+    assert "chart" in split_join_keys(recommend(purchases, tracks, k=1))
+
+
+def test_coverage_filters_the_headers_below_every_shuffle(spark, medium_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(reconciliation, "materialize", lambda r: stored.append(r) or materialize(r))
+    plan = final_plan(reconciliation.calendar_coverage(spark, medium_dir))
+    assert plan.count("BroadcastHashJoin") == 2 and not re.search("orderdate|invoicedate", plan)
+    steps = [re.findall(r"Filter |Exchange", final_plan(rows)) for rows in stored]
+    assert steps == [["Filter "], ["Filter "]]
+
+
+def test_the_fact_lies_in_date_order_and_is_summarised_in_one_scan(spark, medium_dir, warehouse):
+    star.refresh_star(warehouse, ShopTables.open(spark, medium_dir))
+    for file in warehouse.read("factsales").inputFiles():
+        rows = pq.read_table(file)
+        assert len(rows["sourcesystemkey"].unique()) == 1
+        assert rows["datekey"].drop_null() == rows["datekey"].drop_null().sort()
+    assert final_plan(star.daily_summary(warehouse.release())).count("FileScan") == 1
+
+
 def test_scans_read_only_the_columns_that_a_report_needs(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(revenue.revenue_by_quarter(spark, small_dir))
