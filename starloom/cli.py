@@ -16,10 +16,11 @@ from starloom.identity import golden, matching
 from starloom.model import facts, steps
 from starloom.model.shops import ShopTables
 from starloom.operators.cleaning import DATE_TOKENS, Cleaning
-from starloom.plans import dimension_upkeep, fact_upkeep, tables
+from starloom.plans import backlog, dimension_upkeep, fact_upkeep, tables
 from starloom.plans.ingest import ingest, ingest_listed
 from starloom.plans.star import STAR_TABLES, refresh_star, run_warehouse
-from starloom.plans.transforms import load_and_transform
+from starloom.plans.sync import sync_star
+from starloom.plans.transforms import customer_trend, load_and_transform
 from starloom.predictions import demand, genres, recommendations, risk, segments
 from starloom.quality import dates, keys, profile, reconciliation
 from starloom.reports import baskets, customers, employees, orders, products, revenue, sketches
@@ -81,6 +82,8 @@ JOBS = {
         dimension_upkeep.inferred_product_members,
         fact_upkeep.fact_incremental_load,
         fact_upkeep.fact_period_backfill,
+        backlog.open_order_backlog,
+        customer_trend,
         tables.sales_wide,
         tables.sales_documents,
         tables.ship_to_check,
@@ -122,7 +125,7 @@ def ingest_command(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def transform_command(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Land all sources, then build tables from a folder of SQL files."""
+    """Land any sources given, then run a folder of SQL files over the whole warehouse."""
     warehouse, sources = Warehouse(spark, options.warehouse), _sources(spark, options)
     print(*load_and_transform(warehouse, sources, options.sql, _cleaning(options)), sep="\n")
 
@@ -133,12 +136,19 @@ def refresh_command(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_counts(refresh_star(warehouse, ShopTables.landed(warehouse.release())))
 
 
+def sync_command(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Carry the changes in the landed raw tables into the star, keeping surrogate keys."""
+    warehouse = Warehouse(spark, options.warehouse)
+    sync_star(warehouse, ShopTables.landed(warehouse.release()))
+
+
 def export_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy tables of the newest release, by default the star, into a relational database."""
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     database = JdbcDatabase(options.url, properties)
     release = Warehouse(spark, options.warehouse).release()
-    _print_counts(database.replace_all({name: release.read(name) for name in options.tables}))
+    exported = {name: release.read(name) for name in options.tables}
+    _print_counts(database.replace_all(exported, STAR_TABLES))
 
 
 def job_command(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -173,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
                 "--source",
                 action="append",
                 type=_prefix_and_pattern,
-                required=True,
+                required=name != "transform",
+                default=[],
                 metavar="PREFIX=PATTERN",
                 help="such as cnk=extracts/music_*.parquet or nw=shards/*.sqlite; repeatable",
             )
@@ -185,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     add(ingest_command, DATE_TOKENS).add_argument("--tables", nargs="+", metavar="TABLE")
     add(transform_command, ["date"]).add_argument("--sql", required=True, metavar="FOLDER")
     add(refresh_command)
+    add(sync_command)
 
     export = add(export_command)
     export.add_argument("--url", required=True, help="JDBC URL")

@@ -4,7 +4,7 @@ import pytest
 
 from starloom.identity import matching
 from starloom.model import facts, steps
-from starloom.plans import dimension_upkeep, fact_upkeep, ingest, star, tables, transforms
+from starloom.plans import backlog, dimension_upkeep, fact_upkeep, ingest, star, tables, transforms
 from starloom.quality import dates, keys, profile, reconciliation
 from starloom.reports import baskets, customers, employees, orders, products, revenue
 from tests.support import assert_dense, assert_same, duck, rows_of, statement_of
@@ -16,6 +16,8 @@ FIXED_RESULTS = [
     ingest.ingest_selected_tables,
     ingest.order_timestamps,
     transforms.load_then_sql_transforms,
+    transforms.customer_trend,
+    backlog.open_order_backlog,
     tables.sales_wide,
     tables.sales_documents,
     tables.ship_to_check,
