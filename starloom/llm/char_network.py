@@ -92,7 +92,7 @@ class CharNetwork:
         w = self.weights
         patches = w["embedding"].take(_neighbourhoods(codes), axis=0).reshape(codes.size, -1)
         maps = (patches @ w["filters"]).reshape(*codes.shape, FILTERS)
-        peaks = np.stack([zone.start + maps[:, zone].argmax(axis=1) for zone in self._zones], axis=1)
+        peaks = np.stack([z.start + maps[:, z].argmax(axis=1) for z in self._zones], axis=1)
         strongest = np.take_along_axis(maps, peaks, axis=1) + w["filter_bias"]
         pooled = np.maximum(strongest, 0).reshape(len(codes), -1)
         hidden = np.maximum(pooled @ w["hidden"] + w["hidden_bias"], 0)

@@ -32,7 +32,7 @@ class BottomK:
             raise ValueError("k must be at least 2, and n at least 1")
 
     def fingerprint(self, docs: DataFrame) -> DataFrame:
-        """Add each row's ``sketch`` of ``text`` and its estimated ``n_shingles``, or replace them."""
+        """Add each ``text``'s ``sketch`` and estimated ``n_shingles``, or replace them."""
         sketched = docs.withColumn("sketch", self.sketch("text"))
         return sketched.withColumn("n_shingles", self.distinct_count("sketch"))
 

@@ -17,7 +17,6 @@ from starloom.llm.arrays import bounds_of
 
 CHUNK_SIZE = 2 << 20
 CHUNK_ROWS = 2048
-BROADCAST_ROWS = 1_000_000
 
 ChunkFunction = Callable[[Iterator[pa.Array]], Iterator[Sequence]]
 
@@ -70,8 +69,3 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     # Thinning first keeps the rows that meet for the final choice near ``size``.
     share = 2 * (size + 100) / max(rows.count(), 1)
     return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(size)
-
-
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Hint a broadcast for up to `BROADCAST_ROWS` narrow rows; more are joined by shuffle."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows

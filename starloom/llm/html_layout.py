@@ -172,7 +172,7 @@ class _Layout:
 
 
 def _describe(name: str, attribute_text: str, parent: Element) -> Element:
-    attributes = {key.lower(): "".join(values) for key, *values in ATTRIBUTE.findall(attribute_text)}
+    attributes = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attribute_text)}
     role = attributes.get("role", "").lower()
     is_article = name == "article" or role == "article"
     is_main = name == "main" or role == "main"

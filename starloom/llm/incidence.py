@@ -160,7 +160,8 @@ def block_product(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     (left_data, left_bounds), (right_data, right_bounds) = flat_bytes(left), flat_bytes(right)
     left_row, right_row = (row_numbers(np.diff(b) // 8) for b in (left_bounds, right_bounds))
     groups = KeyGroups(np.concatenate([left_data, right_data]).view(np.uint64))
-    left_column, right_column = np.split(groups.spread(np.arange(len(groups.keys))), [len(left_row)])
+    columns = groups.spread(np.arange(len(groups.keys)))
+    left_column, right_column = np.split(columns, [len(left_row)])
     on_right = np.bincount(right_column, minlength=len(groups.keys))
     is_dense = on_right * (groups.sizes - on_right) > DENSE_SHARE * len(left) * len(right)
 

@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import broadcast_if_few
 from starloom.llm.incidence import incidence_rows, similar_in_tile
 from starloom.llm.shelves import SHELF_BYTES
 from starloom.operators.component_tasks import contract_edges
 from starloom.operators.components import connected_components
+from starloom.operators.joins import broadcast_if_few
 from starloom.sources.scratch import materialize, materialize_observing
 
 PILOT_ROWS = 32
@@ -53,7 +53,7 @@ class JaccardJoin:
         )
 
     def copies(self) -> DataFrame:
-        """Each input row's ``n_shingles``, and as ``original_id`` the first id with the same set."""
+        """Each input row's ``n_shingles``, and as ``original_id`` the first id with that set."""
         # Rows without a digest stay out of the join, where they would all meet in one task.
         matched = self._rows.join(self._originals, "digest")
         alone = self._rows.where("digest IS NULL").withColumn("original_id", F.col("doc_id"))
@@ -78,7 +78,8 @@ class JaccardJoin:
         copies = self.copies().selectExpr("doc_id AS node", "original_id AS parent")
         components = connected_components(pilot.union(copies))
 
-        undecided = _undecided(blocks.where("blocks > 1").select(*self._members.columns), components)
+        in_wide_bands = blocks.where("blocks > 1").select(*self._members.columns)
+        undecided = _undecided(in_wide_bands, components)
         if not undecided.isEmpty():
             rest = self._multiply(_blocks(undecided, BLOCK_ROWS), connect, LINKS)
             components = connected_components(rest.union(components))

@@ -75,19 +75,26 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + size)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
-    def rewrite(self, text: Aligned) -> Aligned:
-        """From left to right, replace the longest prefix that has a rule, or keep one character."""
+    def rewrite(self, text: Aligned) -> tuple[Aligned, np.ndarray]:
+        """From left to right, replace the longest prefix that has a rule, or keep one character.
+
+        Also tells which source bytes became a single space.
+        """
         starts, ends, values = self._longest_matches(text)
         taken = _leftmost_disjoint(starts, ends)
         starts, ends, values = starts[taken], ends[taken], values[taken]
         lengths = self._terminators[np.searchsorted(self._terminators, values)] - values
 
-        widths = np.where(covered(starts, ends, len(text.data)), 0, 1)
+        size = len(text.data)
+        matched = covered(starts, ends, size)
+        widths = np.where(matched, 0, 1)
         widths[starts] = lengths
         data, moved, step = np.repeat(text.data, widths), bounds_of(widths), positions(lengths)
         replacements = self._replacements[np.repeat(values, lengths) + step]
         data[np.repeat(moved[starts], lengths) + step] = replacements
-        return Aligned(data, np.repeat(text.origin, widths), moved[text.bounds], text.ends)
+        spaces = (lengths == 1) & (self._replacements[values] == SPACE)
+        blank = np.where(matched, covered(starts[spaces], ends[spaces], size), text.data == SPACE)
+        return Aligned(data, np.repeat(text.origin, widths), moved[text.bounds], text.ends), blank
 
     def _longest_matches(self, text: Aligned) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Walk the trie from every character at once, one byte per step."""
@@ -125,12 +132,13 @@ class Normalizer:
         origin = np.arange(len(data), dtype=np.int32)
         origin[data & 0xC0 == 0x80] = 0
         text = Aligned(data, np.maximum.accumulate(origin), bounds, bounds[1:])
+        blank = data == SPACE
         if self.character_map:
-            text = self.character_map.rewrite(text)
+            text, blank = self.character_map.rewrite(text)
         if self._remove_extra_spaces:
             text = _trim_ends(_unmark_spaces(_squeeze_spaces(text)))
-            filled = np.diff(text.bounds) > 0
-            firsts = text.origin[text.bounds[:-1][filled]]
+            filled, others = np.diff(text.bounds) > 0, np.flatnonzero(~blank)
+            firsts = others[np.searchsorted(others, bounds[:-1][filled])]
         else:
             text, filled = _unmark_spaces(text), np.diff(bounds) > 0
             firsts = bounds[:-1][filled]

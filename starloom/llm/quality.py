@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import binary_rows, flat_bytes, row_numbers
-from starloom.llm.frames import bounded_sample, broadcast_if_few, text_or_empty, with_computed
+from starloom.llm.frames import bounded_sample, text_or_empty, with_computed
 from starloom.llm.words import Words, window_hashes, window_starts
+from starloom.operators.joins import broadcast_if_few
 
 # A byte is a lower-case letter, a capital, a digit, sentence punctuation, another sign, or part of
 # a character beyond ASCII.
@@ -70,7 +71,7 @@ def fit_quality_model(
     null ids and blank texts teach nothing.
     """
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-    known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
     chosen = bounded_sample(known.join(texts, "doc_id", "left_semi"), max_examples, "doc_id")
     labelled = texts.join(broadcast_if_few(chosen, max_examples), "doc_id")
     examples = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
@@ -89,8 +90,8 @@ def fit_quality_model(
     terms -= centre
     _, singular_vectors = np.linalg.eigh(terms.T @ terms)
     axes = singular_vectors[:, -dimensions:]
-    points = _unit((terms @ axes).astype(np.float64))
-    return QualityModel(centre, axes.astype(np.float64), points, table["label"].to_numpy()[has_words])
+    points, votes = _unit((terms @ axes).astype(np.float64)), table["label"].to_numpy()[has_words]
+    return QualityModel(centre, axes.astype(np.float64), points, votes)
 
 
 def term_vectors(texts: pa.Array) -> np.ndarray:

@@ -6,6 +6,8 @@ the texts, ids and spans.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def reference_sql(name: str) -> str:
+    """The plain DuckDB statement of a query, over views of the tables, where SQL can state it."""
+    return (files("starloom.llm") / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the quarter whose labels are kept for measuring accuracy."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
@@ -53,8 +60,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text, with weights learned from the pages that mark their article."""
     pages = read_table(spark, data_dir, "pages")
-    extracted = extract_main_text(pages, fit_weights(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    extracted = extract_main_text(pages, fit_weights(pages)).select("page_id", "url", "text")
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

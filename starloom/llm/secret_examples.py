@@ -21,7 +21,9 @@ from starloom.llm.frames import bounded_sample, text_or_empty
 PASSAGE_CHARS = 300
 
 # Publicly documented beginnings of access tokens, and the alphabets that tokens are drawn from.
-TOKEN_PREFIXES = "ghp_ gho_ github_pat_ glpat- sk- sk_live_ xoxb- AIza ASIA npm_ hf_ SG. eyJ".split()
+TOKEN_PREFIXES = (
+    "ghp_ gho_ github_pat_ glpat- sk- sk_live_ xoxb- AIza ASIA npm_ hf_ SG. eyJ"
+).split()
 BASE62 = string.ascii_letters + string.digits
 ALPHABETS = [
     BASE62,
@@ -44,14 +46,15 @@ COMMON_WORDS = (
 
 
 def planted_findings(docs: DataFrame, count: int = 6000, seed: int = 0) -> DataFrame:
-    """``count`` findings as ``before``, ``candidate``, ``after`` and ``is_secret``; half are secrets.
+    """``count`` rows of ``before``, ``candidate``, ``after`` and ``is_secret``; half are secrets.
 
     At most ``count`` passages of `PASSAGE_CHARS` characters are collected, each from a random
     place in its document. Without any text, findings have no context but their cue.
     """
     text = text_or_empty("text")
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - PASSAGE_CHARS, F.lit(1))) + 1
-    passages = docs.select("doc_id", F.substring(text, start.cast("int"), PASSAGE_CHARS).alias("part"))
+    part = F.substring(text, start.cast("int"), PASSAGE_CHARS)
+    passages = docs.select("doc_id", part.alias("part"))
     sample = sorted(row.part for row in bounded_sample(passages, count, "doc_id").collect()) or [""]
 
     random, findings = Random(seed), []
