@@ -34,10 +34,10 @@ def read_extracts(folder):
     return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in EXTRACT_SCHEMAS}
 
 
-def duck(data_dir, statement):
+def duck(data_dir, statement, names=EXTRACT_SCHEMAS):
     """Run a statement over a folder of extracts and return an Arrow table."""
     with duckdb.connect() as database:
-        for name in EXTRACT_SCHEMAS:
+        for name in names:
             database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         return database.sql(statement).to_arrow_table()
 
