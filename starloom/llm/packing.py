@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from starloom.llm.arrays import binary_rows, flat_bytes
 from starloom.llm.frames import text_or_empty, with_computed
@@ -64,11 +62,10 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one id")
-    definition = Path(tokenizer_path).read_text("utf-8")
-    id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
+    tokenizer = CachedTokenizer.load(tokenizer_path)
+    id_type = np.min_scalar_type(max(end_id, tokenizer.highest_id))
 
     def encode(chunks: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
-        tokenizer = CachedTokenizer(definition)
         for texts in chunks:
             ids, bounds = tokenizer.encode(texts)
             ended = np.insert(ids.astype(id_type), bounds[1:], end_id)

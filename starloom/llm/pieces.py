@@ -106,8 +106,9 @@ class PieceEncoder:
             base = np.repeat(source_bounds[:-1].astype(np.int32), counts)
             yield [list_rows(values, bounds) for values in (ids.copy(), starts - base, ends - base)]
 
-    def _segment(self, processor: SentencePieceProcessor, words: list[str]) -> pa.ListArray:
+    def _segment(self, processor: SentencePieceProcessor, column: pa.Array) -> pa.ListArray:
         """Each word's pieces, as an id and a width in normalised bytes within one 64-bit value."""
+        words = column.to_numpy(zero_copy_only=False).tolist()
         lists = pa.array(processor.encode(words, num_threads=1), pa.list_(pa.int32()))
         ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
         widths = self._widths[ids]

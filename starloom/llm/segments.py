@@ -12,10 +12,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starloom.llm.arrays import bounds_of, flat_bytes, list_rows, string_rows
+from starloom.llm.merges import WordMerger
 from starloom.llm.words import is_blank
 
 CACHE_ENTRIES = 1_000_000
-SEGMENTS_PER_CALL = 500
+CALL_SEGMENTS = 500
 
 # Unicode's white space beyond ASCII, which ends at U+3000, by the last two bytes of its UTF-8.
 WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
@@ -32,10 +33,10 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class SegmentCache:
     """Calls ``encode`` once for each distinct segment of text, and remembers its list of values."""
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
         self._encode = encode
         self._known = pa.array([], pa.large_string())
-        self._values = encode([])
+        self._values = encode(self._known)
 
     def __call__(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of the segments between ``cuts`` in UTF-8 ``data``, and their bounds."""
@@ -43,13 +44,15 @@ class SegmentCache:
             # Frequent segments turn up early, so the oldest entries are the best ones to keep.
             self._known = self._known[: CACHE_ENTRIES // 2]
             self._values = self._values[: CACHE_ENTRIES // 2]
-        count = len(self._known)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._known, string_rows(data, cuts)]))
-        new = coded.dictionary[count:].to_numpy(zero_copy_only=False).tolist()
-        parts = (new[i : i + SEGMENTS_PER_CALL] for i in range(0, len(new), SEGMENTS_PER_CALL))
-        self._values = pa.concat_arrays([self._values, *map(self._encode, parts)])
-        self._known = coded.dictionary
-        lists = self._values.take(coded.indices[count:])
+        coded = pc.dictionary_encode(string_rows(data, cuts))
+        places = pc.index_in(self._known, coded.dictionary)
+        slots = np.full(len(coded.dictionary), -1)
+        slots[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._values = pa.concat_arrays([self._values, self._encode(new)])
+        lists = self._values.take(slots).take(coded.indices)
         return lists.values.to_numpy(), lists.offsets.to_numpy()
 
 
@@ -76,18 +79,25 @@ class CachedTokenizer:
     """A ``tokenizers`` definition that encodes the segments between `pretoken_cuts` apart.
 
     That is exact for BPE behind the usual split into letters, digits and signs. A definition that
-    encodes a probe text differently when it is cut is refused.
+    encodes a probe text differently when it is cut is refused. Each task gets its own copy, and so
+    its own cache.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merger = WordMerger(self._tokenizer)
+        self.highest_id = max(self._tokenizer.get_vocab().values())
         self.encode_segments = SegmentCache(self._encode_each)
         whole = self._tokenizer.encode(PROBE_TEXT, add_special_tokens=False).ids
         if self.encode(pa.array([PROBE_TEXT]))[0].tolist() != whole:
             raise ValueError("this tokenizer's tokens reach across spaces or punctuation")
 
+    @classmethod
+    def load(cls, path: str) -> CachedTokenizer:
+        return cls(Path(path).read_text("utf-8"))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts, without added special tokens, and their bounds."""
         data, text_bounds = flat_bytes(texts)
@@ -98,7 +108,15 @@ class CachedTokenizer:
     def count(self, text: str) -> int:
         return len(self._tokenizer.encode(text, add_special_tokens=False))
 
-    def _encode_each(self, segments: list[str]) -> pa.ListArray:
+    def _encode_each(self, segments: pa.Array) -> pa.ListArray:
+        is_plain = self._merger.accepts(segments)
+        others = segments.filter(~is_plain).to_pylist()
+        parts = (others[i : i + CALL_SEGMENTS] for i in range(0, len(others), CALL_SEGMENTS))
+        lists = [self._merger.encode(segments.filter(is_plain)), *map(self._by_library, parts)]
+        place = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain))
+        return pa.concat_arrays(lists).take(place - 1)
+
+    def _by_library(self, segments: list[str]) -> pa.ListArray:
         encoded = self._tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(segments))
         return list_rows(np.array(encoded.ids, np.int32), bounds_of(counts))

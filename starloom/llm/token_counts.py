@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +25,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Store the tree beside the text. Null and empty texts have no tokens. Every row is counted on
     its own, and columns with the same names are replaced.
     """
-    definition = Path(tokenizer_path).read_text("utf-8")
+    tokenizer = CachedTokenizer.load(tokenizer_path)
 
     def index(chunks: Iterator[pa.Array]) -> Iterator[list]:
-        tokenizer = CachedTokenizer(definition)
         for texts in chunks:
             trees = _plant_trees(tokenizer, texts)
             yield [[tree.total(TOKENS) for tree in trees], [bytes(tree) for tree in trees]]
@@ -48,10 +46,9 @@ def apply_edits(counted: DataFrame, tokenizer_path: str) -> DataFrame:
     without a start, change nothing. A null text is edited as the empty one. A tree that is null or
     not of the text's length is built anew. Use the tokenizer that `count_tokens` was given.
     """
-    definition = Path(tokenizer_path).read_text("utf-8")
+    tokenizer = CachedTokenizer.load(tokenizer_path)
 
     def edit(chunks: Iterator[pa.Array]) -> Iterator[list]:
-        tokenizer = CachedTokenizer(definition)
         for rows in chunks:
             yield list(zip(*(_edit_document(tokenizer, **row) for row in rows.to_pylist())))
 
