@@ -1,6 +1,8 @@
 """Writing small extracts, and comparing Spark results with DuckDB's."""
 
 import math
+import threading
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -87,3 +89,27 @@ def final_plan(rows):
     """The physical plan as it stands after running the query."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Forget all shuffle output whenever a Spark job starts, as if its executors had vanished."""
+    status, environment = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env()
+    outputs, executor = environment.mapOutputTracker(), environment.executorId()
+    struck, finished = set(), threading.Event()
+
+    def strike_new_jobs():
+        while not finished.wait(0.002):
+            if new := set(status.getActiveJobsIds()) - struck:
+                outputs.removeOutputsOnExecutor(executor)
+                struck.update(new)
+
+    saboteur = threading.Thread(target=strike_new_jobs)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+    stages = (status.getStageInfo(s) for job in struck for s in status.getJobInfo(job).stageIds)
+    assert any(stage and stage.currentAttemptId > 0 for stage in stages), "nothing was retried"

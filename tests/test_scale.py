@@ -1,8 +1,6 @@
 """Properties of the physical plans that matter on a cluster, and recovery from lost work."""
 
 import re
-import threading
-from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +16,7 @@ from starloom.predictions.recommendations import recommend
 from starloom.quality import reconciliation
 from starloom.reports import customers, products, revenue
 from starloom.sources.scratch import materialize
-from tests.support import assert_same, duck, final_plan, statement_of
+from tests.support import assert_same, duck, final_plan, losing_shuffle_output, statement_of
 
 
 @pytest.fixture
@@ -112,30 +110,6 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, report):
     assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan(report(spark, small_dir)))
 
 
-@contextmanager
-def losing_shuffle_output(spark):
-    """Forget all shuffle output whenever a Spark job starts, as if its executors had vanished."""
-    status, environment = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env()
-    outputs, executor = environment.mapOutputTracker(), environment.executorId()
-    struck, finished = set(), threading.Event()
-
-    def strike_new_jobs():
-        while not finished.wait(0.002):
-            if new := set(status.getActiveJobsIds()) - struck:
-                outputs.removeOutputsOnExecutor(executor)
-                struck.update(new)
-
-    saboteur = threading.Thread(target=strike_new_jobs)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        saboteur.join()
-    stages = (status.getStageInfo(s) for job in struck for s in status.getJobInfo(job).stageIds)
-    assert any(stage and stage.currentAttemptId > 0 for stage in stages), "nothing was retried"
-
-
 def test_the_main_job_survives_losing_its_shuffle_output(spark, medium_dir, warehouse, many_tasks):
     with losing_shuffle_output(spark):
         summary = star.warehouse_full_run(spark, medium_dir, str(warehouse.root))
