@@ -4,6 +4,11 @@ A corpus has as many n-grams as words, far too many to shuffle as one row each.
 sums up its own n-grams and posts them as packed parcels to tellers, each of which owns a range of
 hashes. Tellers reply only about the few keys that matter. However frequent a key is, it reaches
 its teller once per shelf.
+
+There are as many tellers as shelves, so parcels get smaller as shelves get more. They keep about 60
+keys if a shelf has ``20 * sqrt(corpus bytes)`` bytes: the default up to 100 GB, and 200 MB for
+100 TB. A task needs some 25 times that in memory. Smaller shelves give the same result, but tend
+towards one shuffled row per key.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from starloom.llm.arrays import KeyGroups, binary_rows, flat_bytes, run_bounds
 
 SHELF_BYTES = 6 << 20
 ROW_OVERHEAD_BYTES = 64
+MAX_TASKS = 50_000
 PARCELS = "receiver int, sender int, keys binary, values binary"
 
 
@@ -38,8 +44,11 @@ def random_shelf(count: int, seed: int = 0) -> Column:
 
 
 def one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by a number below ``count``, so that tasks follow the data and not a setting."""
-    return rows.repartitionById(count, F.col(number)).groupBy(number)
+    """Group by a number below ``count``, so that tasks follow the data and not a setting.
+
+    Beyond `MAX_TASKS`, each task works through an equal share of the groups, one at a time.
+    """
+    return rows.repartitionById(min(count, MAX_TASKS), F.col(number)).groupBy(number)
 
 
 class Shelves:

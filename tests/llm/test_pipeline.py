@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starloom.llm.queries import read_table
+from starloom.llm.queries import near_duplicate_classes, packed_pieces, read_table, repeat_removal
 from starloom.sources.scratch import materialize
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, frame, long_text, supplied, words_of
+from tests.support import losing_shuffle_output, rows_of
 
 # Made up for the test.
 SECRET = "password = hunter2hunter2hunter2"
@@ -53,6 +54,13 @@ def test_odd_rows_and_other_columns_pass_through(spark, small_dir, stage):
     assert {row[2:] for row in result.collect()} == {tuple(CLASHING_NAMES)}
 
 
+@pytest.mark.parametrize("query", [near_duplicate_classes, repeat_removal, packed_pieces])
+def test_shuffling_stages_survive_losing_their_shuffle_output(spark, small_dir, query):
+    with losing_shuffle_output(spark):
+        disturbed = rows_of(query(spark, small_dir))
+    assert disturbed == rows_of(query(spark, small_dir))
+
+
 def test_empty_tables_give_no_sequences(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

@@ -30,7 +30,8 @@ def brute_force(rows, window):
 
 
 @pytest.mark.parametrize("window", [1, 4, 13])
-def test_exactly_the_covered_words_go(spark, window):
+def test_exactly_the_covered_words_go(spark, monkeypatch, window):
+    monkeypatch.setattr("starloom.llm.shelves.MAX_TASKS", 2)
     draw = random.Random(window)
     passage, texts = prose(draw, 60), []
     for _ in range(150):
