@@ -119,4 +119,4 @@ def _harmless(random: Random, passage: str) -> tuple[str, str]:
         str(random.choice([random.getrandbits(between(40, 64)), random.uniform(0, 1000)])),
     ]
     cue = random.choice(["", "", random.choice(HARMLESS_CUES), random.choice(SECRET_CUES)])
-    return cue, random.choice(forms)
+    return cue, random.choice(forms) + random.choice([""] * 9 + ["="])

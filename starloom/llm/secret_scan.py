@@ -28,7 +28,7 @@ RULES = {
 MODEL_KIND = "model"
 
 # The network sees every long run of token characters that is not simply a word.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]{12,}={0,2}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]{12,}(?:={1,2}(?![A-Za-z0-9+/_=]))?")
 PLAIN_WORD = re.compile(r"[A-Z]?[a-z]*|[A-Z]+")
 
 BEFORE, INSIDE, AFTER = 20, 40, 8
@@ -143,7 +143,7 @@ def _candidates(text: str, matched: list[Span]) -> Iterator[tuple[int, int]]:
     pending, reach = sorted((span[1:3] for span in matched), reverse=True), 0
     for match in CANDIDATE.finditer(text):
         candidate = match[0].rstrip(".")
-        if not PLAIN_WORD.fullmatch(candidate):
+        if not PLAIN_WORD.fullmatch(candidate.rstrip("=")):
             start, end = match.start(), match.start() + len(candidate)
             while pending and pending[-1][0] <= start:
                 reach = max(reach, pending.pop()[1])

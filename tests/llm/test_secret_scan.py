@@ -67,6 +67,7 @@ def test_unseen_findings_meet_the_recall_and_are_calibrated(spark, medium_dir, m
 
 def test_the_network_adds_what_no_rule_matches(spark, model):
     harmless = "See docs/getting-started.html on 2024-03-01T10 or call ConnectionPoolBuilder today."
+    harmless += ' Set connection_timeout=30, retry_interval="5" and notifications="off".'
     huge = long_text()
     rows = [(1, f"Use {TOKEN}."), (2, harmless), (3, f"token = {TOKEN}"), (4, f"{huge} {TOKEN}")]
     scanned = scan_secrets(frame(spark, rows, clashing=True), model).collect()
