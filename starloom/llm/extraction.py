@@ -9,7 +9,7 @@ gain and tags always cost (after Pasternack and Roth, WWW 2009).
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -18,17 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import text_or_empty, with_computed
-from starloom.llm.html_layout import TABLE_PARTS, TEXT_BLOCKS, Block, Element, Tag, lay_out
+from starloom.llm.html_layout import (
+    HEADINGS,
+    TABLE_PARTS,
+    TEXT_BLOCKS,
+    Block,
+    Element,
+    Tag,
+    lay_out,
+)
 
 # The shares assumed before any label is seen, and how many observations they count for. A "seam"
-# is a pair of tags between two boxes of the same class.
-WORD_SHARES = {"prose": 0.9, "headline": 0.9, "link": 0.05}
+# is a pair of tags between two boxes of the same class, and a "record" is explained below.
+WORD_SHARES = {"prose": 0.9, "headline": 0.9, "link": 0.05, "record": 0.01}
 TAG_SHARES = {"text": 0.9, "seam": 0.8, "table": 0.6, "box": 0.1, "anchor": 0.1, "furniture": 0.2}
 ZONE_SHARES = {"inside": 0.99, "outside": 0.001, "edge": 1e-30}
 PRIOR_WEIGHT = 200
 
 # However short it is, a headline is worth crossing a few boxes for.
 HEADLINE_WORDS = 12
+BYLINE_WORDS = 6
 
 Weights = Mapping[tuple[str, str], float]
 
@@ -105,7 +114,8 @@ def tokenize(page: str) -> list[Token]:
     """A page's words and tags. A piece of furniture counts as one tag, whatever it holds."""
     items = lay_out(page)
     texts = [item.text() if isinstance(item, Block) else "" for item in items]
-    mark = _article_mark(items, texts)
+    blocks = [(item.element, text) for item, text in zip(items, texts) if text]
+    mark, in_records = _article_mark(blocks), _record_blocks(blocks)
 
     def zone(element: Element) -> str:
         return "unmarked" if not mark else "inside" if getattr(element, mark) else "outside"
@@ -114,7 +124,7 @@ def tokenize(page: str) -> list[Token]:
     for item, text in zip(items, texts):
         element = item.element
         if text:
-            tokens += _word_tokens(item, text, zone(element))
+            tokens += _word_tokens(item, text, zone(element), element in in_records)
             closed = None
         elif isinstance(item, Block) or element.parent.in_furniture:
             continue
@@ -133,31 +143,45 @@ def tokenize(page: str) -> list[Token]:
     return tokens
 
 
-def _article_mark(items: list[Block | Tag], texts: list[str]) -> str | None:
+def _article_mark(blocks: list[tuple[Element, str]]) -> str | None:
     """How the page marks its article, if it does. Teasers beside an unmarked story don't count."""
-    blocks = [(item.element, len(text)) for item, text in zip(items, texts) if text]
+    page_size = sum(len(text) for _, text in blocks)
     for mark in ("in_article", "in_main"):
-        marked = [(element, size) for element, size in blocks if getattr(element, mark)]
+        marked = [(element, text) for element, text in blocks if getattr(element, mark)]
         has_headline = any(element.name == "h1" for element, _ in marked)
-        if has_headline or 4 * sum(size for _, size in marked) > sum(size for _, size in blocks):
+        if has_headline or 4 * sum(len(text) for _, text in marked) > page_size:
             return mark
     return None
 
 
+def _record_blocks(blocks: list[tuple[Element, str]]) -> set[Element]:
+    """The blocks of sibling boxes that each open with a byline, as unnamed comments do."""
+    boxes, siblings = defaultdict(list), defaultdict(list)
+    for element, text in blocks:
+        for box in (element, element.parent):
+            boxes[box].append((element, text))
+    for box, ((first, text), *rest) in boxes.items():
+        is_byline = text.count(" ") < BYLINE_WORDS and first.name not in HEADINGS
+        if is_byline and rest and box and box.name in ("div", "li", "section"):
+            siblings[box.parent, box.name, box.classes].append(box)
+    repeated = (box for alike in siblings.values() if len(alike) > 1 for box in alike)
+    return {element for box in repeated for element, _ in boxes[box]}
+
+
 def _tag_kind(element: Element) -> str:
     if element.name in TABLE_PARTS:
         return "table"
     return "text" if element.name in TEXT_BLOCKS else "box"
 
 
-def _word_tokens(block: Block, text: str, zone: str) -> list[Token]:
+def _word_tokens(block: Block, text: str, zone: str, in_record: bool) -> list[Token]:
     # Scripts that are written without spaces are counted by length.
     count = max(text.count(" ") + 1, len(text) // 10)
     if block.element.name == "h1":
         return [Token(zone, "headline", max(count, HEADLINE_WORDS), text)]
     if 2 * len(block.text(links_only=True)) > len(text):
         return [Token(zone, "anchor"), Token(zone, "link", count, text), Token(zone, "anchor")]
-    return [Token(zone, "prose", count, text)]
+    return [Token(zone, "record" if in_record else "prose", count, text)]
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,6 +52,12 @@ HEADER_WORDS = _names("head header")
 ARTICLE_WORDS = _names("article entry post story")
 # Class names such as "has-sidebar" or "tag-social" describe an element without naming it.
 DESCRIBING_WORDS = _names("category has no tag with without")
+# Headings that open a box of reader comments or of links to other stories.
+FURNITURE_HEADING = re.compile(
+    r"[\W\d]*((reader )?comments?|replies|responses|leave a (comment|reply)|kommentare|commentaires"
+    r"|comentarios|(related|more|popular) (articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
 
 MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))"""
@@ -68,7 +74,7 @@ LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, and what it inherits from those around it."""
+    """An element, what it inherits from those around it, and what it holds."""
 
     name: str = ""
     parent: Element | None = None
@@ -78,7 +84,10 @@ class Element:
     in_link: bool = False
     in_article: bool = False
     in_main: bool = False
+    in_code: bool = False
     holds_story: bool = False
+    holds_headline: bool = False
+    size: int = 0
 
 
 @dataclass(slots=True)
@@ -109,10 +118,14 @@ def lay_out(page: str) -> list[Block | Tag]:
             layout.close(name)
         else:
             layout.open(name, attributes)
+    for element in reversed(layout.elements):
+        element.parent.size += element.size
+        element.parent.holds_story |= element.holds_story
+        element.parent.holds_headline |= element.holds_headline
+    # Whatever wraps the marked story, or a headline and most of the page, is no furniture.
     for element in layout.elements:
-        element.in_furniture = element.parent.in_furniture or (
-            element.is_furniture and not element.holds_story
-        )
+        wraps = element.holds_story or element.holds_headline and 2 * element.size > layout.size
+        element.in_furniture = element.parent.in_furniture or element.is_furniture and not wraps
     return layout.items
 
 
@@ -137,6 +150,7 @@ class _Layout:
     def __init__(self) -> None:
         self.items: list[Block | Tag] = []
         self.elements: list[Element] = []
+        self.size = 0
         self._current = Element()
         self._open_blocks = [self._current]
         self._open_names: Counter[str] = Counter()
@@ -145,8 +159,14 @@ class _Layout:
         if not self.items or not isinstance(self.items[-1], Block):
             if text.isspace():
                 return
-            self.items.append(Block(self._open_blocks[-1]))
+            block = self._open_blocks[-1]
+            if block.name in HEADINGS and FURNITURE_HEADING.fullmatch(text):
+                opens_box = self.items[-2:-1] == [Tag(block.parent, opens=True)]
+                block.parent.is_furniture |= opens_box and not block.in_article
+            self.items.append(Block(block))
         self.items[-1].runs.append((text, self._current))
+        self._current.size += len(text)
+        self.size += len(text)
 
     def open(self, name: str, attributes: str) -> None:
         if name in BLOCKS:
@@ -183,18 +203,19 @@ def _describe(name: str, attribute_text: str, parent: Element) -> Element:
         in_link=parent.in_link or name == "a" and "href" in attributes,
         in_article=parent.in_article or is_article,
         in_main=parent.in_main or is_main,
+        in_code=parent.in_code or name in ("code", "pre"),
+        holds_story=is_main or name == "h1" and parent.in_article,
+        holds_headline=name == "h1",
     )
-    element.is_furniture = name not in ("html", "body") and _is_furniture(element, attributes, role)
-
-    # Whatever wraps the main region or an article's headline is no furniture, despite its name.
-    if is_main or name == "h1" and element.in_article:
-        wrapper = element
-        while wrapper and not wrapper.holds_story:
-            wrapper.holds_story, wrapper = True, wrapper.parent
+    # An article within an article is a comment on it, by the HTML standard.
+    if is_article and parent.in_article or name in FURNITURE_TAGS:
+        element.is_furniture = True
+    elif (attributes or name == "header") and name not in ("html", "body") and not element.in_code:
+        element.is_furniture = _is_named_as_furniture(element, attributes, role)
     return element
 
 
-def _is_furniture(element: Element, attributes: dict[str, str], role: str) -> bool:
+def _is_named_as_furniture(element: Element, attributes: dict[str, str], role: str) -> bool:
     words = {"header"} if element.name == "header" else set()
     # The id of a heading is usually made from its text.
     own_id = "" if element.name in HEADINGS else attributes.get("id", "")
@@ -203,8 +224,7 @@ def _is_furniture(element: Element, attributes: dict[str, str], role: str) -> bo
         words |= set() if parts & DESCRIBING_WORDS else parts
     heads_article = element.in_article or element.in_main or words & ARTICLE_WORDS
     return bool(
-        element.name in FURNITURE_TAGS
-        or role in FURNITURE_ROLES
+        role in FURNITURE_ROLES
         or words & FURNITURE_WORDS
         or (words & HEADER_WORDS and not heads_article)
         or "hidden" in attributes

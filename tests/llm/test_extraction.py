@@ -37,6 +37,9 @@ LAYOUTS = {
     f"<div class=p>{SECOND}</div><div class=p>The end.</div><div hidden>{ASIDE}</div>",
     "table": f"<title>No</title><table><tr><td>{LINKS}<td>{TITLE}{FIRST}<br><br>{SECOND}<br>"
     f"The end.<td>{LINKS}</table>",
+    "unnamed comments": f"<div>{TITLE}{BODY}</div><div>{3 * f'<div><b>Al</b><p>{ASIDE}</div>'}",
+    "titled comments": f"<div>{TITLE}{BODY}</div><div><h3>2 Comments</h3><p>{ASIDE}<p>{ASIDE}",
+    "unclosed menu": f"<div class=nav>{LINKS}<div>{TITLE}{BODY}</div>",
     "wrapped": f"<form><div class=sidebar-layout><article>{TITLE}{BODY}</article>"
     "<article><h2>Next</h2><p>A teaser of another story</article></div></form>",
 }
