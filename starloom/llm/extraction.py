@@ -18,15 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import text_or_empty, with_computed
-from starloom.llm.html_layout import (
-    HEADINGS,
-    TABLE_PARTS,
-    TEXT_BLOCKS,
-    Block,
-    Element,
-    Tag,
-    lay_out,
-)
+from starloom.llm.html_layout import HEADINGS, TABLE_PARTS, TEXT_BLOCKS, Block, Element, lay_out
 
 # The shares assumed before any label is seen, and how many observations they count for. A "seam"
 # is a pair of tags between two boxes of the same class, and a "record" is explained below.

@@ -31,6 +31,7 @@ ROWS = pa.schema(
         "doc_id": pa.int64(),
         "size": pa.int64(),
         "digest": pa.binary(),
+        "row_id": pa.int64(),
         "columns": pa.binary(),
         "prefix": pa.list_(pa.int64()),
         "core_length": pa.int64(),
@@ -49,7 +50,8 @@ def incidence_rows(docs: DataFrame, n: int, threshold: Fraction, shelf_bytes: in
     shared ones only. With fewer than ``threshold * size`` of those, a row can have no partner and
     all the other fields are null. Otherwise:
 
-    - ``digest`` is equal for equal sets. Of those on one shelf, only the first has columns.
+    - ``digest`` is equal for equal sets. Of those on one shelf, only the first has columns and
+      a unique ``row_id``.
     - ``prefix`` holds the rarest columns, so many that every partner has one in its own prefix.
     - A partner of the same size or larger even has one of the first ``core_length``.
     """
@@ -105,7 +107,7 @@ def _build_rows(
     frequency[shared] = totals
     sizes, n_shared = np.diff(bounds).tolist(), row_sums(frequency > 1, bounds).tolist()
 
-    rows, digests = [], set()
+    rows, digests, first_row_id = [], set(), shelf["shelf"][0].as_py() << 32
     for doc_id, start, size, count in zip(shelf["doc_id"].to_pylist(), bounds, sizes, n_shared):
         rows.append(row := {"doc_id": doc_id, "size": size})
         spare = count - math.ceil(threshold * size)
@@ -115,7 +117,7 @@ def _build_rows(
         row["digest"] = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
         if row["digest"] not in digests:
             digests.add(row["digest"])
-            columns = own[counts > 1]
+            row["row_id"], columns = first_row_id + len(rows), own[counts > 1]
             rarest = np.argsort(counts[counts > 1], kind="stable")[: spare + 1]
             row["columns"], row["prefix"] = columns.tobytes(), columns[rarest].view(np.int64)
             row["core_length"] = count - math.ceil(2 * threshold / (1 + threshold) * size) + 1

@@ -48,14 +48,13 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         self._rows = materialize(incidence_rows(docs, n, self._threshold, shelf_bytes))
         self._filled = self._rows.where("columns IS NOT NULL")
-        self._originals = _stored(
-            self._filled.groupBy("digest").agg(F.min("doc_id").alias("original_id"))
-        )
+        first = F.min("doc_id").alias("original_id"), F.min_by("row_id", "doc_id").alias("first")
+        self._originals = _stored(self._filled.groupBy("digest").agg(*first))
 
     def copies(self) -> DataFrame:
         """Each input row's ``n_shingles``, and as ``original_id`` the first id with that set."""
         # Rows without a digest stay out of the join, where they would all meet in one task.
-        matched = self._rows.join(self._originals, "digest")
+        matched = self._rows.join(self._originals, "digest").drop("first")
         alone = self._rows.where("digest IS NULL").withColumn("original_id", F.col("doc_id"))
         return matched.unionByName(alone).selectExpr("doc_id", "size AS n_shingles", "original_id")
 
@@ -92,24 +91,26 @@ class JaccardJoin:
     @cached_property
     def _members(self) -> DataFrame:
         """The originals in each ``band``. Of a similar pair, at least one is ``core`` there."""
-        originals = self._filled.join(self._originals, "digest").where("doc_id = original_id")
-        cells = originals.selectExpr(
-            "doc_id", "size", "core_length", "posexplode(prefix) AS (place, gram)"
-        ).selectExpr("doc_id", "size", "gram", "place < core_length AS core")
+        originals = self._filled.join(self._originals, "digest").where("row_id = first")
+        cells = originals.selectExpr("*", "posexplode(prefix) AS (place, gram)").selectExpr(
+            "row_id", "doc_id", "size", "gram", "place < core_length AS core"
+        )
+        band = F.expr("min_by(row_id, doc_id) FILTER (WHERE core) AS band")
         bands = (
             cells.groupBy("gram")
-            .agg(F.expr("min(doc_id) FILTER (WHERE core) AS band"), F.count("*").alias("holders"))
+            .agg(band, F.count("*").alias("holders"))
             .where("band IS NOT NULL AND holders > 1")
         )
-        members = cells.join(_stored(bands.drop("holders")), "gram").groupBy("band", "doc_id")
+        banded = cells.join(_stored(bands.drop("holders")), "gram")
+        members = banded.groupBy("band", "row_id", "doc_id")
         return materialize(members.agg(F.max("size").alias("entries"), F.max("core").alias("core")))
 
     def _multiply(
         self, blocks: DataFrame, task: Callable[[pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Run ``task`` on each tile of a leading block and any block of the same band."""
-        places = _stored(blocks.select("doc_id", "band", "block", "blocks", "leading_blocks"))
-        rows = self._filled.select("doc_id", "size", "columns").join(places, "doc_id")
+        places = _stored(blocks.select("row_id", "band", "block", "blocks", "leading_blocks"))
+        rows = self._filled.select("row_id", "doc_id", "size", "columns").join(places, "row_id")
         partners = F.expr("sequence(0, if(block < leading_blocks, blocks, leading_blocks) - 1)")
         tiles = rows.withColumn("partner", F.explode(partners)).select(
             "band",
@@ -165,7 +166,7 @@ def _blocks(members: DataFrame, block_rows: int) -> DataFrame:
         (blocks_for(leads) + blocks_for(~leads)).alias("blocks"),
     )
     # The row that names a band is the likeliest source of its near copies, so it joins block 0.
-    lot = F.when(F.col("doc_id") == F.col("band"), 0).otherwise(F.xxhash64("doc_id"))
+    lot = F.when(F.col("row_id") == F.col("band"), 0).otherwise(F.xxhash64("row_id"))
     leading = F.col("leading_blocks")
     following = leading + F.pmod(lot, F.col("blocks") - leading)
     block = F.when(leads, F.pmod(lot, leading)).otherwise(following)

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starloom.llm.arrays import binary_rows, flat_bytes
 from starloom.llm.frames import text_or_empty, with_computed
 from starloom.llm.segments import CachedTokenizer
-from starloom.llm.shelves import count_shelves, one_task_each, random_shelf
+from starloom.llm.shelves import deal, one_task_each
 
 GROUP_BYTES = 8 << 20
 
@@ -58,7 +58,8 @@ def pack_documents(
     than ``max_padding`` of a group would be padding, to empty the lightest sequences into the gaps.
 
     A null or empty text is the end id alone. Every row is packed, also if it repeats or has no id.
-    Ties go by ``doc_id``, so the result depends on the rows and ``seed`` only.
+    Ties go by ``doc_id``. The result depends on the rows and ``seed`` only, unless the repeats of
+    a single row exceed a group.
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one id")
@@ -72,11 +73,10 @@ def pack_documents(
             yield [binary_rows(ended, bounds + np.arange(len(bounds)))]
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    groups = count_shelves(texts, group_bytes)
-    dealt = texts.withColumn("group", random_shelf(groups, seed))
+    dealt, groups = deal(texts, group_bytes, seed)
     encoded = with_computed(dealt, text_or_empty("text"), encode, "ids binary").drop("text")
     pack = partial(_pack_group, id_type, capacity, max_padding)
-    return one_task_each(encoded, "group", groups).applyInArrow(
+    return one_task_each(encoded, "shelf", groups).applyInArrow(
         lambda group: pack(group), from_arrow_schema(PIECES)
     )
 
@@ -157,7 +157,7 @@ def _pack_group(id_type: np.dtype, capacity: int, max_padding: float, group: pa.
     bins = _close_gaps(first_fit_decreasing(pieces, capacity), capacity, max_padding)
 
     doc_ids, rows = group["doc_id"].to_pylist(), []
-    for sequence_id, held in enumerate(bins, start=group["group"][0].as_py() << 32):
+    for sequence_id, held in enumerate(bins, start=group["shelf"][0].as_py() << 32):
         offset = 0
         for row, start, length in held:
             tokens = ids[row][start : start + length].tobytes()

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import KeyGroups, binary_rows, flat_bytes, run_bounds
+from starloom.sources.scratch import materialize
 
 SHELF_BYTES = 6 << 20
 ROW_OVERHEAD_BYTES = 64
@@ -32,15 +33,27 @@ MAX_TASKS = 50_000
 PARCELS = "receiver int, sender int, keys binary, values binary"
 
 
-def count_shelves(docs: DataFrame, shelf_bytes: int) -> int:
-    """How many shelves it takes to hold about ``shelf_bytes`` of ``text`` each."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
-    return math.ceil((docs.agg(F.sum(size)).first()[0] or 1) / shelf_bytes)
+def deal(docs: DataFrame, shelf_bytes: int, seed: int = 0) -> tuple[DataFrame, int]:
+    """Give each row a random ``shelf`` of about ``shelf_bytes`` of text, and count the shelves.
+
+    The shelf follows from ``doc_id`` and ``text``, so it is the same on recomputation. A row that
+    repeats often enough to overfill its shelf is spread by position instead, and stored that way.
+    """
 
+    def shelved(rows: DataFrame, number: Column) -> DataFrame:
+        return rows.withColumn("shelf", F.pmod(number, F.lit(count)).cast("int"))
 
-def random_shelf(count: int, seed: int = 0) -> Column:
-    """A shelf for each ``doc_id`` and ``text``: even for copies, and the same on recomputation."""
-    return F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(count)).cast("int")
+    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
+    lots = docs.groupBy(lot.alias("lot")).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    # There are fewer overfull lots than shelves.
+    overfull = F.when(F.col("all") - F.col("one") > shelf_bytes, F.col("lot"))
+    total, crowds = lots.agg(F.sum("all"), F.collect_list(overfull)).first()
+    count = math.ceil((total or 1) / shelf_bytes)
+    if not crowds:
+        return shelved(docs, lot), count
+    spread = shelved(docs.where(lot.isin(crowds)), F.xxhash64(F.monotonically_increasing_id()))
+    return shelved(docs.where(~lot.isin(crowds)), lot).union(materialize(spread)), count
 
 
 def one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
@@ -55,8 +68,7 @@ class Shelves:
     """Documents that several passes read shelf by shelf, from one shuffle."""
 
     def __init__(self, docs: DataFrame, shelf_bytes: int):
-        self.count = count_shelves(docs, shelf_bytes)
-        shelved = docs.withColumn("shelf", random_shelf(self.count))
+        shelved, self.count = deal(docs, shelf_bytes)
         self._shelves = one_task_each(shelved, "shelf", self.count)
 
     def read(self, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
