@@ -8,6 +8,7 @@ table gives an empty one.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from starloom.llm.queries import PASS_SCORE, read_table, training_labels, traini
 from starloom.llm.repeats import remove_repeats
 from starloom.llm.secret_examples import planted_findings
 from starloom.llm.secret_scan import fit_secret_model, redact_secrets
-from starloom.sources.scratch import materialize
+from starloom.session import build_session
+from starloom.sources.scratch import ScratchScope, materialize, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,13 +65,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, with each result written as Parquet and read again."""
+    """Apply the stages to ``documents``, with each result written as Parquet and read again.
+
+    What a stage wrote is freed as soon as the next one has finished.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    earlier = ScratchScope()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope() as scratch:
+            docs = materialize(stage(spark, docs, sf_dir))
+        earlier.free()
+        earlier = scratch
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
 def _in_same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step without letting the columns that it adds replace or join those of ``docs``."""
     names = [
@@ -83,3 +100,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
