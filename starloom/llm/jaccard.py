@@ -71,16 +71,21 @@ class JaccardJoin:
         which connects a crowd of near copies at linear cost. Of the rest, only the tiles that
         could still connect something are multiplied.
         """
-        connect = partial(_spanning_links, self._threshold)
+
+        def connect(tiles: DataFrame) -> DataFrame:
+            # Stored, so that no task needs a second Python process for the components.
+            task = partial(_spanning_links, self._threshold)
+            return materialize(self._multiply(tiles, task, LINKS))
+
         blocks = _blocks(self._members.withColumn("leads", F.lit(True)), PILOT_ROWS)
-        pilot = self._multiply(blocks.withColumn("leading_blocks", F.lit(1)), connect, LINKS)
+        pilot = connect(blocks.withColumn("leading_blocks", F.lit(1)))
         copies = self.copies().selectExpr("doc_id AS node", "original_id AS parent")
         components = connected_components(pilot.union(copies))
 
         in_wide_bands = blocks.where("blocks > 1").select(*self._members.columns)
         undecided = _undecided(in_wide_bands, components)
         if not undecided.isEmpty():
-            rest = self._multiply(_blocks(undecided, BLOCK_ROWS), connect, LINKS)
+            rest = connect(_blocks(undecided, BLOCK_ROWS))
             components = connected_components(rest.union(components))
 
         linked = self._rows.join(components, F.col("doc_id") == F.col("node"), "left")
