@@ -28,19 +28,23 @@ def text_or_empty(column: str | Column) -> Column:
 
 
 def with_computed(
-    rows: DataFrame, source: Column, compute: ChunkFunction, schema: str
+    rows: DataFrame,
+    source: Column,
+    compute: ChunkFunction,
+    schema: str,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same name.
 
-    ``compute`` runs once per task. It gets ``source`` in chunks of bounded size, where a value
-    beyond that size comes alone, and yields the new columns for each chunk. No other column
-    leaves the JVM.
+    ``compute`` runs once per task. It gets ``source`` in chunks of up to ``chunk_size`` bytes or
+    elements, where a longer value comes alone, and yields the new columns for each chunk. No other
+    column leaves the JVM.
     """
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in compute(chunk for batch in batches for chunk in _chunks(batch)):
+        for columns in compute(chunk for batch in batches for chunk in _chunks(batch, chunk_size)):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
 
@@ -51,13 +55,13 @@ def with_computed(
     return rows.withColumn(result, once(source)).withColumns(columns).drop(result)
 
 
-def _chunks(values: pa.Array) -> Iterator[pa.Array]:
+def _chunks(values: pa.Array, size: int) -> Iterator[pa.Array]:
     bulk = values.field(0) if pa.types.is_struct(values.type) else values
     measure = pc.list_value_length if pa.types.is_list(bulk.type) else pc.binary_length
     bounds = bounds_of(measure(bulk).fill_null(0).to_numpy())
     start = 0
     while start < len(values):
-        fitting = np.searchsorted(bounds, bounds[start] + CHUNK_SIZE, "right") - 1 - start
+        fitting = np.searchsorted(bounds, bounds[start] + size, "right") - 1 - start
         count = int(np.clip(fitting, 1, CHUNK_ROWS))
         yield values.slice(start, count)
         start += count

@@ -18,12 +18,15 @@ from starloom.llm.frames import text_or_empty, with_computed
 from starloom.llm.piece_normalizer import SPACE, SPACE_MARK, Normalizer, message_fields
 from starloom.llm.segments import SegmentCache
 
+# Alignment takes some 80 bytes of memory for each byte of text, so chunks are smaller than usual.
+CHUNK_BYTES = 1 << 20
+
 # Appended to a model, this message clears its character map, its dummy prefix and its removal of
 # spaces, so that the library only segments.
 NO_NORMALIZATION = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False) -> DataFrame:
     """Add each ``text``'s piece ``ids``, and their ``starts`` and ``ends`` in its UTF-8 bytes.
 
     The ids are those of the sentencepiece library, without begin or end ids. Spans refer to the
@@ -31,11 +34,19 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     character, the last spans it and the others are empty, as is the dummy prefix by itself.
 
     Null and empty texts give empty arrays. Every row is encoded on its own, and columns with the
-    same names are replaced.
+    same names are replaced. ``round_trip`` also does the work of `decode_pieces`, and saves each
+    task a second Python process.
     """
-    encoder = PieceEncoder(Path(model_path).read_bytes())
-    schema = "ids array<int>, starts array<int>, ends array<int>"
-    return with_computed(docs, text_or_empty("text"), encoder.encode, schema)
+    model = Path(model_path).read_bytes()
+    encoder = PieceEncoder(model)
+
+    def encode(chunks: Iterator[pa.Array]) -> Iterator[list]:
+        decoder = SentencePieceProcessor(model_proto=model)
+        for ids, *spans in encoder.encode(chunks):
+            yield [ids, *spans, _decode(decoder, ids)] if round_trip else [ids, *spans]
+
+    schema = "ids array<int>, starts array<int>, ends array<int>" + round_trip * ", decoded string"
+    return with_computed(docs, text_or_empty("text"), encode, schema, CHUNK_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -47,15 +58,19 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     model = Path(model_path).read_bytes()
 
     def decode(chunks: Iterator[pa.Array]) -> Iterator[list]:
-        processor = SentencePieceProcessor(model_proto=model)
+        decoder = SentencePieceProcessor(model_proto=model)
         for lists in chunks:
-            values, lengths = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
-            bounds = bounds_of(values.is_valid().to_numpy(zero_copy_only=False))[bounds_of(lengths)]
-            ids = values.drop_null().to_numpy()
-            ids = np.where((ids >= 0) & (ids < len(processor)), ids, processor.unk_id())
-            yield [[processor.decode(own.tolist()) for own in np.split(ids, bounds[1:-1])]]
+            yield [_decode(decoder, lists)]
+
+    return with_computed(encoded, F.col("ids"), decode, "decoded string", CHUNK_BYTES)
+
 
-    return with_computed(encoded, F.col("ids"), decode, "decoded string")
+def _decode(decoder: SentencePieceProcessor, lists: pa.ListArray) -> list[str]:
+    values, lengths = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
+    bounds = bounds_of(values.is_valid().to_numpy(zero_copy_only=False))[bounds_of(lengths)]
+    ids = values.drop_null().to_numpy()
+    ids = np.where((ids >= 0) & (ids < len(decoder)), ids, decoder.unk_id())
+    return [decoder.decode(own.tolist()) for own in np.split(ids, bounds[1:-1])]
 
 
 class PieceEncoder:

@@ -16,7 +16,7 @@ from starloom.llm.frames import text_or_empty
 from starloom.llm.jaccard import JaccardJoin
 from starloom.llm.neighbours import nearest_neighbours
 from starloom.llm.packing import pack_documents
-from starloom.llm.pieces import decode_pieces, encode_pieces
+from starloom.llm.pieces import encode_pieces
 from starloom.llm.quality import fit_quality_model
 from starloom.llm.repeats import remove_repeats
 from starloom.llm.secret_examples import planted_findings
@@ -73,8 +73,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
     model = vocabulary_path("piece_bpe_32k.model")
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded.select("doc_id", "ids"), model).select(
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model, round_trip=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
