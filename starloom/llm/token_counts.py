@@ -39,21 +39,26 @@ def apply_edits(counted: DataFrame, tokenizer_path: str) -> DataFrame:
     """Apply each row's ``edits`` in order, and update ``text``, ``n_tokens`` and ``token_tree``.
 
     An edit is a struct of ``start``, ``length`` and ``replacement``, in code points of the text as
-    the earlier edits left it. Only the leaves that it touches or borders on are encoded again, and
-    ``n_reencoded`` tells how many code points that took.
+    the earlier edits left it. Only the leaves that it touches or borders on are encoded again.
+    ``n_reencoded`` tells how many code points that took, and ``n_tokens_before`` the old count.
 
     Spans are clipped to the text. A null length or replacement is empty. Null edits, and those
-    without a start, change nothing. A null text is edited as the empty one. A tree that is null or
-    not of the text's length is built anew. Use the tokenizer that `count_tokens` was given.
+    without a start, change nothing. A null text is edited as the empty one. A tree that is absent,
+    null or not of the text's length is built first. Use the tokenizer that the trees came from.
     """
     tokenizer = CachedTokenizer.load(tokenizer_path)
 
     def edit(chunks: Iterator[pa.Array]) -> Iterator[list]:
         for rows in chunks:
-            yield list(zip(*(_edit_document(tokenizer, **row) for row in rows.to_pylist())))
-
-    source = F.struct(text_or_empty("text").alias("text"), "token_tree", "edits")
-    schema = "text string, n_tokens long, token_tree binary, n_reencoded long"
+            texts, stored, edits = rows.flatten()
+            trees = _current_trees(tokenizer, texts, stored)
+            before = [tree.total(TOKENS) for tree in trees]
+            documents = zip(texts.to_pylist(), trees, edits.to_pylist())
+            yield [*zip(*(_edit_document(tokenizer, *document) for document in documents)), before]
+
+    trees = F.col("token_tree") if "token_tree" in counted.columns else F.lit(None).cast("binary")
+    source = F.struct(text_or_empty("text"), trees, "edits")
+    schema = "text string, n_tokens long, token_tree binary, n_reencoded long, n_tokens_before long"
     return with_computed(counted, source, edit, schema)
 
 
@@ -127,13 +132,20 @@ def _plant_trees(tokenizer: CachedTokenizer, texts: pa.Array) -> list[SegmentTre
     ]
 
 
+def _current_trees(
+    tokenizer: CachedTokenizer, texts: pa.Array, stored: pa.Array
+) -> list[SegmentTree]:
+    trees = [SegmentTree.load(nodes) if nodes else None for nodes in stored.to_pylist()]
+    lengths = pc.utf8_length(texts).to_pylist()
+    stale = [tree is None or tree.total(CHARS) != length for tree, length in zip(trees, lengths)]
+    planted = iter(_plant_trees(tokenizer, texts.filter(stale)))
+    return [next(planted) if is_stale else tree for tree, is_stale in zip(trees, stale)]
+
+
 def _edit_document(
-    tokenizer: CachedTokenizer, text: str, token_tree: bytes | None, edits: list[dict] | None
+    tokenizer: CachedTokenizer, text: str, tree: SegmentTree, edits: list[dict] | None
 ) -> tuple[str, int, bytes, int]:
-    tree, reencoded = SegmentTree.load(token_tree) if token_tree else None, 0
-    if tree is None or tree.total(CHARS) != len(text):
-        tree, reencoded = _plant_trees(tokenizer, pa.array([text]))[0], len(text)
-
+    reencoded = 0
     for edit in edits or ():
         if edit is None or edit["start"] is None:
             continue
