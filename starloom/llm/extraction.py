@@ -18,18 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import text_or_empty, with_computed
-from starloom.llm.html_layout import HEADINGS, TABLE_PARTS, TEXT_BLOCKS, Block, Element, lay_out
+from starloom.llm.html_layout import (
+    HEADINGS,
+    TABLE_PARTS,
+    TEXT_BLOCKS,
+    Block,
+    Element,
+    Tag,
+    lay_out,
+)
 
 # The shares assumed before any label is seen, and how many observations they count for. A "seam"
-# is a pair of tags between two boxes of the same class, and a "record" is explained below.
-WORD_SHARES = {"prose": 0.9, "headline": 0.9, "link": 0.05, "record": 0.01}
+# is the pair of tags between two boxes that serve as paragraphs. "Stray" words lie apart from the
+# bulk of the text.
+WORD_SHARES = {"prose": 0.9, "headline": 0.9, "link": 0.05, "stray": 0.05}
 TAG_SHARES = {"text": 0.9, "seam": 0.8, "table": 0.6, "box": 0.1, "anchor": 0.1, "furniture": 0.2}
 ZONE_SHARES = {"inside": 0.99, "outside": 0.001, "edge": 1e-30}
 PRIOR_WEIGHT = 200
 
 # However short it is, a headline is worth crossing a few boxes for.
 HEADLINE_WORDS = 12
+# Text in a box of its own says less about where the story is than a run of paragraphs does.
+BOXED_SHARE = 0.25
 BYLINE_WORDS = 6
+RECORD_TAGS = ("div", "li", "section")
 
 Weights = Mapping[tuple[str, str], float]
 
@@ -106,35 +118,39 @@ def tokenize(page: str) -> list[Token]:
     """A page's words and tags. A piece of furniture counts as one tag, whatever it holds."""
     items = lay_out(page)
     texts = [item.text() if isinstance(item, Block) else "" for item in items]
-    blocks = [(item.element, text) for item, text in zip(items, texts) if text]
-    mark, in_records = _article_mark(blocks), _record_blocks(blocks)
+    filled = [(item, text) for item, text in zip(items, texts) if text]
+    blocks = [(block.element, text) for block, text in filled]
+    mark, strays = _article_mark(blocks), _outlying_blocks(filled) | _record_blocks(blocks)
 
     def zone(element: Element) -> str:
         return "unmarked" if not mark else "inside" if getattr(element, mark) else "outside"
 
-    tokens, closed = [], None
-    for item, text in zip(items, texts):
+    tokens = []
+    for place, (item, text) in enumerate(zip(items, texts)):
         element = item.element
         if text:
-            tokens += _word_tokens(item, text, zone(element), element in in_records)
-            closed = None
+            tokens += _word_tokens(item, text, zone(element), element in strays)
         elif isinstance(item, Block) or element.parent.in_furniture:
             continue
         elif element.in_furniture:
             tokens += [Token(zone(element.parent), "furniture")] * item.opens
         elif zone(element) != zone(element.parent):
             tokens.append(Token("edge", "box"))
-        elif item.opens and closed and closed[1:] == (element.name, element.classes):
-            tokens[closed[0]] = Token(zone(element), "seam")
-            closed = None
+        elif item.opens and _is_seam(items[place - 2 : place + 2]):
+            tokens[-1] = Token(zone(element), "seam")
         else:
-            kind = _tag_kind(element)
-            is_box_end = kind == "box" and not item.opens
-            closed = (len(tokens), element.name, element.classes) if is_box_end else None
-            tokens.append(Token(zone(element), kind))
+            tokens.append(Token(zone(element), _tag_kind(element)))
     return tokens
 
 
+def _is_seam(items: list[Block | Tag]) -> bool:
+    """Whether these are a box's own text, its end, and the start and text of a box just like it."""
+    if list(map(type, items)) != [Block, Tag, Tag, Block]:
+        return False
+    one, ended, other, _ = (item.element for item in items)
+    return one is ended and _tag_kind(one) == "box" and one.is_like(other)
+
+
 def _article_mark(blocks: list[tuple[Element, str]]) -> str | None:
     """How the page marks its article, if it does. Teasers beside an unmarked story don't count."""
     page_size = sum(len(text) for _, text in blocks)
@@ -146,15 +162,37 @@ def _article_mark(blocks: list[tuple[Element, str]]) -> str | None:
     return None
 
 
+def _outlying_blocks(blocks: list[tuple[Block, str]]) -> set[Element]:
+    """The blocks outside the element with the most text, its like, and all up to its headline."""
+    sizes = Counter()
+    for block, text in blocks:
+        holder, own = block.holder(), block.element
+        is_paragraph = own is holder or own.parent is holder and own.name in TEXT_BLOCKS
+        unlinked = len(text) - len(block.text(links_only=True))
+        sizes[holder] += unlinked if is_paragraph else BOXED_SHARE * unlinked
+    if not sizes:
+        return set()
+    bulk, elements = max(sizes, key=sizes.get), [block.element for block, _ in blocks]
+    headlines = [e for e in elements if e.name == "h1" and (e.number < bulk.number or e in bulk)]
+    is_named = bulk.classes or bulk.name not in ("div", "td")
+    alike = sum(map(bulk.is_like, sizes))
+    if not headlines and (is_named and alike > 1 or bulk.name in TEXT_BLOCKS):
+        bulk = bulk.parent
+    while headlines and headlines[-1] not in bulk:
+        bulk = bulk.parent
+    return {element for element in elements if element not in bulk}
+
+
 def _record_blocks(blocks: list[tuple[Element, str]]) -> set[Element]:
     """The blocks of sibling boxes that each open with a byline, as unnamed comments do."""
     boxes, siblings = defaultdict(list), defaultdict(list)
+    page_size = sum(len(text) for _, text in blocks)
     for element, text in blocks:
         for box in (element, element.parent):
             boxes[box].append((element, text))
     for box, ((first, text), *rest) in boxes.items():
         is_byline = text.count(" ") < BYLINE_WORDS and first.name not in HEADINGS
-        if is_byline and rest and box and box.name in ("div", "li", "section"):
+        if is_byline and rest and box and box.name in RECORD_TAGS and 2 * box.size < page_size:
             siblings[box.parent, box.name, box.classes].append(box)
     repeated = (box for alike in siblings.values() if len(alike) > 1 for box in alike)
     return {element for box in repeated for element, _ in boxes[box]}
@@ -166,14 +204,14 @@ def _tag_kind(element: Element) -> str:
     return "text" if element.name in TEXT_BLOCKS else "box"
 
 
-def _word_tokens(block: Block, text: str, zone: str, in_record: bool) -> list[Token]:
+def _word_tokens(block: Block, text: str, zone: str, is_stray: bool) -> list[Token]:
     # Scripts that are written without spaces are counted by length.
     count = max(text.count(" ") + 1, len(text) // 10)
     if block.element.name == "h1":
         return [Token(zone, "headline", max(count, HEADLINE_WORDS), text)]
     if 2 * len(block.text(links_only=True)) > len(text):
         return [Token(zone, "anchor"), Token(zone, "link", count, text), Token(zone, "anchor")]
-    return [Token(zone, "record" if in_record else "prose", count, text)]
+    return [Token(zone, "stray" if is_stray else "prose", count, text)]
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from operator import attrgetter
 
 
 def _names(text: str) -> frozenset[str]:
@@ -88,6 +89,16 @@ class Element:
     holds_story: bool = False
     holds_headline: bool = False
     size: int = 0
+    number: int = 0
+    descendants: int = 0
+
+    def __contains__(self, other: Element) -> bool:
+        return 0 <= other.number - self.number <= self.descendants
+
+    def is_like(self, other: Element) -> bool:
+        """Whether the two are siblings of the same kind."""
+        traits = attrgetter("parent", "name", "classes", "in_furniture", "in_article", "in_main")
+        return traits(self) == traits(other)
 
 
 @dataclass(slots=True)
@@ -101,6 +112,13 @@ class Block:
         shown = (t for t, e in self.runs if not e.in_furniture and (e.in_link or not links_only))
         return " ".join("".join(shown).split())
 
+    def holder(self) -> Element:
+        """The innermost element that holds other text as well."""
+        element, size = self.element, sum(len(text) for text, _ in self.runs)
+        while element.size <= size and element.parent:
+            element = element.parent
+        return element
+
 
 @dataclass(slots=True)
 class Tag:
@@ -120,6 +138,7 @@ def lay_out(page: str) -> list[Block | Tag]:
             layout.open(name, attributes)
     for element in reversed(layout.elements):
         element.parent.size += element.size
+        element.parent.descendants += element.descendants + 1
         element.parent.holds_story |= element.holds_story
         element.parent.holds_headline |= element.holds_headline
     # Whatever wraps the marked story, or a headline and most of the page, is no furniture.
@@ -174,6 +193,7 @@ class _Layout:
                 self.close(self._open_blocks[-1].name)
         self._current = element = _describe(name, attributes, self._current)
         self.elements.append(element)
+        element.number = len(self.elements)
         self._open_names[name] += 1
         if name in BLOCKS:
             self._open_blocks.append(element)

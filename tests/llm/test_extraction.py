@@ -39,6 +39,9 @@ LAYOUTS = {
     f"The end.<td>{LINKS}</table>",
     "unnamed comments": f"<div>{TITLE}{BODY}</div><div>{3 * f'<div><b>Al</b><p>{ASIDE}</div>'}",
     "titled comments": f"<div>{TITLE}{BODY}</div><div><h3>2 Comments</h3><p>{ASIDE}<p>{ASIDE}",
+    "unnamed notices": f"<div><p>{ASIDE}</div><div>{TITLE}{BODY}</div><div>{ASIDE}</div>",
+    "sections": f"<div>{ASIDE}</div><div>{TITLE}<section><p>{FIRST}</section><section><p>{SECOND}"
+    f"<p>The end.</section></div><div><p>{ASIDE}</div>",
     "unclosed menu": f"<div class=nav>{LINKS}<div>{TITLE}{BODY}</div>",
     "wrapped": f"<form><div class=sidebar-layout><article>{TITLE}{BODY}</article>"
     "<article><h2>Next</h2><p>A teaser of another story</article></div></form>",
