@@ -47,6 +47,14 @@ def test_run_report_and_export(spark, warehouse, awkward_dir, goods_database, tm
     main(["sql", "--warehouse", root, query])
     assert "Physical Goods Store" in capsys.readouterr().out
 
+    published = warehouse.release().number
+    main(["sync", "--warehouse", root])
+    assert warehouse.release().number == published
+
+    (tmp_path / "1.sql").write_text("CREATE TABLE size AS SELECT count(*) AS sales FROM factsales")
+    main(["transform", "--warehouse", root, "--sql", str(tmp_path)])
+    assert rows_of(warehouse.read("size")) == [(int(report["factsales"]),)]
+
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     main(["export", "--warehouse", root, "--url", url, "--tables", "factsales", "dimproduct"])
     for table in ("factsales", "dimproduct"):
