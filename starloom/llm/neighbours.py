@@ -1,22 +1,26 @@
-"""Approximate nearest neighbours by inner product, over shards with one projected index each."""
+"""Approximate nearest neighbours by inner product, through a kd-tree that spans the cluster.
+
+A query first searches its nearest cell. The k-th score found there is a floor, from which the
+chi-square test tells which other cells are worth a visit, and how much of each.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starloom.llm.projected_index import ProjectedIndex, chi_square_quantile
+from starloom.functions.literals import literal_array
+from starloom.llm.arrays import bounds_of
+from starloom.llm.cells import Cells, by_dimension, place_in_cells
+from starloom.llm.projected_index import LEAF_ROWS, ProjectedIndex, Projection
 from starloom.llm.shelves import one_task_each
-from starloom.session import map_concurrently
-from starloom.sources.scratch import materialize_observing
+from starloom.sources.scratch import materialize, materialize_observing, scratch_scope
 
 SHARD_VALUES = 1 << 20
 QUERIES_PER_SEARCH = 512
@@ -31,6 +35,7 @@ def nearest_neighbours(
     projections: int = 12,
     confidence: float = 0.95,
     shard_values: int = SHARD_VALUES,
+    max_sample: int = 1 << 18,
     seed: int = 0,
 ) -> DataFrame:
     """For each query, the ``k`` vectors found with the largest inner product, its own id aside.
@@ -40,71 +45,105 @@ def nearest_neighbours(
     Each true neighbour is found with a probability of at least ``confidence``. The less the
     vectors cluster, the more of them must be verified to promise that.
 
-    Every vector is indexed. Both inputs are dealt at random into blocks of about ``shard_values``
-    numbers, and a task searches one block of vectors for one block of queries.
+    Every vector is indexed, in cells whose borders are fitted on at most ``max_sample`` of them.
+    A task holds about ``shard_values`` numbers of one cell and as many of its visitors, so a crowd
+    of equal vectors or queries is dealt over several tasks.
 
     Rows take no part if they lack an id, or if their vector is null, has a null component, or has
     a length that is zero or not finite. An id with several vectors takes the smallest. Vectors of
-    different dimensions are not compared.
+    different dimensions are not compared. If either side is empty, so is the result.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    quantile = chi_square_quantile(confidence, projections)
-    (asked, query_blocks), (indexed, shards) = map_concurrently(
-        vectors.sparkSession, partial(_usable, shard_values), [queries, vectors]
+    if k < 1 or max_sample < 1:
+        raise ValueError("k and max_sample must be at least 1")
+    with scratch_scope() as unplaced:
+        usable, seen = materialize_observing(
+            _usable(vectors), values=F.sum(F.size("embedding")), square=F.max(_squared_length())
+        )
+    if not seen["values"]:
+        return _ranked(vectors.sparkSession.createDataFrame(MATCHES.empty_table()), k)
+    projection = Projection(math.sqrt(seen["square"]), projections, confidence, seed)
+    sample_rows = min(LEAF_ROWS * math.ceil(seen["values"] / shard_values), max_sample)
+    placed = materialize(place_in_cells(usable, projection, sample_rows))
+    unplaced.free()
+    cells = Cells.measure(placed, projection)
+
+    asked = materialize(cells.with_home(_usable(queries)))
+    at_home = asked.withColumns({"cell": F.col("home"), "floor": F.lit(-math.inf)})
+    near = _ranked(_visit(at_home, placed, cells, k, shard_values), k)
+    if len(cells.numbers) == 1:
+        return near
+
+    near = materialize(near)
+    floors = near.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    floored = asked.join(floors, "vec_id", "left").fillna(-math.inf, "floor")
+    away = materialize(cells.with_others_in_reach(floored)).withColumn("cell", F.explode("cells"))
+    return _ranked(near.drop("rank").union(_visit(away, placed, cells, k, shard_values)), k)
+
+
+def _squared_length() -> Column:
+    vector = F.col("embedding").cast("array<double>")
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    square = _squared_length()
+    valid = rows.where(F.col("vec_id").isNotNull() & (square > 0) & (square < math.inf))
+    return valid.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
+        F.min("embedding").alias("embedding")
     )
 
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 
-    def each(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
-    def tiles(rows: DataFrame, block: Column, shard: Column):
-        placed = rows.select("*", block.alias("block"), shard.alias("shard"))
-        tile = (F.col("block") * shards + F.col("shard")).alias("tile")
-        return one_task_each(placed.select(*rows.columns, tile), "tile", query_blocks * shards)
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search(block, shard, k, projections, quantile, seed), MATCHES)
+def _visit(
+    visits: DataFrame, placed: DataFrame, cells: Cells, k: int, shard_values: int
+) -> DataFrame:
+    """Search each visit's ``cell``, in tiles of one block of visitors and one shard of vectors."""
+    shards, blocks = np.zeros((2, cells.numbers[-1] + 1), np.int64)
+    shards[cells.numbers] = np.ceil(cells.values / shard_values)
+    for cell, values in visits.groupBy("cell").agg(F.sum(F.size("embedding"))).collect():
+        blocks[cell] = math.ceil(values / shard_values)
+    first_tiles = bounds_of(blocks * shards)
 
-    found = (
-        tiles(asked, own(query_blocks), each(shards))
-        .cogroup(tiles(indexed, each(query_blocks), own(shards)))
-        .applyInArrow(search, from_arrow_schema(MATCHES))
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def of_cell(values: np.ndarray) -> Column:
+        return literal_array(values.tolist(), "bigint")[F.col("cell")]
 
+    def own(counts: np.ndarray) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), of_cell(counts))
 
-def _usable(block_values: int, rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows that take part, and the number of blocks that they need."""
-    vector = F.col("embedding").cast("array<double>")
-    square = F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
-    valid = rows.where(F.col("vec_id").isNotNull() & (square > 0) & (square < math.inf))
-    one_each = valid.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
-        F.min("embedding").alias("embedding")
-    )
-    stored, seen = materialize_observing(one_each, values=F.sum(F.size("embedding")))
-    return stored, math.ceil((seen["values"] or 1) / block_values)
+    def each(counts: np.ndarray) -> Column:
+        return F.explode(F.when(of_cell(counts) > 0, F.sequence(F.lit(0), of_cell(counts) - 1)))
+
+    def tiles(rows: DataFrame, block: Column, shard: Column, *columns: str) -> GroupedData:
+        dealt = rows.select("*", block.alias("block"), shard.alias("shard"))
+        tile = of_cell(first_tiles) + F.col("block") * of_cell(shards) + F.col("shard")
+        tiled = dealt.select("vec_id", "embedding", *columns, tile.cast("int").alias("tile"))
+        return one_task_each(tiled, "tile", max(int(first_tiles[-1]), 1))
+
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_search(block, shard, k, cells.projection), MATCHES)
+
+    visitors = tiles(visits, own(blocks), each(shards), "floor")
+    both = visitors.cogroup(tiles(placed, each(blocks), own(shards)))
+    return both.applyInArrow(search, from_arrow_schema(MATCHES))
 
 
 def _search(
-    block: pa.Table, shard: pa.Table, k: int, projections: int, quantile: float, seed: int
+    block: pa.Table, shard: pa.Table, k: int, projection: Projection
 ) -> Iterator[pa.RecordBatch]:
-    asked, indexed = dict(_by_dimension(block)), dict(_by_dimension(shard))
+    shard = shard.sort_by("vec_id")
+    asked, indexed = by_dimension(block["embedding"]), by_dimension(shard["embedding"])
     for dimension in asked.keys() & indexed.keys():
-        index = ProjectedIndex(*indexed[dimension], projections, seed)
-        cuts = range(QUERIES_PER_SEARCH, len(asked[dimension][0]), QUERIES_PER_SEARCH)
-        for query_ids, queries in zip(*(np.split(values, cuts) for values in asked[dimension])):
-            ids, scores = index.search(query_ids, queries, k, quantile)
+        (visitors, queries), (members, vectors) = asked[dimension], indexed[dimension]
+        index = ProjectedIndex(shard["vec_id"].to_numpy()[members], vectors, projection)
+        query_ids, floors = (block[name].to_numpy()[visitors] for name in ("vec_id", "floor"))
+        for start in range(0, len(queries), QUERIES_PER_SEARCH):
+            turn = slice(start, start + QUERIES_PER_SEARCH)
+            ids, scores = index.search(query_ids[turn], queries[turn], floors[turn], k)
             found = np.nonzero(np.isfinite(scores))
-            yield pa.record_batch([query_ids[found[0]], ids[found], scores[found]], schema=MATCHES)
-
-
-def _by_dimension(rows: pa.Table) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
-    dimensions = pc.list_value_length(rows["embedding"])
-    for dimension in dimensions.unique().to_pylist():
-        own = rows.filter(pc.equal(dimensions, dimension)).sort_by("vec_id")
-        values = pc.list_flatten(own["embedding"]).to_numpy().astype(np.float64)
-        yield dimension, (own["vec_id"].to_numpy(), values.reshape(-1, dimension))
+            columns = [query_ids[turn][found[0]], ids[found], scores[found]]
+            yield pa.record_batch(columns, schema=MATCHES)

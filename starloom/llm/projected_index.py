@@ -33,6 +33,35 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+class Projection:
+    """The map into ``count`` dimensions for vectors no longer than ``longest``."""
+
+    def __init__(self, longest: float, count: int, confidence: float, seed: int):
+        self.longest, self.count, self._seed = longest, count, seed
+        self._quantile = chi_square_quantile(confidence, count)
+
+    def of_vectors(self, vectors: np.ndarray) -> np.ndarray:
+        scaled = vectors / self.longest
+        height = np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))
+        return np.column_stack([scaled, height]) @ self._axes(vectors)
+
+    def of_queries(self, queries: np.ndarray) -> np.ndarray:
+        return queries / np.linalg.norm(queries, axis=1, keepdims=True) @ self._axes(queries)[:-1]
+
+    def reach(self, lengths: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """The squared radius that queries of these lengths must search to beat these scores."""
+        return self._quantile * (2 - 2 * scores / (lengths * self.longest) + ROUNDING)
+
+    def _axes(self, vectors: np.ndarray) -> np.ndarray:
+        return np.random.default_rng(self._seed).normal(size=(vectors.shape[1] + 1, self.count))
+
+
+def squared_gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The squared distance from each point, or from a single one, to each box."""
+    gaps = points - np.clip(points, low, high)
+    return np.einsum("ij,ij->i", gaps, gaps)
+
+
 class KdTree:
     """A balanced tree whose node ``i`` has the children ``2i`` and ``2i + 1``."""
 
@@ -40,42 +69,47 @@ class KdTree:
         self.first_leaf = 1 << ((len(points) - 1) // LEAF_ROWS).bit_length()
         self.rows = {1: np.arange(len(points))}
         self._low, self._high = np.zeros((2, 2 * self.first_leaf, points.shape[1]))
+        self._axis, self._cut = np.zeros(self.first_leaf, np.int64), np.zeros(self.first_leaf)
         for node in range(1, 2 * self.first_leaf):
             own = points[self.rows[node]]
             self._low[node], self._high[node] = own.min(axis=0), own.max(axis=0)
             if node < self.first_leaf:
-                widest = own[:, own.var(axis=0).argmax()]
+                self._axis[node] = own.var(axis=0).argmax()
+                widest = own[:, self._axis[node]]
+                self._cut[node] = np.median(widest)
                 ordered = self.rows.pop(node)[np.argsort(widest, kind="stable")]
                 self.rows[2 * node], self.rows[2 * node + 1] = np.array_split(ordered, 2)
 
+    def leaves_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf, counted from 0, that the cuts lead each point to."""
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
+        for _ in range(self.first_leaf.bit_length() - 1):
+            nodes = 2 * nodes + (points[rows, self._axis[nodes]] > self._cut[nodes])
+        return nodes - self.first_leaf
+
     def squared_gaps(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The squared distance from each point to the box of its node."""
-        gaps = points - np.clip(points, self._low[nodes], self._high[nodes])
-        return np.einsum("ij,ij->i", gaps, gaps)
+        return squared_gaps(points, self._low[nodes], self._high[nodes])
 
 
 class ProjectedIndex:
     """Finite, non-zero vectors with distinct ids. ``verified`` counts the exact products taken."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
-        self._ids, self._vectors = ids, vectors
-        squares = np.square(vectors).sum(axis=1)
-        self._longest = math.sqrt(squares.max())
-        self._axes = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, projections))
-        lifted = np.column_stack([vectors / self._longest, np.sqrt(1 - squares / squares.max())])
-        self._tree = KdTree(lifted @ self._axes)
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection):
+        self._ids, self._vectors, self._projection = ids, vectors, projection
+        self._tree = KdTree(projection.of_vectors(vectors))
         self.verified = 0
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, quantile: float
+        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` best ids other than its own, and their scores; -inf where none is.
 
-        All queries advance together. Each keeps a queue of unopened nodes and opens the nearest,
-        a few more with every turn.
+        Only scores that reach a query's floor count. All queries advance together. Each keeps a
+        queue of unopened nodes and opens the nearest, a few more with every turn.
         """
-        best = _Best(query_ids, queries, k, self._longest)
-        points = queries / np.linalg.norm(queries, axis=1, keepdims=True) @ self._axes[:-1]
+        best = _Best(query_ids, queries, floors, k, self._projection.longest)
+        points, lengths = self._projection.of_queries(queries), np.linalg.norm(queries, axis=1)
         query, node = np.arange(len(queries)), np.ones(len(queries), np.int64)
         gap, stride = self._tree.squared_gaps(points, node), 1.0
         while len(query):
@@ -89,9 +123,9 @@ class ProjectedIndex:
             children = np.add.outer(2 * node[opened & ~is_leaf], [0, 1]).ravel()
             query, node = np.append(query[~opened], asking), np.append(node[~opened], children)
             gap = np.append(gap[~opened], self._tree.squared_gaps(points[asking], children))
-            in_reach = gap <= quantile * best.squared_distances()[query]
+            in_reach = gap <= self._projection.reach(lengths, best.scores[:, -1])[query]
             query, node, gap, stride = query[in_reach], node[in_reach], gap[in_reach], stride * 1.3
-        return best.ids, best.scores
+        return best.ids, np.where(best.scores >= floors[:, None], best.scores, -np.inf)
 
     def _verify(self, best: _Best, query: np.ndarray, leaf: np.ndarray) -> None:
         """Take the exact products of each opened leaf with all the queries that opened it."""
@@ -108,16 +142,14 @@ class ProjectedIndex:
 class _Best:
     """The best candidates so far for each query, in order, with ties going to the smaller id."""
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, longest: float):
+    def __init__(
+        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int, longest: float
+    ):
         self._query_ids, self._queries = query_ids, queries
         self._ceiling = np.linalg.norm(queries, axis=1) * longest
-        self.scores = np.full((len(queries), k), -np.inf)
+        self.scores = np.repeat(np.nextafter(floors, -np.inf)[:, None], k, axis=1)
         self.ids = np.zeros((len(queries), k), np.int64)
 
-    def squared_distances(self) -> np.ndarray:
-        """How far each query is from its last candidate on the sphere."""
-        return 2 - 2 * self.scores[:, -1] / self._ceiling + ROUNDING
-
     def improvements(
         self, asking: np.ndarray, ids: np.ndarray, vectors: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,11 +5,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from starloom.llm import neighbours
 from starloom.llm.neighbours import nearest_neighbours
-from starloom.llm.projected_index import ProjectedIndex, chi_square_quantile
+from starloom.llm.projected_index import ProjectedIndex, Projection, chi_square_quantile
 from starloom.llm.queries import embedding_neighbours
 from tests.llm.corpora import supplied, with_clashes
-from tests.support import rows_of
+from tests.support import losing_shuffle_output, rows_of
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -39,13 +40,41 @@ def test_the_stopping_test_spares_most_clustered_vectors():
     vectors = np.repeat(draw.normal(size=(100, 64)), 200, axis=0)
     vectors += 0.15 * draw.normal(size=vectors.shape)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index, asked = ProjectedIndex(np.arange(20_000), vectors, 12, seed=0), np.arange(0, 20_000, 100)
-    ids, _ = index.search(asked, vectors[asked], 10, chi_square_quantile(0.95, 12))
+    index = ProjectedIndex(np.arange(20_000), vectors, Projection(1.0, 12, 0.95, seed=0))
+    asked = np.arange(0, 20_000, 100)
+    ids, _ = index.search(asked, vectors[asked], np.full(len(asked), -np.inf), 10)
     truth = np.argsort(-vectors[asked] @ vectors.T, axis=1)[:, 1:11]
     assert np.mean([np.isin(one, other).mean() for one, other in zip(ids, truth)]) >= 0.95
     assert index.verified < 0.25 * len(asked) * len(vectors)
 
 
+def test_clustered_queries_visit_few_cells(spark, monkeypatch):
+    draw, passes, visit = np.random.default_rng(14), [], neighbours._visit
+    monkeypatch.setattr(neighbours, "_visit", lambda *a: passes.append(a) or visit(*a))
+    vectors = np.repeat(draw.normal(size=(200, 16)), 40, axis=0)
+    vectors += 0.05 * draw.normal(size=vectors.shape)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    result = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, k=10, shard_values=4000)
+    assert recall_of(result, vectors, range(0, 8000, 20), 10) >= 0.95
+    (home, _, cells, *_), (away, *_) = passes
+    assert len(cells.numbers) == 32 and home.count() + away.count() < 0.2 * 400 * 32
+
+
+def test_a_third_of_equal_vectors_is_dealt_over_tasks(spark, monkeypatch):
+    dealt, deal = [], neighbours.one_task_each
+    monkeypatch.setattr(neighbours, "one_task_each", lambda *a: dealt.append(a[0]) or deal(*a))
+    vectors = np.random.default_rng(15).normal(size=(1800, 4))
+    vectors[::3] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    with losing_shuffle_output(spark):
+        result = rows_of(nearest_neighbours(rows, rows, k=2, shard_values=800).drop("score"))
+    assert len(result) == 2 * 1800
+    assert {row[1:] for row in result if row[0] > 3 and row[0] % 3 == 0} == {(1, 0), (2, 3)}
+    assert max(size for side in dealt for _, size in rows_of(side.groupBy("tile").count())) < 300
+
+
 def test_blocks_find_the_largest_products_among_unequal_lengths(spark):
     draw = np.random.default_rng(13)
     vectors = draw.normal(size=(1500, 8)) * draw.lognormal(size=(1500, 1))
