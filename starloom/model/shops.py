@@ -145,15 +145,16 @@ class ShopTables:
     def open(cls, spark: SparkSession, data_dir: str) -> ShopTables:
         """Open a folder of ``<name>.parquet`` extracts, or the raw layer of a warehouse root.
 
-        Extracts are read with `EXTRACT_SCHEMAS`. A column that the files lack is never read as
+        Extracts are read with `EXTRACT_SCHEMAS`. A column that any file lacks is never read as
         null: a job that uses it fails, naming the table and the column.
         """
         if (StoragePath(spark, data_dir) / "releases").exists():
             return cls.landed(Warehouse(spark, data_dir).release())
 
         def read(name: str) -> DataFrame:
-            rows = spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-            absent = absent_columns(rows)
+            path = f"{data_dir}/{name}.parquet"
+            rows = spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(path)
+            absent = absent_columns(rows, path)
             return rows.drop(*absent) if absent else rows
 
         return cls(spark, read)

@@ -4,13 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Protocol
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from starloom.functions.names import column_named
 from starloom.sources.paths import StoragePath
 
+# For each type, a value that lies outside the range of nearly any real column.
+STAND_INS = {
+    "int": "-2147483641",
+    "bigint": "-9223372036854775801L",
+    "double": "-1.7976931348623E308D",
+    "string": r"'\U0010FFFF'",
+}
+
 
 class Source(Protocol):
     """What a raw load needs to know about a source system."""
@@ -26,7 +39,10 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """The files or folders named ``<file_prefix><table>.parquet`` inside ``folder``."""
+    """The files or folders named ``<file_prefix><table>.parquet`` inside ``folder``.
+
+    A table has the columns of its first file, and is refused if another file lacks one.
+    """
 
     spark: SparkSession
     prefix: str
@@ -41,7 +57,11 @@ class ParquetSource:
         ]
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{self.file_prefix}{table}.parquet")
+        path = f"{self.folder}/{self.file_prefix}{table}.parquet"
+        rows = self.spark.read.parquet(path)
+        if absent := absent_columns(rows, path):
+            raise LookupError(f"some files of {path} lack {', '.join(absent)}")
+        return rows
 
 
 @dataclass(frozen=True)
@@ -58,10 +78,38 @@ class FrameSource:
         return self.tables[table]
 
 
-def absent_columns(scan: DataFrame) -> list[str]:
-    """The columns of a Parquet scan that its first or last file lacks, and would fill with null."""
-    spark, files, absent = scan.sparkSession, scan._jdf.inputFiles(), set()
-    for file in {files[0], files[len(files) - 1]} if len(files) else ():
-        held = {name.lower() for name in StoragePath(spark, unquote(file)).parquet_columns()}
-        absent.update(name for name in scan.columns if name.lower() not in held)
-    return sorted(absent)
+def absent_columns(scan: DataFrame, path: str) -> list[str]:
+    """The columns of a scan of ``path`` that any Parquet file lacks, and would fill with null."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return []
+    first = unquote(files[0])
+    stored = [field for field in scan.schema if f"/{field.name}=".lower() not in first.lower()]
+
+    def lacking(file: str) -> set[str]:
+        held = {name.lower() for name in StoragePath(spark, file).parquet_columns()}
+        return {field.name for field in stored if field.name.lower() not in held}
+
+    suspects = {first}
+    if len(files) > 1:
+        suspects.update(map(unquote, [files[len(files) - 1], *_uneven_files(spark, path, stored)]))
+    return sorted(set().union(*map(lacking, suspects)))
+
+
+def _uneven_files(spark: SparkSession, path: str, fields: list[StructField]) -> list[str]:
+    """For each column of one of the `STAND_INS` types, a file that seems to lack it.
+
+    Spark reads a column's default where a file has no such column. The search for it runs on the
+    executors, and passes over a complete file by the statistics in its footer.
+    """
+    marked = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": stand_in})
+        for field in fields
+        if (stand_in := STAND_INS.get(field.dataType.simpleString()))
+    ]
+    if not marked:
+        return []
+    filled_in = [column_named(f.name) == F.expr(f.metadata["EXISTS_DEFAULT"]) for f in marked]
+    rows = spark.read.schema(StructType(marked)).parquet(path).where(reduce(or_, filled_in))
+    found = rows.agg(*(F.min(F.when(own, F.col("_metadata.file_path"))) for own in filled_in))
+    return [file for file in found.first() if file]

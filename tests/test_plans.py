@@ -15,7 +15,7 @@ from starloom.plans import dimension_upkeep, fact_upkeep, star, tables
 from starloom.plans.ingest import LoadError, ingest, ingest_listed
 from starloom.plans.transforms import TransformError, apply_sql_transforms
 from starloom.reports.revenue import revenue_by_quarter
-from starloom.sources.systems import FrameSource
+from starloom.sources.systems import FrameSource, ParquetSource
 from tests.awkward_extracts import AWKWARD_ROWS
 from tests.support import assert_dense, assert_same, duck, rows_of, statement_of, write_extracts
 
@@ -120,6 +120,29 @@ def test_an_absent_column_is_named_and_never_read_as_null(spark, warehouse, tmp_
     assert warehouse.release().tables == published
 
 
+def deliver_in_parts(folder, table, without=()):
+    """A table as twelve files in partition folders, with some columns missing from the sixth."""
+    for part in range(12):
+        path = folder / "goods_orders.parquet" / f"shipvia={part + 10}"
+        path.mkdir(parents=True)
+        rows = table.slice(0, 20 + 5 * part).drop_columns(["shipvia", *without * (part == 5)])
+        pq.write_table(rows, path / "rows.parquet")
+    return str(folder)
+
+
+def test_a_column_absent_from_one_file_of_many_is_noticed(spark, small_dir, tmp_path):
+    orders = pq.read_table(f"{small_dir}/goods_orders.parquet")
+    whole = deliver_in_parts(tmp_path / "whole", orders)
+    assert not ShopTables.open(spark, whole).absent("goods_orders")
+    assert ParquetSource(spark, "nw", whole).read("goods_orders").count() == 570
+
+    lost = ("employeeid", "freight", "shipcity")
+    uneven = deliver_in_parts(tmp_path / "uneven 1%", orders, lost)
+    assert tuple(ShopTables.open(spark, uneven).absent("goods_orders")) == lost
+    with pytest.raises(LookupError, match="lack employeeid, freight, shipcity"):
+        ParquetSource(spark, "nw", uneven).read("goods_orders")
+
+
 def test_ids_stored_as_doubles_and_extra_columns_change_nothing(spark, warehouse, small_dir):
     given = ShopTables.open(spark, small_dir)
 
