@@ -43,7 +43,9 @@ DENSE_SHARE = 1 / 256
 PANEL_COLUMNS = 4096
 
 
-def incidence_rows(docs: DataFrame, n: int, threshold: Fraction, shelf_bytes: int) -> DataFrame:
+def incidence_rows(
+    docs: DataFrame, n: int, threshold: Fraction, shelf_bytes: int | None
+) -> DataFrame:
     """One matrix row per document: its ``size`` and, if it can reach ``threshold``, its columns.
 
     An n-gram of a single document adds to no overlap, so ``columns`` holds the hashes of the

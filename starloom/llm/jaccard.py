@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.incidence import incidence_rows, similar_in_tile
-from starloom.llm.shelves import SHELF_BYTES
 from starloom.operators.component_tasks import contract_edges
 from starloom.operators.components import connected_components
 from starloom.operators.joins import broadcast_if_few
@@ -41,7 +40,7 @@ class JaccardJoin:
     """The documents whose n-gram sets have a Jaccard similarity of ``threshold`` or more."""
 
     def __init__(
-        self, docs: DataFrame, n: int = 5, threshold: float = 0.8, shelf_bytes: int = SHELF_BYTES
+        self, docs: DataFrame, n: int = 5, threshold: float = 0.8, shelf_bytes: int | None = None
     ):
         if n < 1 or not 0 < threshold <= 1:
             raise ValueError("n must be at least 1, and the threshold above 0 and at most 1")

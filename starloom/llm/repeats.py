@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from starloom.functions.names import quoted
 from starloom.llm.arrays import KeyGroups, bounds_of, covered, list_rows, row_sums, string_rows
-from starloom.llm.shelves import PARCELS, SHELF_BYTES, Census, Shelves
+from starloom.llm.shelves import PARCELS, Census, Shelves
 from starloom.llm.words import Words, window_hashes, window_starts
 
 RESULT = (
@@ -33,7 +33,7 @@ RESULT = (
 ANCHOR, REPEATED = 1, 2
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, shelf_bytes: int = SHELF_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, shelf_bytes: int | None = None) -> DataFrame:
     """Cut every run of ``window`` or more words that also occurs under a smaller ``doc_id``.
 
     Words lie between ASCII white space and are compared unchanged, by hashes of more than 64 bits.

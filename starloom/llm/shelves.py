@@ -8,7 +8,7 @@ its teller once per shelf.
 There are as many tellers as shelves, so parcels get smaller as shelves get more. They keep about 60
 keys if a shelf has ``20 * sqrt(corpus bytes)`` bytes: the default up to 100 GB, and 200 MB for
 100 TB. A task needs some 25 times that in memory. Smaller shelves give the same result, but tend
-towards one shuffled row per key.
+towards one shuffled row per key. The session's `SHELF_SETTING` changes the default for all jobs.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from starloom.llm.arrays import KeyGroups, binary_rows, flat_bytes, run_bounds
 from starloom.sources.scratch import materialize
 
 SHELF_BYTES = 6 << 20
+SHELF_SETTING = "spark.starloom.shelfBytes"
 ROW_OVERHEAD_BYTES = 64
 MAX_TASKS = 50_000
 PARCELS = "receiver int, sender int, keys binary, values binary"
@@ -67,8 +68,9 @@ def one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
 class Shelves:
     """Documents that several passes read shelf by shelf, from one shuffle."""
 
-    def __init__(self, docs: DataFrame, shelf_bytes: int):
-        shelved, self.count = deal(docs, shelf_bytes)
+    def __init__(self, docs: DataFrame, shelf_bytes: int | None = None):
+        default = int(docs.sparkSession.conf.get(SHELF_SETTING, str(SHELF_BYTES)))
+        shelved, self.count = deal(docs, shelf_bytes or default)
         self._shelves = one_task_each(shelved, "shelf", self.count)
 
     def read(self, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from starloom.llm.jaccard import JaccardJoin
 from starloom.llm.repeats import remove_repeats
-from starloom.llm.shelves import deal
+from starloom.llm.shelves import SHELF_SETTING, Shelves, deal
 from tests.llm.corpora import frame, prose
 from tests.support import rows_of
 
@@ -26,6 +26,13 @@ def test_a_much_repeated_row_is_spread(docs):
     assert sum(sizes) == 600 and len(sizes) == count and max(sizes) < 1.5 * 600 / count
 
 
+def test_the_session_sizes_shelves_unless_the_caller_does(docs, configure):
+    assert Shelves(docs).count == 1
+    configure({SHELF_SETTING: str(SHELF_BYTES)})
+    assert Shelves(docs).count == deal(docs, SHELF_BYTES)[1] > 1
+    assert Shelves(docs, 10**9).count == 1
+
+
 def test_each_of_its_repeats_is_still_recognised(docs):
     cut = remove_repeats(docs, 13, SHELF_BYTES).where("n_removed > 0")
     assert rows_of(cut.select("doc_id", "text")) == [(999, "again")] * 200
