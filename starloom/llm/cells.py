@@ -2,7 +2,7 @@
 
 The cuts are fitted on a bounded sample, and every vector then follows them to its cell. A cell's
 box is measured on all that it holds, so a poor sample costs balance and no neighbour. Only the
-sample's projections and one box for each cell are collected, and there are fewer cells than
+sample's projections and one box for each cell are collected, and there are no more cells than
 sampled rows.
 """
 
@@ -67,30 +67,35 @@ class Cells:
         axes = [F.col("point")[axis] for axis in range(projection.count)]
         corners = (F.array(*map(extreme, axes)) for extreme in (F.min, F.max))
         boxes = sorted(placed.groupBy("cell").agg(*corners, F.sum(F.size("embedding"))).collect())
-        return cls(projection, *map(np.array, zip(*boxes)))
+        numbers, low, high, values = map(np.array, zip(*boxes))
+        return cls(projection, numbers.astype(np.int32), low, high, values)
 
-    def with_home(self, queries: DataFrame) -> DataFrame:
-        """Add the nearest cell as each query's ``home``."""
+    def with_homes(self, queries: DataFrame) -> DataFrame:
+        """Add each query's nearest cells as its ``homes``.
+
+        It gets one for each level of the tree, since any cut may part it from its neighbours.
+        """
+        count = max(len(self.numbers).bit_length() - 1, 1)
 
         def nearest(chunks: Iterator[pa.Array]) -> Iterator[list]:
             for chunk in chunks:
-                yield [self.numbers[[gaps.argmin() for gaps in self._gaps(chunk)]]]
+                yield [[self.numbers[np.argsort(gaps)[:count]] for gaps in self._gaps(chunk)]]
 
-        return with_computed(queries, F.col("embedding"), nearest, "home int")
+        return with_computed(queries, F.col("embedding"), nearest, "homes array<int>")
 
     def with_others_in_reach(self, queries: DataFrame) -> DataFrame:
-        """Add the ``cells`` away from ``home`` that may hold a score above a query's ``floor``."""
+        """Add the ``cells`` beyond its ``homes`` in which a query may beat its ``floor``."""
 
         def in_reach(chunks: Iterator[pa.Array]) -> Iterator[list]:
             for chunk in chunks:
                 embeddings, homes, floors = chunk.flatten()
                 lengths = _per_vector(embeddings, lambda rows: np.linalg.norm(rows, axis=1))
                 reaches = self.projection.reach(lengths, floors.to_numpy())
-                each = zip(self._gaps(embeddings), reaches, homes.to_numpy())
-                away = ((gaps <= reach) & (self.numbers != home) for gaps, reach, home in each)
-                yield [[self.numbers[chosen].astype(np.int32) for chosen in away]]
+                close = (gaps <= reach for gaps, reach in zip(self._gaps(embeddings), reaches))
+                each = zip(close, homes.to_pylist())
+                yield [[np.setdiff1d(self.numbers[chosen], own) for chosen, own in each]]
 
-        source = F.struct("embedding", "home", "floor")
+        source = F.struct("embedding", "homes", "floor")
         return with_computed(queries, source, in_reach, "cells array<int>")
 
     def _gaps(self, queries: pa.Array) -> Iterator[np.ndarray]:

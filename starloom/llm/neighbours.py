@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, through a kd-tree that spans the cluster.
 
-A query first searches its nearest cell. The k-th score found there is a floor, from which the
+A query first searches its nearest cells. The k-th score found there is a floor, from which the
 chi-square test tells which other cells are worth a visit, and how much of each.
 """
 
@@ -67,8 +67,8 @@ def nearest_neighbours(
     unplaced.free()
     cells = Cells.measure(placed, projection)
 
-    asked = materialize(cells.with_home(_usable(queries)))
-    at_home = asked.withColumns({"cell": F.col("home"), "floor": F.lit(-math.inf)})
+    asked = materialize(cells.with_homes(_usable(queries)))
+    at_home = asked.withColumn("floor", F.lit(-math.inf)).withColumn("cell", F.explode("homes"))
     near = _ranked(_visit(at_home, placed, cells, k, shard_values), k)
     if len(cells.numbers) == 1:
         return near
