@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import sized_session
 from starloom.sources.paths import StoragePath
 from starloom.sources.systems import ParquetSource, absent_columns
 from starloom.sources.warehouse import Release, Warehouse
@@ -146,10 +147,13 @@ class ShopTables:
         """Open a folder of ``<name>.parquet`` extracts, or the raw layer of a warehouse root.
 
         Extracts are read with `EXTRACT_SCHEMAS`. A column that any file lacks is never read as
-        null: a job that uses it fails, naming the table and the column.
+        null: a job that uses it fails, naming the table and the column. All extracts are opened in
+        the `sized_session` of the largest, since any of them may be joined to it.
         """
         if (StoragePath(spark, data_dir) / "releases").exists():
             return cls.landed(Warehouse(spark, data_dir).release())
+        extracts = (StoragePath(spark, f"{data_dir}/{name}.parquet") for name in EXTRACT_SCHEMAS)
+        spark = sized_session(spark, max(extract.size() for extract in extracts))
 
         def read(name: str) -> DataFrame:
             path = f"{data_dir}/{name}.parquet"

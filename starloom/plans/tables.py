@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from string import Formatter, Template
 
@@ -72,11 +73,25 @@ def create_table_as(warehouse: Warehouse, name: str, query: str, **frames: DataF
     with warehouse.draft() as draft:
         named = {field for _, field, _, _ in Formatter().parse(query) if field}
         inputs = {n: frames[n] if n in frames else draft.read(n) for n in named}
-        rows = warehouse.spark.sql(query, **inputs)
+        rows = _query(warehouse.spark, query, inputs)
         draft.drop(name)
         return draft.replace(name, rows)
 
 
+def _query(spark: SparkSession, query: str, inputs: dict[str, DataFrame]) -> DataFrame:
+    """Large inputs have sessions of their own, so the query sees them as global views."""
+    names = {field: f"input_{uuid.uuid4().hex}" for field in inputs}
+    database = spark.conf.get("spark.sql.globalTempDatabase")
+    try:
+        for field, rows in inputs.items():
+            rows.createGlobalTempView(names[field])
+        qualified = {field: f"{database}.{name}" for field, name in names.items()}
+        return spark.sql(query.format(**qualified) if inputs else query)
+    finally:
+        for name in names.values():
+            spark.catalog.dropGlobalTempView(name)
+
+
 def create_and_insert(warehouse: Warehouse, spec: TableSpec, feeds: Iterable[DataFrame]) -> int:
     """Create a typed table anew and append each feed to the columns it names.
 

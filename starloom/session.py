@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -17,6 +18,13 @@ MAX_CONCURRENT_JOBS = 12
 # Adaptive execution merges small shuffle partitions but never adds any, so a cluster starts high.
 CLUSTER_SHUFFLE_PARTITIONS = 8000
 
+# Compressed sizes: of a table that gets a `sized_session`, of its share per shuffle partition, of
+# what one task reads, and of a table that is broadcast before its unpacked size is known.
+LARGE_TABLE_BYTES = 8 << 20
+PARTITION_BYTES = 2 << 20
+TASK_BYTES = 16 << 20
+BROADCAST_BYTES = 256 << 10
+
 # Overflow errors come from ANSI mode, and hot join keys are split by adaptive execution. Both are
 # Spark's defaults, stated here because the jobs depend on them.
 SETTINGS = {
@@ -56,6 +64,38 @@ def child_session(spark: SparkSession) -> SparkSession:
     return child
 
 
+def sized_session(spark: SparkSession, table_bytes: int) -> SparkSession:
+    """The session in which to work on a table of that size, so that tasks do not grow with it.
+
+    Spark sizes tasks and broadcasts by compressed bytes, but narrow rows of numbers take ten to
+    twenty times that in a sort or hash table. A large table therefore gets a child session with
+    smaller tasks, and with shuffle partitions in proportion to it. Unlike a repartition, that
+    leaves hot join keys splittable. Stricter settings are kept, and ``spark`` is not changed.
+    """
+    if table_bytes <= LARGE_TABLE_BYTES:
+        return spark
+    child = child_session(spark)
+    conf, measured = child.conf, "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    conf.set(measured, conf.get(measured, None) or conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    limits = {
+        "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 2 * TASK_BYTES,
+        "spark.sql.autoBroadcastJoinThreshold": BROADCAST_BYTES,
+    }
+    for key, limit in limits.items():
+        conf.set(key, min(limit, _as_bytes(conf.get(key, None) or str(limit))))
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    given = int(conf.get(initial, None) or conf.get("spark.sql.shuffle.partitions"))
+    conf.set(initial, max(given, table_bytes // PARTITION_BYTES))
+    return child
+
+
+def _as_bytes(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

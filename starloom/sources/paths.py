@@ -36,6 +36,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder; 0 if there is neither."""
+        return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def names(self, files_only: bool = False) -> list[str]:
         """The entries directly inside this folder, in code-point order."""
         if not self.exists():
