@@ -35,6 +35,10 @@ def recommend(purchases: DataFrame, tracks: DataFrame, k: int) -> DataFrame:
     that they bought from, and a track scores the sum of weight times its share of that chart.
     Someone who owns n tracks of a chart has k better ones than any beyond its top n + k. So only
     those are scored, and the work grows with purchases, never with customers times tracks.
+
+    A track is scored where it is fetched, so only ids and scores are shuffled. Its genre's chart
+    gives the full score and the overall chart only its own part. That is enough: a track that is
+    too far down in a genre that the customer buys has k better ones there.
     """
     shelved = tracks.selectExpr("trackid", "string(genreid) AS genre")
     owned = materialize(purchases.distinct().join(shelved, "trackid"))
@@ -44,25 +48,24 @@ def recommend(purchases: DataFrame, tracks: DataFrame, k: int) -> DataFrame:
     listed = shelved.join(buyers, "trackid", "left").fillna({"buyers": 0})
     entries = listed.selectExpr("trackid", "buyers", chart_names)
     ranked = with_position(entries, ["chart"], [F.desc("buyers"), "trackid"], "buyers")
-    share = F.expr("struct(chart, buyers / greatest(group_total, 1) AS share)")
+    share, is_overall = F.expr("buyers / greatest(group_total, 1)"), F.col("chart") == "all"
     charts = ranked.select(
         "chart",
         F.expr(f"(position - 1) div {PAGE} AS page"),
         "trackid",
-        F.collect_list(share).over(Window.partitionBy("trackid")).alias("shares"),
+        F.max(F.when(is_overall, share)).over(Window.partitionBy("trackid")).alias("overall_share"),
+        F.when(is_overall, 0.0).otherwise(share).alias("genre_share"),
     )
 
-    bought_from = owned.selectExpr("customerid", chart_names)
-    interest = materialize(bought_from.groupBy("customerid", "chart").count())
+    counts = owned.selectExpr("customerid", chart_names).groupBy("customerid", "chart").count()
+    in_all = F.max("count").over(Window.partitionBy("customerid"))
+    interest = materialize(counts.withColumn("purchases", in_all))
     pages = interest.selectExpr("*", f"explode(sequence(0, (count + {k - 1}) div {PAGE})) AS page")
-    fetched = pages.join(materialize(charts), ["chart", "page"])
-    unbought = fetched.join(owned, ["customerid", "trackid"], "left_anti")
-    candidates = unbought.dropDuplicates(["customerid", "trackid"])
-
-    terms = candidates.select("customerid", "trackid", F.inline("shares"))
-    weight = f"if(chart = 'all', count + {PRIOR_PURCHASES}, count - 0.5D)"
-    scored = terms.join(interest, ["customerid", "chart"]).groupBy("customerid", "trackid").agg(
-        F.expr(f"sum({weight} * share) AS score")
+    score = f"(purchases + {PRIOR_PURCHASES}) * overall_share + (count - 0.5D) * genre_share"
+    fetched = pages.join(materialize(charts), ["chart", "page"]).selectExpr(
+        "customerid", "trackid", f"{score} AS score"
     )
+    unbought = fetched.join(owned, ["customerid", "trackid"], "left_anti")
+    scored = unbought.groupBy("customerid", "trackid").agg(F.max("score").alias("score"))
     best = top_k(scored, ["customerid"], [F.desc("score"), "trackid"], k)
     return best.select("customerid", "rank", "trackid", "score")

@@ -18,6 +18,7 @@ from tests.support import (
     ask,
     assert_same,
     duck,
+    final_plan,
     read_extracts,
     rows_of,
     statement_of,
@@ -153,6 +154,13 @@ def test_suggestions_are_the_best_of_all_tracks_whatever_the_page(spark, monkeyp
     assert rows_of(recommend(purchases, tracks, 10)) == expected
 
 
+def test_candidates_are_scored_where_they_are_fetched(spark, many_tasks):
+    purchases = spark.range(200).selectExpr("id % 40 AS customerid", "id % 50 AS trackid")
+    tracks = spark.range(50).selectExpr("id AS trackid", "id % 5 AS genreid")
+    plan = final_plan(recommend(purchases, tracks, 3))
+    assert plan.count("SortMergeJoin") == 2 and "SortAggregate" not in plan
+
+
 def test_a_season_of_long_ago_reaches_the_forecast(spark, tmp_path):
     days = [date(year, 1, 1) + timedelta(day) for year in (2010, 2023) for day in range(365)]
     units = [20 if (day.year, day.month) == (2010, 7) else 10 for day in days]
