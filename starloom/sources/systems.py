@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starloom.functions.names import column_named
+from starloom.session import sized_session
 from starloom.sources.paths import StoragePath
 
 # For each type, a value that lies outside the range of nearly any real column.
@@ -58,7 +59,7 @@ class ParquetSource:
 
     def read(self, table: str) -> DataFrame:
         path = f"{self.folder}/{self.file_prefix}{table}.parquet"
-        rows = self.spark.read.parquet(path)
+        rows = sized_session(self.spark, StoragePath(self.spark, path).size()).read.parquet(path)
         if absent := absent_columns(rows, path):
             raise LookupError(f"some files of {path} lack {', '.join(absent)}")
         return rows

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.names import quoted
-from starloom.session import child_session
+from starloom.session import child_session, sized_session
 from starloom.sources.paths import FreshFolder, StoragePath
 from starloom.sources.scratch import scratch_folder
 
@@ -62,7 +62,7 @@ class Release:
         self.progress = progress
 
     def read(self, name: str, spark: SparkSession | None = None) -> DataFrame:
-        """The table of that name, in the warehouse's session unless another is given."""
+        """The table of that name, in a `sized_session` unless another is given."""
         table = self._table(name)
         rows = self._scan(table, table.folders, spark)
         if not table.restated:
@@ -90,8 +90,9 @@ class Release:
     def _scan(
         self, table: StoredTable, folders: list[str], spark: SparkSession | None = None
     ) -> DataFrame:
-        reader = (spark or self.warehouse.spark).read.schema(StructType.fromJson(table.schema))
-        return reader.parquet(*(str(self.warehouse.root / "data" / folder) for folder in folders))
+        paths = [self.warehouse.root / "data" / folder for folder in folders]
+        spark = spark or sized_session(self.warehouse.spark, sum(path.size() for path in paths))
+        return spark.read.schema(StructType.fromJson(table.schema)).parquet(*map(str, paths))
 
     def _table(self, name: str) -> StoredTable:
         if name not in self.tables:

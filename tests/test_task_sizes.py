@@ -8,6 +8,7 @@ import pytest
 from starloom import session
 from starloom.model.shops import ShopTables
 from starloom.plans import fact_upkeep
+from starloom.plans.star import warehouse_full_run
 from starloom.plans.tables import create_table_as
 from tests.support import assert_same, duck, statement_of, write_extracts
 
@@ -71,3 +72,10 @@ def test_years_are_written_by_bounded_tasks(spark, warehouse, sales_dir, large_a
     job = fact_upkeep.fact_period_backfill
     assert_same(job(spark, sales_dir, str(warehouse.root)), duck(sales_dir, statement_of(job)))
     assert most_rows_in_a_file(warehouse.read(fact_upkeep.FACT_BY_YEAR)) < LINES_PER_SHOP / 4
+
+
+def test_the_star_is_built_by_bounded_tasks(spark, warehouse, sales_dir, large_at_small_sizes):
+    summary = warehouse_full_run(spark, sales_dir, str(warehouse.root))
+    assert_same(summary, duck(sales_dir, statement_of(warehouse_full_run)))
+    fact = warehouse.read("factsales")
+    assert most_rows_in_a_file(fact) < LINES_PER_SHOP / 4 and fact.rdd.getNumPartitions() > 8
