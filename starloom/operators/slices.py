@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.names import ColumnOrName
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import COMPACT_PARQUET, materialize
 
 SLOT = "_slot"
 
@@ -31,7 +31,8 @@ def store_slices(rows: DataFrame, order_by: Sequence[ColumnOrName] = ()) -> Data
         spread = rows.withColumn("_origin", F.spark_partition_id())
         ranged = spread.repartitionByRange(*order_by, "_origin").drop("_origin")
         rows = ranged.sortWithinPartitions(*order_by)
-    return materialize(rows.withColumn(SLOT, F.monotonically_increasing_id()))
+    slotted = rows.withColumn(SLOT, F.monotonically_increasing_id())
+    return materialize(slotted, options=COMPACT_PARQUET)
 
 
 def store_sections(rows: DataFrame, section: str) -> DataFrame:
@@ -40,7 +41,7 @@ def store_sections(rows: DataFrame, section: str) -> DataFrame:
     A section's slots are consecutive within every slice.
     """
     slotted = rows.sortWithinPartitions(section).withColumn(SLOT, F.monotonically_increasing_id())
-    return materialize(slotted, partition_by=section)
+    return materialize(slotted, partition_by=section, options=COMPACT_PARQUET)
 
 
 def slice_number() -> Column:

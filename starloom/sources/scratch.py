@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from starloom.session import is_local
 from starloom.sources.paths import FreshFolder, StoragePath
 
+# Version 2 pages store rising keys as differences, and wide decimals in a dictionary.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _OPEN_SCOPES: ContextVar[tuple[ScratchScope, ...]] = ContextVar("scratch_scopes", default=())
 
 
@@ -55,23 +58,27 @@ def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
     return folder
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage, pins values that would differ on recomputation, and gives Spark the
-    true size of the result when it decides whether to broadcast it.
+    true size of the result when it decides whether to broadcast it. ``options`` go to the writer.
     """
     spark = rows.sparkSession
     path = str(scratch_folder(spark, "stage") / "rows")
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**(options or {})).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_observing(
+    rows: DataFrame, options: Mapping[str, str] | None = None, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and also return aggregates taken during the write."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(m.alias(n) for n, m in metrics.items())))
-    return stored, observation.get
+    observed = rows.observe(observation, *(m.alias(n) for n, m in metrics.items()))
+    return materialize(observed, options=options), observation.get
 
 
 class Passes:

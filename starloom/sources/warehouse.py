@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.names import quoted
 from starloom.session import child_session, sized_session
 from starloom.sources.paths import FreshFolder, StoragePath
-from starloom.sources.scratch import scratch_folder
+from starloom.sources.scratch import COMPACT_PARQUET, scratch_folder
 
 # Jobs of one application take turns to publish, whatever their file system guarantees.
 _PUBLISHING = threading.Lock()
@@ -181,7 +181,7 @@ class Draft(Release):
         folder, written = self.new_folder(name), Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         try:
-            counted.write.parquet(str(folder), partitionBy=partition_by)
+            counted.write.options(**COMPACT_PARQUET).parquet(str(folder), partitionBy=partition_by)
         except Exception:
             folder.remove()
             raise

@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from starloom.operators.keys import with_surrogate_key
 from starloom.quality.profile import distinct_row_counts, landed_tables
 from starloom.session import child_session
+from starloom.sources.paths import StoragePath
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import ConcurrentChangeError, Warehouse
 from tests.support import rows_of
@@ -93,6 +95,14 @@ def test_tables_are_described_whatever_their_names_and_even_if_empty(spark, ware
     assert rows_of(distinct_row_counts(warehouse.release())) == [("full", 2, 1), ("o'empty", 0, 0)]
 
 
+def test_surrogate_keys_take_next_to_no_room(spark, warehouse):
+    numbered = with_surrogate_key(spark.range(200_000).selectExpr("1 AS units"), "key")
+    warehouse.replace("fact", numbered)
+    for rows in numbered, warehouse.read("fact"):
+        assert tuple(rows.selectExpr("count(DISTINCT key)", "max(key)").first()) == (200_000,) * 2
+        assert sum(StoragePath(spark, file).size() for file in rows.inputFiles()) < 200_000
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3)).inputFiles()
