@@ -44,6 +44,8 @@ FACT_SALES = TableSpec(
     },
     key="factsalekey",
 )
+# What a sale consists of. The wide amount is cheaper to recompute than to shuffle or stage.
+SALE_COLUMNS = [name for name in FACT_SALES.without_key().columns if name != "totalamount"]
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,12 @@ def with_measures(sales: DataFrame) -> DataFrame:
     label = f"{FACT_SALES.name}.salesquantity"
     quantity = strict_cast(F.col("quantity"), dict(sales.dtypes)["quantity"], "int", label)
     typed = sales.withColumns({"salesquantity": quantity, "unitprice": to_price("unitprice")})
-    return typed.withColumn("totalamount", line_amount("salesquantity", "unitprice"))
+    return with_amount(typed)
+
+
+def with_amount(sales: DataFrame) -> DataFrame:
+    """Set ``totalamount`` from the typed quantity and price."""
+    return sales.withColumn("totalamount", line_amount("salesquantity", "unitprice"))
 
 
 def shop_feed(tables: ShopTables, shop: Shop, dimensions: Dimensions) -> DataFrame:
@@ -157,12 +164,9 @@ def sales_fact(tables: ShopTables, dimensions: Dimensions) -> DataFrame:
     Each task's rows are of one shop and in date order. That takes no shuffle, and lets a reader of
     one period skip the other pages of every Parquet file.
     """
-    # The wide amount is cheaper to recompute than to carry through the numbering.
-    carried = [name for name in FACT_SALES.without_key().columns if name != "totalamount"]
-    feeds = [shop_feed(tables, shop, dimensions).select(carried) for shop in SHOPS]
+    feeds = [shop_feed(tables, shop, dimensions).select(SALE_COLUMNS) for shop in SHOPS]
     by_date = [feed.sortWithinPartitions("datekey") for feed in feeds]
-    numbered = stack_with_surrogate_key(by_date, FACT_SALES.key)
-    return numbered.withColumn("totalamount", line_amount("salesquantity", "unitprice"))
+    return with_amount(stack_with_surrogate_key(by_date, FACT_SALES.key))
 
 
 def with_natural_ids(release: Release) -> DataFrame:

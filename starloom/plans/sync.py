@@ -13,14 +13,16 @@ from starloom.model.dimensions import (
     employee_members,
     product_members,
 )
-from starloom.model.facts import FACT_SALES, Dimensions, shop_feed
+from starloom.model.facts import FACT_SALES, SALE_COLUMNS, Dimensions, shop_feed, with_amount
 from starloom.model.shops import SHOPS, ShopTables
+from starloom.operators.joins import broadcast_if_few
 from starloom.operators.keys import next_key, require_primary_key, with_surrogate_key
+from starloom.operators.keysets import KeySet, count_changes, key_masks
 from starloom.operators.ranking import with_position
 from starloom.operators.schemas import TableSpec, enforce_schema, union_all
 from starloom.plans.star import refresh_star, star_draft, write_checked
 from starloom.session import map_concurrently
-from starloom.sources.scratch import materialize_observing
+from starloom.sources.scratch import COMPACT_PARQUET, materialize, materialize_observing
 from starloom.sources.warehouse import Draft, Release, Warehouse
 
 COPIES_PER_STEP = 10_000
@@ -44,25 +46,18 @@ def sync_star(warehouse: Warehouse, tables: ShopTables) -> None:
         ]
         map_concurrently(warehouse.spark, lambda each: _sync_dimension(draft, *each), dimensions)
         feeds = (shop_feed(tables, shop, Dimensions.stored(draft)) for shop in SHOPS)
-        columns = list(FACT_SALES.without_key().columns)
-        _sync_fact(draft, FACT_SALES, union_all(feed.select(columns) for feed in feeds))
+        _sync_fact(draft, FACT_SALES, union_all(feed.select(SALE_COLUMNS) for feed in feeds))
 
 
 def star_changes(before: Release, after: Release) -> DataFrame:
     """Per table that follows the sources, the rows inserted, deleted, updated and unchanged."""
 
     def compare(spec: TableSpec) -> DataFrame:
-        old = before.read(spec.name).select(spec.key, F.struct("*").alias("old"))
-        new = after.read(spec.name).select(spec.key, F.struct("*").alias("new"))
-        return old.join(new, spec.key, "full").selectExpr(
-            f"'{spec.name}' AS table_name",
-            "count_if(old IS NULL) AS inserted",
-            "count_if(new IS NULL) AS deleted",
-            "count_if(old <> new) AS updated",
-            "count_if(old = new) AS unchanged",
-        )
+        counts = count_changes(before.read(spec.name), after.read(spec.name), spec.key)
+        return materialize(counts.selectExpr(f"'{spec.name}' AS table_name", "*"))
 
-    return union_all(map(compare, (DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, FACT_SALES)))
+    specs = DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, FACT_SALES
+    return union_all(map_concurrently(after.warehouse.spark, compare, specs))
 
 
 def _sync_dimension(draft: Draft, spec: TableSpec, natural_id: str, members: DataFrame) -> None:
@@ -71,6 +66,7 @@ def _sync_dimension(draft: Draft, spec: TableSpec, natural_id: str, members: Dat
     new = enforce_schema(members, spec.without_key()).select(natural_id, values.alias("new"))
     paired, seen = materialize_observing(
         old.join(new, natural_id, "full").selectExpr(spec.key, "new", "old <=> new AS is_same"),
+        COMPACT_PARQUET,
         highest_key=F.max(spec.key),
         changes=F.count_if(~F.col("is_same")),
     )
@@ -85,12 +81,19 @@ def _sync_fact(draft: Draft, spec: TableSpec, sales: DataFrame) -> None:
     """Count the copies of each sale on both sides, and touch only those whose counts differ.
 
     No member's key is given to another, so comparing sales by keys is comparing them by ids.
+    A sale that loses copies loses its newest, which are then filtered out by key.
     """
-    stored, sale = draft.read(spec.name), F.struct(*spec.without_key().columns).alias("sale")
-    wanted = enforce_schema(sales, spec.without_key()).select(sale, F.lit(1).alias("gain"))
-    balance = wanted.union(stored.select(sale, F.lit(-1))).groupBy("sale")
+    stored, columns = draft.read(spec.name), [spec.key, *SALE_COLUMNS]
+    sale = F.struct(*SALE_COLUMNS).alias("sale")
+    wanted = enforce_schema(sales, spec).select(*columns, F.lit(1).alias("gain"))
+    balance = wanted.union(stored.select(*columns, F.lit(-1))).groupBy(SALE_COLUMNS).agg(
+        F.sum("gain").alias("gain"), F.max(spec.key).alias("newest")
+    )
     differences, seen = materialize_observing(
-        balance.agg(F.sum("gain").alias("gain")).where("gain <> 0"), least=F.min("gain")
+        balance.where("gain <> 0").select(sale, "gain", "newest"),
+        COMPACT_PARQUET,
+        least=F.min("gain"),
+        losing_several=F.count_if(F.col("gain") < -1),
     )
     if seen["least"] is None:
         return
@@ -100,13 +103,18 @@ def _sync_fact(draft: Draft, spec: TableSpec, sales: DataFrame) -> None:
         "sale", f"explode(sequence(gain, 1, -{COPIES_PER_STEP})) AS rest"
     )
     copies = steps.selectExpr(f"inline(array_repeat(sale, int(least(rest, {COPIES_PER_STEP}))))")
-    added = with_surrogate_key(copies, spec.key, start=next_key(stored, spec.key))
+    by_date = copies.sortWithinPartitions(*SALE_COLUMNS)
+    added = with_amount(with_surrogate_key(by_date, spec.key, start=next_key(stored, spec.key)))
     if seen["least"] > 0:
         draft.append(spec.name, added)
         require_primary_key(draft.read(spec.name), spec.key, spec.name)
         return
 
-    shrunk = stored.select(spec.key, sale).join(differences.where("gain < 0"), "sale")
-    newest_first = with_position(shrunk, ["sale"], [F.desc(spec.key)])
-    kept = stored.join(newest_first.where("position <= -gain"), spec.key, "left_anti")
+    lost = differences.where("gain = -1").select(F.col("newest").alias(spec.key))
+    if seen["losing_several"]:
+        several = broadcast_if_few(differences.where("gain < -1"), seen["losing_several"])
+        shrunk = stored.select(spec.key, sale).join(several, "sale").drop("newest")
+        newest_first = with_position(shrunk, ["sale"], [F.desc(spec.key)])
+        lost = lost.union(newest_first.where("position <= -gain").select(spec.key))
+    kept = KeySet(key_masks(lost, spec.key)).remove(stored, spec.key)
     write_checked(draft, spec, kept.unionByName(added).sortWithinPartitions("datekey"))
