@@ -170,12 +170,21 @@ def sales_fact(tables: ShopTables, dimensions: Dimensions) -> DataFrame:
 
 
 def with_natural_ids(release: Release) -> DataFrame:
-    """A release's fact with the natural id of each member, read through the surrogate keys."""
-    rows = release.read(FACT_SALES.name)
-    lookups = Dimensions.stored(release).lookups()
-    for lookup in lookups:
-        rows = rows.join(lookup.members.select(lookup.key, lookup.natural_id), lookup.key, "left")
-    return rows.select(*FACT_SALES.columns, *(lookup.natural_id for lookup in lookups))
+    """A release's fact with the natural id of each member, read through the surrogate keys.
+
+    Customers and employees are looked up once per pair, so sales go through only two joins.
+    """
+    sales = release.read(FACT_SALES.name).select(FACT_SALES.key, *SALE_COLUMNS)
+    customer, employee, product = lookups = Dimensions.stored(release).lookups()
+
+    def with_id(rows: DataFrame, lookup: Lookup) -> DataFrame:
+        return rows.join(lookup.members.select(lookup.key, lookup.natural_id), lookup.key, "left")
+
+    names = {customer.key: "_customer", employee.key: "_employee"}
+    pairs = with_id(with_id(sales.select(*names).distinct(), employee), customer)
+    same_pair = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
+    rows = with_id(sales, product).join(pairs.withColumnsRenamed(names), same_pair, "left")
+    return with_amount(rows).select(*FACT_SALES.columns, *(lookup.natural_id for lookup in lookups))
 
 
 def fact_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.identity.matching import customer_identity_clusters
-from starloom.model.facts import Dimensions, numbered_order_lines, shop_feed
+from starloom.model.facts import Dimensions, numbered_order_lines, shop_feed, with_natural_ids
 from starloom.model.shops import GOODS, MUSIC, ShopTables
 from starloom.operators.joins import distinct_after_join, with_group_values
 from starloom.plans import star
@@ -93,6 +93,17 @@ def test_the_fact_lies_in_date_order_and_is_summarised_in_one_scan(spark, medium
     assert final_plan(star.daily_summary(warehouse.release())).count("FileScan") == 1
 
 
+def test_sales_get_their_natural_ids_in_two_shuffles(spark, awkward_dir, warehouse, configure):
+    star.refresh_star(warehouse, ShopTables.open(spark, awkward_dir))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    named, expected = with_natural_ids(warehouse.release()), warehouse.read("factsales")
+    for lookup in Dimensions.stored(warehouse.release()).lookups():
+        expected = expected.join(lookup.members, lookup.key, "left")
+    assert_same(named, expected.select(named.columns).toArrow())
+    above_the_sales = final_plan(named).partition("FileScan")[0]
+    assert above_the_sales.count("Exchange") == 2
+
+
 def test_scans_read_only_the_columns_that_a_report_needs(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(revenue.revenue_by_quarter(spark, small_dir))
