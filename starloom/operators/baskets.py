@@ -10,11 +10,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import broadcast_if_few
 from starloom.operators.ranking import top_k
 from starloom.operators.schemas import union_all
 from starloom.sources.scratch import materialize, materialize_observing
 
 LARGE_BASKET = 512
+PAIRS_PER_TASK = 1_000_000
 
 
 def frequent_pairs(
@@ -30,11 +32,18 @@ def frequent_pairs(
     popular = materialize(_popular_items(items, min_baskets))
     kept = items.join(popular, "item", "left_semi")
     sizes = kept.groupBy("basket").agg(F.count("*").alias("size"))
-    large, seen = materialize_observing(sizes.where(f"size > {large_basket}"), count=F.count("*"))
-    if seen["count"]:
-        counted = _pairs_with_large_baskets(kept, large, min_baskets, large_basket)
+    is_large = F.col("size") > large_basket
+    sizes, seen = materialize_observing(
+        sizes,
+        large=F.count_if(is_large),
+        pairs=F.expr(f"sum(size * least(size - 1, {large_basket})) div 2"),
+    )
+    if seen["large"]:
+        large = broadcast_if_few(sizes.where(is_large), seen["large"])
+        counted = _pairs_with_large_baskets(kept, large, min_baskets, large_basket, seen["pairs"])
     else:
-        counted = _count_sets(_take_next(_take_next(_item_lists(kept, "basket"), 1), 2), 2)
+        lists = _item_lists(_spread(kept, seen["pairs"], "basket"), "basket")
+        counted = _count_sets(_take_next(_take_next(lists, 1), 2), 2)
 
     pairs = counted.where(F.col("baskets") >= min_baskets)
     for side in (1, 2):
@@ -74,7 +83,7 @@ def frequent_sets(items: DataFrame, min_baskets: int, max_size: int) -> DataFram
 
 
 def _pairs_with_large_baskets(
-    items: DataFrame, large: DataFrame, min_baskets: int, block_size: int
+    items: DataFrame, large: DataFrame, min_baskets: int, block_size: int, pairs_within: int
 ) -> DataFrame:
     """Exact counts for a superset of the frequent pairs, by prefix filtering.
 
@@ -86,22 +95,23 @@ def _pairs_with_large_baskets(
     held_back = materialize(
         top_k(in_large, ["item"], [F.desc("size"), "basket"], min_baskets - 1).drop("size", "rank")
     )
+    remaining = in_large.join(held_back, ["basket", "item"], "left_anti")
+    left_in_basket = remaining.groupBy("basket").count()
+    (pairs_across,) = left_in_basket.selectExpr("sum(count * count) div 2").first()
     block_count = F.ceil(F.col("size") / block_size)
     blocked = items.join(large, "basket", "left_anti").withColumn("block", F.lit(0))
     blocked = blocked.unionByName(
-        in_large.join(held_back, ["basket", "item"], "left_anti").select(
-            "basket", "item", F.pmod(F.xxhash64("item"), block_count).alias("block")
-        )
+        remaining.select("basket", "item", F.pmod(F.xxhash64("item"), block_count).alias("block"))
     )
-    blocks = _item_lists(blocked, "basket", "block")
+    blocks = _item_lists(_spread(blocked, pairs_within, "basket", "block"), "basket", "block")
 
     within = _take_next(_take_next(blocks, 1), 2).select("item_1", "item_2")
     visits = blocks.where("block > 0").selectExpr(
         "basket", "explode(sequence(0, block - 1)) AS block", "rest AS visitors"
     )
+    meetings = visits.join(blocks, ["basket", "block"])
     across = (
-        visits.join(blocks, ["basket", "block"])
-        .repartition(items.sparkSession.sparkContext.defaultParallelism, "visitors", "block")
+        _spread(meetings, pairs_across, "basket", "visitors", "block")
         .selectExpr("explode(visitors) AS visitor", "rest")
         .selectExpr("visitor", "explode(rest) AS host")
         .selectExpr("least(visitor, host) AS item_1", "greatest(visitor, host) AS item_2")
@@ -119,6 +129,12 @@ def _pairs_with_large_baskets(
     return both.groupBy("item_1", "item_2").agg(F.sum("baskets").alias("baskets"))
 
 
+def _spread(rows: DataFrame, pairs: int | None, *by: str) -> DataFrame:
+    """Size tasks by the ``pairs`` that the rows will turn into, which Spark cannot foresee."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, (pairs or 0) // PAIRS_PER_TASK + 1), *by)
+
+
 def _popular_items(items: DataFrame, min_baskets: int) -> DataFrame:
     counts = items.groupBy("item").agg(F.count("*").alias("baskets"))
     return counts.where(F.col("baskets") >= min_baskets)

@@ -5,8 +5,9 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.operators.baskets import frequent_pairs, frequent_sets
+from starloom.operators.baskets import _count_sets, frequent_pairs, frequent_sets
 from tests.support import rows_of
 
 
@@ -39,6 +40,23 @@ def test_frequent_pairs(spark, many_tasks, baskets, min_baskets, large_basket):
     assert rows_of(frequent_pairs(as_rows(spark, baskets), min_baskets, large_basket)) == expected
 
 
+@pytest.mark.parametrize("large_basket", [512, 8])
+def test_tasks_are_sized_by_the_pairs_they_count(spark, monkeypatch, large_basket):
+    most = []
+
+    def watched(pairs, size):
+        tasks = pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        most.append(tasks.agg(F.max("count")).first()[0])
+        return _count_sets(pairs, size)
+
+    monkeypatch.setattr("starloom.operators.baskets.PAIRS_PER_TASK", 5000, raising=False)
+    monkeypatch.setattr("starloom.operators.baskets._count_sets", watched)
+    items = spark.range(30_000).selectExpr("id div 20 AS basket", "id % 20 AS item")
+    pairs = frequent_pairs(items, 3, large_basket)
+    assert rows_of(pairs) == [(*pair, 1500, 1500, 1500) for pair in combinations(range(20), 2)]
+    assert max(most) < 3 * 5000
+
+
 def test_giant_baskets_are_counted_without_expanding_them(spark):
     """Expanded, the two baskets that hold everything would give ten billion pairs."""
     baskets = "explode(array(-2, -1, id div 2)) AS basket"
