@@ -53,11 +53,13 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_ids(rows: DataFrame, column: str, target: DataFrame, key: str) -> DataFrame:
     """Each non-null value of ``column`` that ``target`` lacks, as text, with its ``row_count``.
 
-    Both sides shrink to one row per id before they meet, so no id is a hot key.
+    Both sides are counted in one aggregate, so no id is a hot key and nothing is sorted.
     """
-    used = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("id")).count()
-    missing = used.join(target.select(F.col(key).alias("id")).distinct(), "id", "left_anti")
-    return missing.selectExpr("string(id) AS missing_id", "count AS row_count")
+    used = rows.select(F.col(column).alias("id"), F.lit(False).alias("is_known"))
+    ids = used.union(target.select(key, F.lit(True))).where("id IS NOT NULL").groupBy("id")
+    counted = ids.agg(F.count("*").alias("row_count"), F.bool_or("is_known").alias("is_known"))
+    missing_id = F.col("id").cast(used.schema["id"].dataType).cast("string").alias("missing_id")
+    return counted.where("NOT is_known").select(missing_id, "row_count")
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
