@@ -9,7 +9,10 @@ from starloom.operators.joins import with_group_values
 from starloom.operators.ranking import top_k
 from starloom.sources.scratch import materialize, materialize_observing
 
-CROWDED_BLOCK = 256
+# Up to this size, testing a text against its whole block costs less than making its signatures.
+CROWDED_BLOCK = 8192
+# The lengths of the grams that make up a text's outline.
+OUTLINE_GRAMS = (1, 2)
 GRAM_LENGTH = 4
 # A gram is common if more than this many texts on each side of a block hold it.
 COMMON_GRAM = 16
@@ -25,7 +28,8 @@ def edit_distance_join(
     points.
 
     Where one side of a block has at most ``crowded_block`` rows, texts are compared directly. In
-    the other blocks only texts that share a signature are, and no match is lost by that.
+    the other blocks only texts that share a signature are, and no match is lost by that. A direct
+    comparison starts with the texts' outlines, which rule out nearly all pairs in a few steps.
     """
     left, right = (side.dropna(subset=["block", "text"]) for side in (left, right))
     tagged = left.selectExpr("block", "true AS is_left").union(right.selectExpr("block", "false"))
@@ -38,9 +42,9 @@ def edit_distance_join(
     right = right.selectExpr("id AS right_id", "block", "text AS right_text")
     columns = ["left_id", "right_id", "distance"]
     if not seen["count"]:
-        return _verified(left.join(right, "block"), max_edits).select(columns)
+        return _verified(outline_pairs(left, right, max_edits), max_edits).select(columns)
 
-    direct = left.join(crowded, "block", "left_anti").join(right, "block")
+    direct = outline_pairs(left.join(crowded, "block", "left_anti"), right, max_edits)
     left, right = (materialize(side.join(crowded, "block", "left_semi")) for side in (left, right))
     by_signature = (
         materialize(_close_texts(left, right, max_edits))
@@ -50,6 +54,31 @@ def edit_distance_join(
     return _verified(direct, max_edits).select(columns).union(by_signature.select(columns))
 
 
+def outline_pairs(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs of one ``block`` whose ``left_text`` and ``right_text`` could be close.
+
+    A text's outline is its length and, per gram length, 64 bits of which each gram sets one. An
+    edit destroys at most n grams of length n, so it clears at most n of those bits.
+    """
+
+    def outlined(rows: DataFrame, side: str) -> DataFrame:
+        starts = f"sequence(1, greatest(length({side}_text), 1))"
+        masks = (
+            f"aggregate({starts}, 0L, (bits, start) -> bits | "
+            f"shiftleft(1L, hash(substring({side}_text, start, {n})) & 63)) AS {side}_{n}"
+            for n in OUTLINE_GRAMS
+        )
+        return rows.selectExpr("*", f"length({side}_text) AS {side}_length", *masks)
+
+    tests = [
+        f"bit_count({one}_{n} & ~{other}_{n}) <= {n * max_edits}"
+        for n in OUTLINE_GRAMS
+        for one, other in (("left", "right"), ("right", "left"))
+    ]
+    pairs = outlined(left, "left").join(outlined(right, "right"), "block")
+    return pairs.where(" AND ".join([*tests, f"abs(left_length - right_length) <= {max_edits}"]))
+
+
 def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
     distance = F.levenshtein("left_text", "right_text", max_edits)
     return candidates.withColumn("distance", distance).where("distance >= 0")

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from starloom.identity.golden import ACCOUNT_CROSSWALK, customer_golden_records
+from starloom.operators import similarity
 from starloom.operators.similarity import candidate_pairs, edit_distance_join
 from tests.awkward_extracts import table
 from tests.support import rows_of, write_extracts
@@ -64,6 +65,25 @@ def test_long_names_with_one_start_give_few_candidates(spark, count, ending):
     assert pairs >= {(number, number) for number in range(count)} and len(pairs) <= 3 * count
 
 
+def test_a_busy_postal_code_needs_no_signatures_and_few_distances(spark, monkeypatch):
+    draw, verify, measured = random.Random(5), similarity._verified, []
+    stems = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(300)]
+    names = [f"{stem} depot" for stem in stems] + [f"{misspelt(draw, s)} depot" for s in stems]
+    rows = [(number, "busy", name) for number, name in enumerate([*names, "", "a", "ab"])]
+    firms = spark.createDataFrame(rows, "id long, block string, text string")
+
+    def watched(candidates, max_edits):
+        measured.append(candidates.count())
+        return verify(candidates, max_edits)
+
+    monkeypatch.setattr(similarity, "_verified", watched)
+    monkeypatch.setattr(similarity, "candidate_pairs", lambda *_: pytest.fail("signatures made"))
+    every = firms.join(firms.toDF("other_id", "block", "other"), "block")
+    distances = every.selectExpr("id", "other_id", "levenshtein(text, other) AS distance")
+    assert rows_of(edit_distance_join(firms, firms, 2)) == rows_of(distances.where("distance <= 2"))
+    assert sum(measured) < len(rows) ** 2 / 20
+
+
 def test_equal_firm_names_merge_in_any_shop_and_edits_need_length(spark, warehouse, tmp_path):
     accounts = (1, "Acme AG", "7"), (2, "AB", "7"), (3, "AB", "8")
     music = table("customerid company postalcode", *accounts)
