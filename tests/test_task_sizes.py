@@ -10,6 +10,7 @@ from starloom.model.shops import ShopTables
 from starloom.plans import fact_upkeep
 from starloom.plans.star import warehouse_full_run
 from starloom.plans.tables import create_table_as
+from starloom.reports.sketches import approx_amount_quantiles
 from tests.support import assert_same, duck, statement_of, write_extracts
 
 LINES_PER_SHOP = 20_000
@@ -79,3 +80,9 @@ def test_the_star_is_built_by_bounded_tasks(spark, warehouse, sales_dir, large_a
     assert_same(summary, duck(sales_dir, statement_of(warehouse_full_run)))
     fact = warehouse.read("factsales")
     assert most_rows_in_a_file(fact) < LINES_PER_SHOP / 4 and fact.rdd.getNumPartitions() > 8
+
+
+def test_amounts_are_staged_by_bounded_tasks(spark, sales_dir, large_at_small_sizes):
+    quantiles = approx_amount_quantiles(spark, sales_dir)
+    assert sum(row.fact_rows for row in quantiles.collect()) == 5 * 2 * LINES_PER_SHOP
+    assert most_rows_in_a_file(quantiles) < LINES_PER_SHOP / 4
