@@ -4,9 +4,11 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import session
 from starloom.model.shops import ShopTables
+from starloom.model.steps import paired_lines
 from starloom.plans import fact_upkeep
 from starloom.plans.star import warehouse_full_run
 from starloom.plans.tables import create_table_as
@@ -86,3 +88,10 @@ def test_amounts_are_staged_by_bounded_tasks(spark, sales_dir, large_at_small_si
     quantiles = approx_amount_quantiles(spark, sales_dir)
     assert sum(row.fact_rows for row in quantiles.collect()) == 5 * 2 * LINES_PER_SHOP
     assert most_rows_in_a_file(quantiles) < LINES_PER_SHOP / 4
+
+
+def test_lines_meet_their_headers_in_bounded_tasks(spark, sales_dir, large_at_small_sizes):
+    sales = paired_lines(spark, sales_dir).withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same(sales.drop_columns("task"), duck(sales_dir, statement_of(paired_lines)))
+    shares = sales.group_by(["task", "sourcesystemkey"]).aggregate([([], "count_all")])
+    assert max(shares["count_all"].to_pylist()) < LINES_PER_SHOP / 4
