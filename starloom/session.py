@@ -85,9 +85,12 @@ def sized_session(spark: SparkSession, table_bytes: int) -> SparkSession:
     }
     for key, limit in limits.items():
         conf.set(key, min(limit, _as_bytes(conf.get(key, None) or str(limit))))
+    # Spark starts from the initial number only if it may merge partitions; else it takes the fixed.
     initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    given = int(conf.get(initial, None) or conf.get("spark.sql.shuffle.partitions"))
-    conf.set(initial, max(given, table_bytes // PARTITION_BYTES))
+    fixed = "spark.sql.shuffle.partitions"
+    for key in (initial, fixed):
+        given = int(conf.get(key, None) or conf.get(fixed))
+        conf.set(key, max(given, table_bytes // PARTITION_BYTES))
     return child
 
 

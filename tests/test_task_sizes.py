@@ -90,6 +90,16 @@ def test_batches_are_numbered_by_bounded_tasks(spark, warehouse, sales_dir, larg
     assert most_rows_in_a_file(warehouse.read(fact_upkeep.FACT_BY_ENTRY)) < LINES_PER_SHOP / 4
 
 
+@pytest.mark.parametrize("feature", ["adaptive", "adaptive.coalescePartitions"])
+def test_batches_are_numbered_by_bounded_tasks_where_partitions_are_not_merged(
+    spark, warehouse, sales_dir, large_at_small_sizes, configure, feature
+):
+    configure({f"spark.sql.{feature}.enabled": "false"})
+    job = fact_upkeep.fact_incremental_load
+    assert_same(job(spark, sales_dir, str(warehouse.root)), duck(sales_dir, statement_of(job)))
+    assert most_rows_in_a_file(warehouse.read(fact_upkeep.FACT_BY_ENTRY)) < LINES_PER_SHOP / 4
+
+
 def test_amounts_are_staged_by_bounded_tasks(spark, sales_dir, large_at_small_sizes):
     quantiles = approx_amount_quantiles(spark, sales_dir)
     assert sum(row.fact_rows for row in quantiles.collect()) == 5 * 2 * LINES_PER_SHOP
