@@ -165,8 +165,14 @@ class ShopTables:
 
     @classmethod
     def landed(cls, release: Release) -> ShopTables:
-        """The raw tables of one warehouse release, whose dates are already timestamps."""
-        return cls(release.warehouse.spark, lambda name: release.read(raw_table_name(name)))
+        """The raw tables of one warehouse release, whose dates are already timestamps.
+
+        They share the `sized_session` of the largest, since a join or union runs in the session of
+        its first table, however small that is.
+        """
+        names = release.tables.keys() & map(raw_table_name, EXTRACT_SCHEMAS)
+        spark = sized_session(release.warehouse.spark, max(map(release.size, names), default=0))
+        return cls(spark, lambda name: release.read(raw_table_name(name), spark))
 
 
 def raw_table_name(extract: str) -> str:

@@ -74,6 +74,12 @@ class Release:
         restated = (self._scan(table, [f], spark).where(value.isin(won[f])) for f in won)
         return reduce(DataFrame.unionByName, restated, untouched)
 
+    def size(self, name: str) -> int:
+        """The bytes in the folders that a table is read from."""
+        table = self._table(name)
+        folders = {*table.folders, *table.restated.values()}
+        return sum((self.warehouse.root / "data" / folder).size() for folder in folders)
+
     def sql_session(self, names: Iterable[str] | None = None) -> SparkSession:
         """A session of its own in which the named tables, by default all, are read-only views."""
         session = child_session(self.warehouse.spark)

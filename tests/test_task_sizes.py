@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import session
-from starloom.model.shops import ShopTables
+from starloom.model.shops import GOODS, MUSIC, ShopTables, raw_table_name
 from starloom.model.steps import paired_lines
 from starloom.plans import fact_upkeep
 from starloom.plans.star import warehouse_full_run
@@ -50,6 +50,16 @@ def large_at_small_sizes(configure, monkeypatch):
     )
 
 
+@pytest.fixture
+def lopsided_root(spark, warehouse, sales_dir):
+    """A warehouse whose raw layer holds all goods sales, but only one music sale."""
+    tables = ShopTables.open(spark, sales_dir)
+    for name in (GOODS.headers, GOODS.lines, MUSIC.headers):
+        warehouse.replace(raw_table_name(name), tables[name])
+    warehouse.replace(raw_table_name(MUSIC.lines), tables[MUSIC.lines].limit(1))
+    return str(warehouse.root)
+
+
 def most_rows_in_a_file(rows):
     return max(pq.read_table(file).num_rows for file in rows.inputFiles())
 
@@ -106,6 +116,16 @@ def test_amounts_are_staged_by_bounded_tasks(spark, sales_dir, large_at_small_si
     assert most_rows_in_a_file(quantiles) < LINES_PER_SHOP / 4
 
 
+def test_landed_amounts_are_staged_by_bounded_tasks(
+    spark, lopsided_root, large_at_small_sizes, configure
+):
+    # Once landed, the ids and dates of so few orders would be broadcast, and no line be sorted.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    quantiles = approx_amount_quantiles(spark, lopsided_root)
+    assert sum(row.fact_rows for row in quantiles.collect()) == 5 * (LINES_PER_SHOP + 1)
+    assert most_rows_in_a_file(quantiles) < LINES_PER_SHOP / 4
+
+
 def test_lines_meet_their_headers_in_bounded_tasks(spark, sales_dir, large_at_small_sizes):
     sales = paired_lines(spark, sales_dir).withColumn("task", F.spark_partition_id()).toArrow()
     assert_same(sales.drop_columns("task"), duck(sales_dir, statement_of(paired_lines)))
