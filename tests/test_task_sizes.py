@@ -131,3 +131,10 @@ def test_lines_meet_their_headers_in_bounded_tasks(spark, sales_dir, large_at_sm
     assert_same(sales.drop_columns("task"), duck(sales_dir, statement_of(paired_lines)))
     shares = sales.group_by(["task", "sourcesystemkey"]).aggregate([([], "count_all")])
     assert max(shares["count_all"].to_pylist()) < LINES_PER_SHOP / 4
+
+
+def test_landed_lines_are_paired_by_bounded_tasks(spark, lopsided_root, large_at_small_sizes):
+    sales = paired_lines(spark, lopsided_root).withColumn("task", F.spark_partition_id()).toArrow()
+    assert sales.num_rows == LINES_PER_SHOP + 1
+    shares = sales.group_by(["task", "sourcesystemkey"]).aggregate([([], "count_all")])
+    assert max(shares["count_all"].to_pylist()) < LINES_PER_SHOP / 4
