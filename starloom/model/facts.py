@@ -24,7 +24,7 @@ from starloom.model.dimensions import (
     employee_members,
 )
 from starloom.model.shops import GOODS, MUSIC, SHOPS, SOURCE, Shop, ShopTables
-from starloom.operators.joins import join_header, lookup_key, lookup_key_via
+from starloom.operators.joins import hash_if_large, join_header, lookup_key, lookup_key_via
 from starloom.operators.keys import stack_with_surrogate_key, with_surrogate_key
 from starloom.operators.schemas import TableSpec
 from starloom.sources.warehouse import Release
@@ -208,7 +208,9 @@ def numbered_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _traceable_feed(tables: ShopTables, shop: Shop, trace: str) -> DataFrame:
-    return shop_feed(tables, shop, Dimensions.unkeyed(tables, shop)).selectExpr(
+    dimensions = Dimensions.unkeyed(tables, shop)
+    headers = hash_if_large(keyed_headers(tables, shop, dimensions), tables.largest_bytes)
+    return keyed_sales(views.lines(tables, shop), headers, shop, dimensions.product).selectExpr(
         trace,
         SOURCE,
         "datekey",

@@ -119,10 +119,16 @@ EXTRACT_SCHEMAS = {
 
 
 class ShopTables:
-    """The shops' twelve tables by extract name, such as ``tables["goods_orders"]``."""
+    """The shops' twelve tables by extract name, such as ``tables["goods_orders"]``.
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
+    ``largest_bytes`` is the stored size of the largest of them, where that is known.
+    """
+
+    def __init__(
+        self, spark: SparkSession, read: Callable[[str], DataFrame], largest_bytes: int = 0
+    ):
         self.spark = spark
+        self.largest_bytes = largest_bytes
         self._read = cache(read)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -140,7 +146,11 @@ class ShopTables:
 
     def replacing(self, corrected: Mapping[str, DataFrame]) -> ShopTables:
         """The same tables, but with corrected versions of some."""
-        return ShopTables(self.spark, lambda n: corrected[n] if n in corrected else self._read(n))
+
+        def read(name: str) -> DataFrame:
+            return corrected[name] if name in corrected else self._read(name)
+
+        return ShopTables(self.spark, read, self.largest_bytes)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> ShopTables:
@@ -153,7 +163,8 @@ class ShopTables:
         if (StoragePath(spark, data_dir) / "releases").exists():
             return cls.landed(Warehouse(spark, data_dir).release())
         extracts = (StoragePath(spark, f"{data_dir}/{name}.parquet") for name in EXTRACT_SCHEMAS)
-        spark = sized_session(spark, max(extract.size() for extract in extracts))
+        largest = max(extract.size() for extract in extracts)
+        spark = sized_session(spark, largest)
 
         def read(name: str) -> DataFrame:
             path = f"{data_dir}/{name}.parquet"
@@ -161,7 +172,7 @@ class ShopTables:
             absent = absent_columns(rows, path)
             return rows.drop(*absent) if absent else rows
 
-        return cls(spark, read)
+        return cls(spark, read, largest)
 
     @classmethod
     def landed(cls, release: Release) -> ShopTables:
@@ -171,8 +182,9 @@ class ShopTables:
         its first table, however small that is.
         """
         names = release.tables.keys() & map(raw_table_name, EXTRACT_SCHEMAS)
-        spark = sized_session(release.warehouse.spark, max(map(release.size, names), default=0))
-        return cls(spark, lambda name: release.read(raw_table_name(name), spark))
+        largest = max(map(release.size, names), default=0)
+        spark = sized_session(release.warehouse.spark, largest)
+        return cls(spark, lambda name: release.read(raw_table_name(name), spark), largest)
 
 
 def raw_table_name(extract: str) -> str:

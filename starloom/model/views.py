@@ -18,7 +18,7 @@ from starloom.functions.ids import prefixed_id
 from starloom.functions.money import TOTAL, sum_line_amounts, sum_money, to_ticks
 from starloom.functions.names import ColumnOrName, quoted
 from starloom.model.shops import SHOPS, SOURCE, Shop, ShopTables
-from starloom.operators.joins import enrich, join_header
+from starloom.operators.joins import enrich, hash_if_large, join_header
 from starloom.operators.schemas import union_all
 
 
@@ -95,7 +95,8 @@ def grouped_products(tables: ShopTables, shop: Shop) -> DataFrame:
 
 def sales(tables: ShopTables, shop: Shop) -> DataFrame:
     """One row per sale: the columns of `lines` and `headers`, and the price as ``price_ticks``."""
-    paired = join_header(lines(tables, shop), headers(tables, shop), "document_id")
+    held = hash_if_large(headers(tables, shop), tables.largest_bytes)
+    paired = join_header(lines(tables, shop), held, "document_id")
     return paired.withColumn("price_ticks", to_ticks("unitprice"))
 
 

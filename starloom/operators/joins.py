@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.names import ColumnOrName, as_column
+from starloom.session import is_large
 
 BROADCAST_ROWS = 1_000_000
 
@@ -22,6 +23,16 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def hash_if_large(headers: DataFrame, table_bytes: int) -> DataFrame:
+    """Hint a shuffled hash join on the headers if the larger table of the join `is_large`.
+
+    A task then holds only its share of the headers, and its lines stream past them unsorted.
+    Unlike a `sized_session`, the hint stays with a frame that is used in another session. It rules
+    out a broadcast, so it is for whole tables, not for a few chosen headers.
+    """
+    return headers.hint("shuffle_hash") if is_large(table_bytes) else headers
+
+
 def join_header(lines: DataFrame, headers: DataFrame, on: str) -> DataFrame:
     """Pair lines with their header. Repeats on either side multiply; headerless lines drop."""
     return lines.join(headers, on)

@@ -13,7 +13,7 @@ from starloom.functions.money import line_amount, sum_money, to_price
 from starloom.functions.names import ColumnOrName
 from starloom.model import views
 from starloom.model.shops import GOODS, SOURCE, Shop, ShopTables
-from starloom.operators.joins import distinct_after_join, join_header
+from starloom.operators.joins import distinct_after_join, hash_if_large, join_header
 from starloom.operators.keys import split_with_surrogate_key, with_surrogate_key
 from starloom.sources.warehouse import ConcurrentChangeError, Draft, Warehouse
 
@@ -83,7 +83,8 @@ def sales_by_entry(tables: ShopTables) -> DataFrame:
     """
     orders = views.headers(tables, GOODS)
     entered = orders.withColumn("batch", F.zeroifnull(F.year(views.day_of(orders, "entrytime"))))
-    sales = join_header(views.lines(tables, GOODS), entered, "document_id")
+    held = hash_if_large(entered, tables.largest_bytes)
+    sales = join_header(views.lines(tables, GOODS), held, "document_id")
     return _fact_columns(GOODS, sales, "batch")
 
 

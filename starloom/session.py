@@ -64,6 +64,11 @@ def child_session(spark: SparkSession) -> SparkSession:
     return child
 
 
+def is_large(table_bytes: int) -> bool:
+    """Whether a table of that compressed size is too large to leave to Spark's own sizing."""
+    return table_bytes > LARGE_TABLE_BYTES
+
+
 def sized_session(spark: SparkSession, table_bytes: int) -> SparkSession:
     """The session in which to work on a table of that size, so that tasks do not grow with it.
 
@@ -72,7 +77,7 @@ def sized_session(spark: SparkSession, table_bytes: int) -> SparkSession:
     smaller tasks, and with shuffle partitions in proportion to it. Unlike a repartition, that
     leaves hot join keys splittable. Stricter settings are kept, and ``spark`` is not changed.
     """
-    if table_bytes <= LARGE_TABLE_BYTES:
+    if not is_large(table_bytes):
         return spark
     child = child_session(spark)
     conf, measured = child.conf, "spark.sql.adaptive.autoBroadcastJoinThreshold"

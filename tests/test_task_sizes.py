@@ -1,21 +1,25 @@
 """More sales must mean more tasks, not larger ones. All sales are made up."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starloom import session
+from starloom.model import views
+from starloom.model.facts import fact_invoice_lines, fact_order_lines
 from starloom.model.shops import GOODS, MUSIC, ShopTables, raw_table_name
 from starloom.model.steps import paired_lines
 from starloom.plans import fact_upkeep
 from starloom.plans.star import warehouse_full_run
 from starloom.plans.tables import create_table_as
 from starloom.reports.sketches import approx_amount_quantiles
-from tests.support import assert_same, duck, statement_of, write_extracts
+from tests.support import assert_same, duck, final_plan, statement_of, write_extracts
 
 LINES_PER_SHOP = 20_000
+PAIRING_JOBS = [paired_lines, fact_invoice_lines, fact_order_lines]
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +68,12 @@ def most_rows_in_a_file(rows):
     return max(pq.read_table(file).num_rows for file in rows.inputFiles())
 
 
+def header_joins_in(spark, rows):
+    """How lines meet their headers once the rows are appended to a frame of that session."""
+    plan = final_plan(spark.createDataFrame([], rows.schema).unionByName(rows))
+    return set(re.findall(r"(\w+Join)\S* \[document_id#.*Inner(?:, (Build\w+))?", plan))
+
+
 def test_a_sized_session_keeps_stricter_settings_and_leaves_its_parent_alone(spark, configure):
     broadcasts = "spark.sql.autoBroadcastJoinThreshold"
     configure({"spark.sql.files.maxPartitionBytes": "1MB", broadcasts: "-1"})
@@ -138,3 +148,39 @@ def test_landed_lines_are_paired_by_bounded_tasks(spark, lopsided_root, large_at
     assert sales.num_rows == LINES_PER_SHOP + 1
     shares = sales.group_by(["task", "sourcesystemkey"]).aggregate([([], "count_all")])
     assert max(shares["count_all"].to_pylist()) < LINES_PER_SHOP / 4
+
+
+@pytest.mark.parametrize("job", PAIRING_JOBS)
+def test_tasks_of_the_callers_session_hold_headers_and_not_lines(
+    spark, sales_dir, large_at_small_sizes, job
+):
+    assert header_joins_in(spark, job(spark, sales_dir)) == {("ShuffledHashJoin", "BuildRight")}
+
+
+def test_landed_lines_stream_past_their_headers_too(spark, lopsided_root, large_at_small_sizes):
+    tables = ShopTables.open(spark, lopsided_root)
+    for sales in (views.sales(tables, GOODS), fact_upkeep.sales_by_entry(tables)):
+        assert header_joins_in(spark, sales) == {("ShuffledHashJoin", "BuildRight")}
+
+
+def test_small_tables_are_paired_by_broadcast(spark, sales_dir):
+    joins = header_joins_in(spark, paired_lines(spark, sales_dir))
+    assert {kind for kind, _ in joins} == {"BroadcastHashJoin"}
+
+
+@pytest.mark.parametrize("job", PAIRING_JOBS)
+def test_hashed_headers_keep_repeats_and_drop_orphans(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(session, "LARGE_TABLE_BYTES", 0)
+    sales = job(spark, awkward_dir)
+    assert "ShuffledHashJoin [document_id#" in final_plan(sales)
+    assert_same(sales, duck(awkward_dir, statement_of(job)))
+
+
+def test_a_huge_document_is_split_where_headers_are_hashed(spark, sales_dir, large_at_small_sizes):
+    tables = ShopTables.open(spark, sales_dir)
+    lines = tables.spark.range(0, 5 * LINES_PER_SHOP, numPartitions=8).selectExpr(
+        "if(id % 10 = 0, id % 1000, 1) AS orderid", "double(hash(id)) AS unitprice"
+    )
+    sales = views.sales(tables.replacing({GOODS.lines: lines}), GOODS).select("unitprice", "date")
+    assert "ShuffledHashJoin(skew=true) [document_id#" in final_plan(sales)
+    assert sales.count() == 5 * LINES_PER_SHOP
